@@ -1,0 +1,46 @@
+-- Listings, lowest and highest asking price per country, currency and make (DuckDB).
+WITH pairs AS (
+    SELECT DISTINCT * FROM spec_pairs
+),
+rules AS (
+    SELECT site, pattern, arg_min(field, priority) AS field
+    FROM label_rules WHERE match_kind = 'exact' GROUP BY site, pattern
+),
+normed AS (
+    SELECT p.*, lower(regexp_replace(regexp_replace(
+             regexp_replace(p.label, '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'),
+             ':$', ''),
+           '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')) AS norm,
+           regexp_replace(p.value, '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS tv
+    FROM pairs p
+),
+mapped AS (
+    SELECT n.*, r.field FROM normed n JOIN rules r ON r.site = n.site AND r.pattern = n.norm
+),
+per_record AS (
+    SELECT record_key, any_value(site) AS site,
+           arg_max(tv, pos) FILTER (WHERE field = 'make' AND tv <> '') AS make,
+           arg_max(value, pos) FILTER (WHERE field = 'price' AND regexp_matches(value, '[0-9]')) AS price_text,
+           arg_max(value, pos) FILTER (WHERE field = 'location') AS location
+    FROM mapped GROUP BY record_key
+),
+typed AS (
+    SELECT r.record_key, r.make, s.market, s.default_currency,
+           TRY_CAST(replace(replace(regexp_extract(
+               regexp_replace(r.price_text, '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'),
+               '[0-9][0-9.,]*'), s.group_char, ''), s.decimal_char, '.') AS DECIMAL(18,2)) AS amount,
+           (SELECT l.value FROM lexicon l
+             WHERE l.kind = 'currency_marker' AND (l.site IS NULL OR l.site = r.site)
+               AND contains(r.price_text, l.pattern)
+             ORDER BY l.priority, l.pattern LIMIT 1) AS marker,
+           (SELECT l.value FROM lexicon l
+             WHERE l.kind = 'country_alias' AND (l.site IS NULL OR l.site = r.site)
+               AND lower(l.pattern) = lower(trim(regexp_replace(r.location, '^.*,', ''), ' '))
+             ORDER BY l.priority, l.pattern LIMIT 1) AS alias
+    FROM per_record r LEFT JOIN sites s ON s.site = r.site
+)
+SELECT coalesce(alias, market) AS country, coalesce(marker, default_currency) AS currency, make,
+       count(*) AS listings, min(amount) AS min_price, max(amount) AS max_price
+FROM typed
+WHERE make IS NOT NULL AND amount IS NOT NULL
+GROUP BY 1, 2, 3

@@ -42,3 +42,16 @@ def collapse_spaces(col: Column) -> Column:
 def html_unescape(values: pd.Series) -> pd.Series:
     """Decode HTML character references (named, decimal and hex), Arrow-batched."""
     return values.map(lambda v: html.unescape(v) if isinstance(v, str) else v)
+
+
+@pandas_udf(StringType())
+def fold_accents(values: pd.Series) -> pd.Series:
+    """Letters with accents to their base letters (NFD, combining marks removed)."""
+    import unicodedata
+
+    def fold(v):
+        if not isinstance(v, str):
+            return v
+        return "".join(c for c in unicodedata.normalize("NFD", v) if not unicodedata.combining(c))
+
+    return values.map(fold)

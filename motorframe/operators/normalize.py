@@ -151,3 +151,251 @@ def listing_price_summary(pairs: DataFrame, label_rules: DataFrame, lexicon: Dat
             F.max("amount").alias("max_price"),
         )
     )
+
+
+# -- odometers and magnitudes --------------------------------------------------------------
+
+def _magnitude(rest: Column) -> Column:
+    """The joined site's magnitude rule that ``rest`` starts with (after spaces), if any.
+
+    The suffix must not be followed by an ASCII letter, so '85 km' has no magnitude.
+    """
+    lead = F.regexp_replace(rest, r"^\s+", "")
+    return first_rule(
+        F.col("rules_magnitude"),
+        lambda r: lead.startswith(r["pattern"])
+        & ~F.coalesce(
+            F.substring(lead, F.length(r["pattern"]) + 1, 1).rlike("^[A-Za-z]$"), F.lit(False)
+        ),
+    )
+
+
+def _scaled(number: Column, rule: Column) -> Column:
+    """Number (decimal text) times the rule's multiplier in exact decimals, truncated."""
+    base = to_decimal(number, 38, 10)
+    factor = F.coalesce(rule["value"].try_cast("decimal(20,0)"), F.lit(1).cast("decimal(20,0)"))
+    return F.when(base.isNotNull(), (base * factor).cast("decimal(38,0)").try_cast("bigint"))
+
+
+def expand_magnitudes(pairs: DataFrame, label_rules: DataFrame, sites: DataFrame, lexicon: DataFrame) -> DataFrame:
+    mapped = map_labels_exact(pairs, label_rules).where(F.col("field") == "odometer")
+    prof = with_profile(mapped, sites, lexicon, ["magnitude"])
+    tv = trim_ws(F.col("value"))
+    num = number_text(tv, F.col("group_char"), F.col("decimal_char"))
+    rule = _magnitude(text_after_number(tv, F.col("group_char"), F.col("decimal_char")))
+    return (
+        prof.withColumn("rule", rule)
+        .where(num.isNotNull() & F.col("rule").isNotNull())
+        .select("record_key", "pos", F.col("value").alias("raw"), _scaled(num, F.col("rule")).alias("value"))
+    )
+
+
+def normalize_odometers(pairs: DataFrame, label_rules: DataFrame, sites: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Odometer value and unit; the unit comes from the text, a CJK word, the row, or the site."""
+    mapped = map_labels_exact(pairs, label_rules).where(
+        (F.col("field") == "odometer") & has_digit(F.col("value"))
+    )
+    prof = with_profile(mapped, sites, lexicon, ["magnitude"])
+    t = F.regexp_replace(trim_ws(F.col("value")), r"(?i)^up to\s*", "")
+    g, d = F.col("group_char"), F.col("decimal_char")
+    num = number_text(t, g, d, extra_group="'")
+    rest = text_after_number(t, g, d, extra_group="'")
+    lead = F.lower(F.regexp_replace(rest, r"^\s+", ""))
+    row_unit = F.lower(trim_ws(F.col("unit")))
+    unit = (
+        F.when(lead.startswith("mi"), F.lit("mi"))
+        .when(lead.startswith("km"), F.lit("km"))
+        .when(t.contains("公里"), F.lit("km"))
+        .when(row_unit.isin("km", "mi"), row_unit)
+        .otherwise(F.col("default_odometer_unit"))
+    )
+    return prof.select(
+        "record_key", "pos", F.col("value").alias("raw"),
+        _scaled(num, _magnitude(rest)).alias("odometer_value"), unit.alias("odometer_unit"),
+    )
+
+
+# -- engines, counts, years -----------------------------------------------------------------
+
+def engine_parts(value: Column) -> dict[str, Column]:
+    """Displacement, unit, block and cylinders of one compound engine text."""
+    num = F.regexp_extract(value, r"([0-9]+(?:[.,][0-9]+)?)", 1)
+    after = F.regexp_extract(value, r"[0-9]+(?:[.,][0-9]+)?\s*(cc|[lLT])?", 1)
+    units = F.when(after == "cc", F.lit("cc")).when(after.isin("l", "L", "T"), F.lit("L"))
+    tokens = F.split(trim_ws(value), r"(?U)\s+")
+    block = F.upper(F.try_element_at(F.filter(tokens, lambda x: x.rlike("(?i)^[VIH][0-9]+$")), F.lit(1)))
+    cyl_text = F.regexp_extract(value, r"(?i)([0-9]+)\s*cylinder", 1)
+    cylinders = F.coalesce(
+        F.nullif(cyl_text, F.lit("")).try_cast("int"),
+        F.regexp_extract(block, "([0-9]+)", 1).try_cast("int"),
+    )
+    return {
+        "displacement": F.nullif(F.replace(num, F.lit(","), F.lit(".")), F.lit("")).try_cast("decimal(10,3)"),
+        "units": units,
+        "block": block,
+        "cylinders": cylinders,
+    }
+
+
+def normalize_engines(pairs: DataFrame, label_rules: DataFrame) -> DataFrame:
+    mapped = map_labels_exact(pairs, label_rules).where(
+        (F.col("field") == "engine") & ~is_blank(F.col("value")) & (trim_ws(F.col("value")) != "0")
+    )
+    parts = engine_parts(F.col("value"))
+    return mapped.select(
+        "record_key", "pos", F.col("value").alias("raw"),
+        *[c.alias(k) for k, c in parts.items()],
+    )
+
+
+def first_integer(value: Column) -> Column:
+    return F.nullif(F.regexp_extract(value, "([0-9]+)", 1), F.lit("")).try_cast("int")
+
+
+def normalize_counts(pairs: DataFrame, label_rules: DataFrame) -> DataFrame:
+    mapped = map_labels_exact(pairs, label_rules).where(F.col("field").isin("doors", "seats"))
+    return mapped.select(
+        "record_key", "pos", "field", F.col("value").alias("raw"), first_integer(F.col("value")).alias("count")
+    )
+
+
+def first_year(value: Column) -> Column:
+    """The first maximal run of exactly four digits above 1950."""
+    runs = F.regexp_extract_all(value, F.lit("([0-9]+)"), 1)
+    years = F.filter(runs, lambda r: (F.length(r) == 4) & (r.cast("int") > 1950))
+    return F.try_element_at(years, F.lit(1)).cast("int")
+
+
+def normalize_years(pairs: DataFrame, label_rules: DataFrame) -> DataFrame:
+    mapped = map_labels_exact(pairs, label_rules).where(F.col("field").isin("year", "registration_year"))
+    return mapped.select(
+        "record_key", "pos", "field", F.col("value").alias("raw"), first_year(F.col("value")).alias("year")
+    )
+
+
+# -- locations and conditions ----------------------------------------------------------------
+
+def split_locations(pairs: DataFrame, label_rules: DataFrame, lexicon: DataFrame, sites: DataFrame) -> DataFrame:
+    """City and state or province; postal codes and country names are not cities."""
+    mapped = map_labels_exact(pairs, label_rules).where(
+        (F.col("field") == "location") & ~is_blank(F.col("value"))
+    )
+    prof = with_profile(mapped, sites, lexicon, ["country_alias"])
+    parts = F.filter(F.transform(F.split(F.col("value"), ","), lambda p: trim_ws(p)), lambda p: p != "")
+    is_country = lambda p: F.exists(F.col("rules_country_alias"), lambda r: F.lower(r["pattern"]) == F.lower(p))
+    kept = F.filter(parts, lambda p: ~p.rlike("^[0-9]+$") & ~is_country(p))
+    dropped_digits = F.exists(parts, lambda p: p.rlike("^[0-9]+$"))
+    n = F.size(F.col("kept"))
+    city = F.when(n >= 2, F.col("kept")[0]).when((n == 1) & ~F.col("dd"), F.col("kept")[0])
+    state = F.when(n >= 2, F.col("kept")[1]).when((n == 1) & F.col("dd"), F.col("kept")[0])
+    return (
+        prof.withColumn("kept", kept)
+        .withColumn("dd", dropped_digits)
+        .select("record_key", "pos", F.col("value").alias("raw"), city.alias("city"), state.alias("state_or_province"))
+    )
+
+
+# Condition words, in the languages of the sites: used first, then new.
+USED_WORDS = ["used", "tokunbo", "polovno", "usado", "seminuevo", "seminovo", "gebraucht", "jahreswagen", "kinci el", "二手", "准新车"]
+NEW_WORDS = ["new", "nuevo", "novo", "neu", "sıfır"]
+
+
+def used_flag(value: Column) -> Column:
+    v = F.lower(trim_ws(value))
+    used = F.lit(False)
+    for w in USED_WORDS:
+        used = used | v.contains(w)
+    new = F.lit(False)
+    for w in NEW_WORDS:
+        new = new | v.contains(w)
+    return F.when(used, F.lit(1)).when(new, F.lit(0))
+
+
+def derive_condition_flags(pairs: DataFrame, label_rules: DataFrame) -> DataFrame:
+    mapped = map_labels_exact(pairs, label_rules).where(F.col("field") == "condition")
+    return mapped.select("record_key", "pos", F.col("value").alias("raw"), used_flag(F.col("value")).alias("is_used"))
+
+
+# -- text clean-up, colours and parts --------------------------------------------------------
+
+CLEAN_FIELDS = ["make", "model", "trim", "exterior_color", "body_type", "location"]
+
+
+def clean_text(value: Column) -> Column:
+    """Entities decoded, every white space a space, runs collapsed, trimmed."""
+    from motorframe.functions.text import collapse_spaces, html_unescape
+
+    return collapse_spaces(html_unescape(value))
+
+
+def clean_text_columns(pairs: DataFrame, label_rules: DataFrame) -> DataFrame:
+    mapped = map_labels_exact(pairs, label_rules).where(F.col("field").isin(CLEAN_FIELDS))
+    cleaned = mapped.select("record_key", "pos", "field", clean_text(F.col("value")).alias("clean"))
+    return cleaned.withColumn("first_word", F.substring_index(F.col("clean"), " ", 1))
+
+
+def normalize_color_lists(pairs: DataFrame, label_rules: DataFrame) -> DataFrame:
+    """Base colour names of a record's colour labels, joined by ', ' in pos order.
+
+    ``collect_set`` of (pos, value) drops exact repeated rows inside the same
+    aggregation, so no separate deduplication shuffle runs; groups are per record.
+    """
+    mapped = map_labels_exact(pairs, label_rules, dedupe=False).where(
+        (F.col("field") == "exterior_color") & ~is_blank(F.col("value"))
+    )
+    base = trim_ws(F.substring_index(trim_ws(F.col("value")), " - ", 1))
+    grouped = mapped.groupBy("record_key").agg(
+        F.array_sort(F.collect_set(F.struct("pos", base.alias("c")))).alias("parts")
+    )
+    return grouped.select("record_key", F.array_join(F.transform("parts", lambda p: p["c"]), ", ").alias("colors"))
+
+
+def concat_field_parts(pairs: DataFrame, label_rules: DataFrame) -> DataFrame:
+    """Full model name: last non-blank model, then last non-blank trim, joined by a space."""
+    from motorframe.operators.mapping import last_nonblank
+
+    mapped = map_labels_exact(pairs, label_rules, dedupe=False).where(F.col("field").isin("model", "trim"))
+    last = last_nonblank(mapped, ["model", "trim"])
+    full = F.nullif(F.concat_ws(" ", F.col("model"), F.col("trim")), F.lit(""))
+    return last.select("record_key", full.alias("full_model"))
+
+
+# -- glossary -------------------------------------------------------------------------------
+
+TERM_FIELDS = ["fuel", "transmission", "body_type", "exterior_color"]
+
+
+def glossary(lexicon: DataFrame) -> DataFrame:
+    return (
+        lexicon.where(F.col("kind") == "glossary")
+        .groupBy(F.col("site").alias("g_site"), F.col("field").alias("g_field"), F.col("pattern").alias("g_pattern"))
+        .agg(F.min_by("value", "priority").alias("english"))
+    )
+
+
+def _terms(pairs: DataFrame, label_rules: DataFrame, lexicon: DataFrame) -> DataFrame:
+    mapped = map_labels_exact(pairs, label_rules).where(
+        F.col("field").isin(TERM_FIELDS) & ~is_blank(F.col("value"))
+    ).withColumn("original", trim_ws(F.col("value")))
+    g = bounded_broadcast(glossary(lexicon))
+    cond = (
+        (F.col("site") == F.col("g_site")) & (F.col("field") == F.col("g_field")) & (F.col("original") == F.col("g_pattern"))
+    )
+    return mapped.join(g, cond, "left")
+
+
+def translate_terms(pairs: DataFrame, label_rules: DataFrame, lexicon: DataFrame) -> DataFrame:
+    joined = _terms(pairs, label_rules, lexicon)
+    return joined.select(
+        "record_key", "pos", "field", "original",
+        F.coalesce(F.col("english"), F.col("original")).alias("english"),
+        F.col("g_pattern").isNotNull().alias("translated"),
+    )
+
+
+def untranslated_terms(pairs: DataFrame, label_rules: DataFrame, lexicon: DataFrame, sites: DataFrame) -> DataFrame:
+    """Category terms of non-English sites that the glossary misses, with their counts."""
+    langs = bounded_broadcast(sites.select(F.col("site").alias("l_site"), "lang"))
+    joined = _terms(pairs, label_rules, lexicon).join(langs, F.col("site") == F.col("l_site"), "left")
+    misses = joined.where(F.col("g_pattern").isNull() & (F.col("lang") != "en"))
+    return misses.groupBy("site", "field", F.col("original").alias("term")).agg(F.count("*").alias("occurrences"))

@@ -1,17 +1,407 @@
 """Job functions: each takes a session and the folder holding the tables.
 
 A job reads the tables it needs with their declared schemas and calls the
-DataFrame operators; it returns the result DataFrame without running it.
+DataFrame operators.  Jobs whose work includes writing a table (a quarantine,
+rejects, a catalogue file, a frontier) write it under a new folder in the
+cluster's shared folder and return the result DataFrame.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorframe.operators import normalize
+from motorframe.operators import (
+    catalog, discovery, enrich, mapping, normalize, pages, provenance, quality, records,
+)
+from motorframe.session import run_folder
+from motorframe.sources import captures as caps
 from motorframe.sources.tables import Tables
 
+# Sites whose facet hierarchy ends in years (the paint catalogue) or in trims.
+YEAR_HIERARCHY_SITES = ["paintref"]
+TRIM_HIERARCHY_SITES = ["ridefinder-us"]
+CATALOGUE_SITE = "paintref"
 
-def listing_price_summary(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+
+def _t(spark: SparkSession, root: str) -> Tables:
+    return Tables(spark, root)
+
+
+# -- spec pairs -------------------------------------------------------------------------------
+
+def pivot_specs(spark, root):
+    t = _t(spark, root)
+    return mapping.pivot_specs(t.spec_pairs, t.label_rules)
+
+
+def map_labels_exact(spark, root):
+    t = _t(spark, root)
+    return mapping.map_labels_exact(t.spec_pairs, t.label_rules).select("record_key", "pos", "site", "field", "value")
+
+
+def map_labels_contains(spark, root):
+    t = _t(spark, root)
+    return mapping.map_labels_contains(t.spec_pairs, t.label_rules)
+
+
+def coalesce_field_sources(spark, root):
+    t = _t(spark, root)
+    return mapping.coalesce_field_sources(t.spec_pairs, t.label_rules)
+
+
+def route_layouts(spark, root):
+    t = _t(spark, root)
+    return mapping.route_layouts(t.spec_pairs, t.label_rules)
+
+
+def concat_field_parts(spark, root):
+    t = _t(spark, root)
+    return normalize.concat_field_parts(t.spec_pairs, t.label_rules)
+
+
+def null_sentinels(spark, root):
+    t = _t(spark, root)
+    return quality.null_sentinels(t.spec_pairs, t.label_rules, t.lexicon, t.sites)
+
+
+def prune_empty_fields(spark, root):
+    t = _t(spark, root)
+    return quality.prune_empty_fields(t.spec_pairs, t.label_rules)
+
+
+def conform_schema(spark, root):
+    """Typed integer fields; failed casts are also written to a rejects table."""
+    t = _t(spark, root)
+    out = run_folder(spark, "conform_schema")
+    conformed = quality.conform_schema(t.spec_pairs, t.label_rules)
+    conformed.write.mode("overwrite").parquet(f"{out}/conformed")
+    written = spark.read.parquet(f"{out}/conformed")
+    quality.rejects_of(written).write.mode("overwrite").parquet(f"{out}/rejects")
+    return written
+
+
+def filter_listings(spark, root):
+    t = _t(spark, root)
+    return quality.filter_listings(t.spec_pairs, t.label_rules)
+
+
+def validate_fields(spark, root):
+    t = _t(spark, root)
+    return quality.validate_fields(t.spec_pairs, t.label_rules)
+
+
+def normalize_prices(spark, root):
+    t = _t(spark, root)
+    return normalize.normalize_prices(t.spec_pairs, t.label_rules, t.sites)
+
+
+def resolve_currency(spark, root):
+    t = _t(spark, root)
+    return normalize.resolve_currency(t.spec_pairs, t.label_rules, t.lexicon, t.sites)
+
+
+def resolve_country(spark, root):
+    t = _t(spark, root)
+    return normalize.resolve_country(t.spec_pairs, t.label_rules, t.lexicon, t.sites)
+
+
+def listing_price_summary(spark, root):
+    t = _t(spark, root)
     return normalize.listing_price_summary(t.spec_pairs, t.label_rules, t.lexicon, t.sites)
+
+
+def normalize_odometers(spark, root):
+    t = _t(spark, root)
+    return normalize.normalize_odometers(t.spec_pairs, t.label_rules, t.sites, t.lexicon)
+
+
+def expand_magnitudes(spark, root):
+    t = _t(spark, root)
+    return normalize.expand_magnitudes(t.spec_pairs, t.label_rules, t.sites, t.lexicon)
+
+
+def normalize_engines(spark, root):
+    t = _t(spark, root)
+    return normalize.normalize_engines(t.spec_pairs, t.label_rules)
+
+
+def normalize_counts(spark, root):
+    t = _t(spark, root)
+    return normalize.normalize_counts(t.spec_pairs, t.label_rules)
+
+
+def normalize_years(spark, root):
+    t = _t(spark, root)
+    return normalize.normalize_years(t.spec_pairs, t.label_rules)
+
+
+def split_locations(spark, root):
+    t = _t(spark, root)
+    return normalize.split_locations(t.spec_pairs, t.label_rules, t.lexicon, t.sites)
+
+
+def derive_condition_flags(spark, root):
+    t = _t(spark, root)
+    return normalize.derive_condition_flags(t.spec_pairs, t.label_rules)
+
+
+def clean_text_columns(spark, root):
+    t = _t(spark, root)
+    return normalize.clean_text_columns(t.spec_pairs, t.label_rules)
+
+
+def normalize_color_lists(spark, root):
+    t = _t(spark, root)
+    return normalize.normalize_color_lists(t.spec_pairs, t.label_rules)
+
+
+def translate_terms(spark, root):
+    t = _t(spark, root)
+    return normalize.translate_terms(t.spec_pairs, t.label_rules, t.lexicon)
+
+
+def untranslated_terms(spark, root):
+    t = _t(spark, root)
+    return normalize.untranslated_terms(t.spec_pairs, t.label_rules, t.lexicon, t.sites)
+
+
+def classify_unlabelled_cells(spark, root):
+    t = _t(spark, root)
+    return enrich.classify_unlabelled_cells(t.spec_pairs, t.lexicon, t.sites)
+
+
+def value_after_marker(spark, root):
+    t = _t(spark, root)
+    return enrich.value_after_marker(t.spec_pairs, t.lexicon, t.sites)
+
+
+# -- paints and facets --------------------------------------------------------------------------
+
+def dedup_first_seen(spark, root):
+    return catalog.dedup_first_seen(_t(spark, root).paints)
+
+
+def build_color_catalog(spark, root):
+    """The paint catalogue; it is also written as JSON lines with nulls omitted."""
+    cat = catalog.build_color_catalog(_t(spark, root).paints)
+    out = run_folder(spark, "build_color_catalog")
+    cat.write.mode("overwrite").parquet(f"{out}/catalog")
+    written = spark.read.parquet(f"{out}/catalog")
+    catalog.write_catalog_json(written, f"{out}/catalog_json")
+    return written
+
+
+def drop_wildcard_members(spark, root):
+    return catalog.drop_wildcard_members(_t(spark, root).facets)
+
+
+def first_n_per_parent(spark, root):
+    return catalog.first_n_per_parent(_t(spark, root).facets, CATALOGUE_SITE, 4)
+
+
+def cross_facets(spark, root):
+    return catalog.cross_facets(_t(spark, root).facets)
+
+
+def build_urls(spark, root):
+    return catalog.build_urls(_t(spark, root).facets)
+
+
+def expand_hierarchy(spark, root):
+    return catalog.expand_hierarchy(_t(spark, root).facets, YEAR_HIERARCHY_SITES, TRIM_HIERARCHY_SITES)
+
+
+# -- crawl bookkeeping ----------------------------------------------------------------------------
+
+def retry_status(spark, root):
+    return discovery.retry_status(_t(spark, root).attempts)
+
+
+def unseen_requests(spark, root):
+    t = _t(spark, root)
+    return discovery.unseen_requests(t.requests, t.captures)
+
+
+def expand_page_ranges(spark, root):
+    return discovery.expand_page_ranges(_t(spark, root).searches)
+
+
+def derive_next_pages(spark, root):
+    return discovery.derive_next_pages(_t(spark, root).captures)
+
+
+def last_page_per_search(spark, root):
+    return pages.last_page_per_search(_t(spark, root).captures)
+
+
+def request_depths(spark, root):
+    return discovery.request_depths(_t(spark, root).requests)
+
+
+def plan_crawl_frontier(spark, root):
+    """The frontier; it is also written as a requests table for the fetcher."""
+    t = _t(spark, root)
+    out = run_folder(spark, "plan_crawl_frontier")
+    frontier = discovery.plan_crawl_frontier(t.captures, t.searches)
+    frontier.write.mode("overwrite").parquet(f"{out}/frontier")
+    written = spark.read.parquet(f"{out}/frontier")
+    discovery.frontier_requests(written, t.sites).write.mode("overwrite").parquet(f"{out}/requests")
+    return written
+
+
+# -- captures ---------------------------------------------------------------------------------------
+
+def ingest_captures(spark, root):
+    """The usable/quarantine split; usable and quarantined captures are written as two tables."""
+    t = _t(spark, root)
+    out = run_folder(spark, "ingest_captures")
+    usable, quarantined = caps.split_usable(t.captures)
+    usable.write.mode("overwrite").parquet(f"{out}/usable")
+    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return caps.ingest_captures(t.captures)
+
+
+def capture_health_by_site(spark, root):
+    return caps.capture_health_by_site(_t(spark, root).captures)
+
+
+def stamp_provenance(spark, root):
+    t = _t(spark, root)
+    return provenance.stamp_provenance(t.captures, t.sites)
+
+
+def derive_listing_ids(spark, root):
+    t = _t(spark, root)
+    return provenance.derive_listing_ids(t.captures, t.sites)
+
+
+def join_index_context(spark, root):
+    t = _t(spark, root)
+    return provenance.join_index_context(t.captures, t.requests)
+
+
+# -- HTML pages ----------------------------------------------------------------------------------------
+
+def extract_page_fields(spark, root):
+    return pages.extract_page_fields(_t(spark, root).captures)
+
+
+def extract_spec_pairs(spark, root):
+    t = _t(spark, root)
+    return pages.extract_spec_pairs(t.captures, t.sites)
+
+
+def zip_spec_lists(spark, root):
+    t = _t(spark, root)
+    return pages.zip_spec_lists(t.captures, t.sites)
+
+
+def extract_detail_links(spark, root):
+    return pages.extract_detail_links(_t(spark, root).captures)
+
+
+def resolve_urls(spark, root):
+    return pages.resolve_urls(_t(spark, root).captures)
+
+
+def extract_features(spark, root):
+    return pages.extract_features(_t(spark, root).captures)
+
+
+def flag_features(spark, root):
+    t = _t(spark, root)
+    return pages.flag_features(t.captures, t.lexicon, t.sites)
+
+
+def collect_options(spark, root):
+    t = _t(spark, root)
+    return pages.collect_options(t.captures, t.lexicon, t.sites)
+
+
+def rewrite_image_urls(spark, root):
+    return pages.rewrite_image_urls(_t(spark, root).captures)
+
+
+def filter_galleries(spark, root):
+    t = _t(spark, root)
+    return pages.filter_galleries(t.captures, t.lexicon, t.sites)
+
+
+def mine_description_fields(spark, root):
+    return pages.mine_description_fields(_t(spark, root).captures)
+
+
+def split_titles(spark, root):
+    t = _t(spark, root)
+    return pages.split_titles(t.captures, t.sites)
+
+
+def assign_price_roles(spark, root):
+    t = _t(spark, root)
+    return pages.assign_price_roles(t.captures, t.sites)
+
+
+def listing_price_changes(spark, root):
+    return pages.listing_price_changes(_t(spark, root).captures)
+
+
+# -- JSON records ------------------------------------------------------------------------------------------
+
+def explode_api_records(spark, root):
+    t = _t(spark, root)
+    return records.explode_api_records(t.captures, t.sites)
+
+
+def extract_embedded_json(spark, root):
+    t = _t(spark, root)
+    return records.extract_embedded_json(t.captures, t.sites)
+
+
+def project_json_fields(spark, root):
+    t = _t(spark, root)
+    return records.project_json_fields(t.captures, t.sites)
+
+
+def explode_json_attributes(spark, root):
+    t = _t(spark, root)
+    return records.explode_json_attributes(t.captures, t.sites)
+
+
+def flatten_feature_tree(spark, root):
+    t = _t(spark, root)
+    return records.flatten_feature_tree(t.captures, t.sites)
+
+
+def merge_galleries(spark, root):
+    t = _t(spark, root)
+    return records.merge_galleries(t.captures, t.sites)
+
+
+def normalize_inspections(spark, root):
+    t = _t(spark, root)
+    return records.normalize_inspections(t.captures, t.sites)
+
+
+def decode_categories(spark, root):
+    t = _t(spark, root)
+    return records.decode_categories(t.captures, t.sites, t.lexicon)
+
+
+def match_make_dictionary(spark, root):
+    t = _t(spark, root)
+    return records.match_make_dictionary(t.captures, t.sites, t.lexicon)
+
+
+def split_cjk_titles(spark, root):
+    t = _t(spark, root)
+    return records.split_cjk_titles(t.captures, t.sites)
+
+
+def substitute_tokens(spark, root):
+    t = _t(spark, root)
+    return records.substitute_tokens(t.captures, t.sites, t.lexicon)
+
+
+def union_sources(spark, root):
+    t = _t(spark, root)
+    return records.union_sources(t.captures, t.sites)

@@ -5,56 +5,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rule tables are fixed-size dictionaries; anything above this many rows is
+# Rule tables are fixed-size dictionaries; a rule input above this many rows is
 # treated as data and joined with a shuffle instead of a broadcast.
 MAX_BROADCAST_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
+def is_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap whatever
-    the table's size; beyond the bound Spark plans an ordinary shuffled join.
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap whatever the
+    table's size, and its answer is remembered on the DataFrame object, so a rule
+    table read once is checked once.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    known = getattr(df, "_motorframe_bounded", None)
+    if known is None:
+        known = df.limit(max_rows + 1).count() <= max_rows
+        try:
+            df._motorframe_bounded = known
+        except AttributeError:
+            pass
+    return known
+
+
+def bounded_broadcast(df: DataFrame, *sources: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when its size is proven bounded, else ``df`` unchanged.
+
+    ``sources`` are the rule tables ``df`` is derived from (one row per site, per
+    rule, ...): when given, they are checked instead of ``df``, since a derived
+    table is never larger than the rule rows it is built from.  Beyond the bound
+    Spark plans an ordinary shuffled join.
+    """
+    checked = sources or (df,)
+    if all(is_bounded(s, max_rows) for s in checked):
         return F.broadcast(df)
     return df
 
 
-def lexicon_by_site(sites: DataFrame, lexicon: DataFrame, kind: str) -> DataFrame:
-    """One row per site with the lexicon rows of ``kind`` that apply to it.
-
-    A lexicon row applies to a site when its own site is null or equal.
-    Result: ``site``, ``rules`` = array<struct<priority, field, match_kind, pattern, value>>
-    sorted by priority (then pattern, for a stable order).
-    """
-    lex = lexicon.where(F.col("kind") == kind).select(
-        F.col("site").alias("rule_site"), "priority", "field", "match_kind", "pattern", "value"
-    )
-    pairs = sites.select("site").distinct().join(
-        F.broadcast(lex), F.col("rule_site").isNull() | (F.col("rule_site") == F.col("site"))
-    )
-    return pairs.groupBy("site").agg(
-        F.array_sort(
-            F.collect_list(F.struct("priority", "field", "match_kind", "pattern", "value"))
-        ).alias("rules")
-    )
-
-
-def global_lexicon(lexicon: DataFrame, kind: str) -> DataFrame:
-    """Lexicon rows of ``kind`` without a site, as a one-row table holding a sorted array.
-
-    Joined to data on a constant key, this carries the whole dictionary to every
-    row with one broadcast; the dictionary is fixed-size.
-    """
-    lex = lexicon.where((F.col("kind") == kind) & F.col("site").isNull())
-    return lex.agg(
-        F.array_sort(
-            F.collect_list(F.struct("priority", "field", "match_kind", "pattern", "value"))
-        ).alias("rules")
-    ).withColumn("rules", F.coalesce("rules", F.array()))
-
-
 def first_rule(rules: Column, predicate) -> Column:
     """The first (lowest priority) element of a sorted rule array matching ``predicate``."""
     return F.try_element_at(F.filter(rules, predicate), F.lit(1))

@@ -31,6 +31,7 @@ PAGE_TYPE = T.StructType(
         T.StructField("old_price", T.StringType()),
         T.StructField("og_image", T.StringType()),
         T.StructField("dealer_id", T.StringType()),
+        T.StructField("dealer_name", T.StringType()),
         T.StructField("sold", T.BooleanType()),
         T.StructField(
             "spec_rows",
@@ -197,6 +198,7 @@ class PageReader(HTMLParser):
             if "dealer" in cls and "dealer" not in self.seen:
                 self.seen.add("dealer")
                 out["dealer_id"] = a.get("data-id")
+                self.caps.append(_Capture("a", lambda t: out.__setitem__("dealer_name", t)))
             if "listing-link" in cls:
                 href = (a.get("href") or "").strip()
                 if href and not href.lower().startswith("javascript:"):

@@ -46,7 +46,8 @@ def map_labels_exact(pairs: DataFrame, label_rules: DataFrame, dedupe: bool = Tr
     rules = bounded_broadcast(
         exact_rules(label_rules).select(
             F.col("site").alias("rule_site"), F.col("pattern"), F.col("field")
-        )
+        ),
+        label_rules,
     )
     keyed = src.withColumn("norm", norm_label(F.col("label")))
     joined = keyed.join(
@@ -61,7 +62,8 @@ def label_fields(pairs: DataFrame, label_rules: DataFrame, dedupe: bool = True)
     rules = bounded_broadcast(
         exact_rules(label_rules).select(
             F.col("site").alias("rule_site"), F.col("pattern"), F.col("field")
-        )
+        ),
+        label_rules,
     )
     keyed = src.withColumn("norm", norm_label(F.col("label")))
     joined = keyed.join(
@@ -72,30 +74,51 @@ def label_fields(pairs: DataFrame, label_rules: DataFrame, dedupe: bool = True)
     return joined.drop("rule_site", "pattern", "norm")
 
 
+def site_label_rules(label_rules: DataFrame) -> DataFrame:
+    """Per site: exact rules as a map (normalised label -> (priority, field)) and the
+    substring rules as a priority-sorted array.
+
+    An exact rule is then a hash lookup per row and only the few substring rules
+    are scanned, which keeps the per-row work small.
+    """
+    exact = (
+        label_rules.where(F.col("match_kind") == "exact")
+        .groupBy("site", "pattern")
+        .agg(F.min(F.struct("priority", "field")).alias("hit"))
+        .groupBy("site")
+        .agg(F.map_from_entries(F.collect_list(F.struct("pattern", "hit"))).alias("exact_rules"))
+    )
+    contains = (
+        label_rules.where(F.col("match_kind") == "contains")
+        .groupBy("site")
+        .agg(F.array_sort(F.collect_list(F.struct("priority", "pattern", "field"))).alias("contains_rules"))
+    )
+    return exact.join(contains, "site", "full_outer")
+
+
+def rule_field(norm: Column) -> Column:
+    """Field of the lowest-priority exact or substring rule matching ``norm``.
+
+    Needs the columns of ``site_label_rules`` joined to the row.
+    """
+    exact = F.try_element_at(F.col("exact_rules"), norm)
+    sub = F.try_element_at(
+        F.filter(F.coalesce(F.col("contains_rules"), F.array()), lambda r: norm.contains(r["pattern"])), F.lit(1)
+    )
+    use_sub = sub.isNotNull() & (exact.isNull() | (sub["priority"] < exact["priority"]))
+    return F.when(use_sub, sub["field"]).otherwise(exact["field"])
+
+
 def map_labels_contains(pairs: DataFrame, label_rules: DataFrame) -> DataFrame:
     """Exact and substring rules in one priority order; the first matching rule wins.
 
-    The per-site rules are gathered into one sorted array and broadcast, so the
-    first match is found by ``filter`` on each row: no row multiplication and no
-    shuffle beyond the deduplication.
+    The site's rules travel in one broadcast row (an exact-rule map and a short
+    substring list), so each pair is mapped without row multiplication or shuffle.
     """
-    per_site = label_rules.groupBy("site").agg(
-        F.array_sort(F.collect_list(F.struct("priority", "match_kind", "pattern", "field"))).alias(
-            "rules"
-        )
-    )
     src = distinct_pairs(pairs).withColumn("norm", norm_label(F.col("label")))
-    joined = src.join(bounded_broadcast(per_site), "site", "inner")
-    hit = F.try_element_at(
-        F.filter(
-            F.col("rules"),
-            lambda r: ((r["match_kind"] == "exact") & (r["pattern"] == F.col("norm")))
-            | ((r["match_kind"] == "contains") & F.col("norm").contains(r["pattern"])),
-        ),
-        F.lit(1),
-    )
+    joined = src.join(bounded_broadcast(site_label_rules(label_rules), label_rules), "site", "inner")
     return (
-        joined.withColumn("field", hit["field"])
+        joined.withColumn("field", rule_field(F.col("norm")))
         .where(F.col("field").isNotNull())
         .select("record_key", "pos", "site", "field", "value")
     )
@@ -107,7 +130,7 @@ def _last_value(field: str, value: Column | None = None, keep: Column | None = N
     cond = (F.col("field") == field) & value.isNotNull()
     if keep is not None:
         cond = cond & keep
-    return F.max_by(F.when(cond, value), F.when(cond, F.col("pos")))
+    return F.max(F.when(cond, F.struct(F.col("pos").alias("p"), value.alias("v"))))["v"]
 
 
 def pivot_specs(pairs: DataFrame, label_rules: DataFrame) -> DataFrame:

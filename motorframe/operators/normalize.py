@@ -26,7 +26,7 @@ def site_profile(sites: DataFrame, lexicon: DataFrame, kinds: list[str]) -> Data
         F.col("site").alias("rule_site"), "kind", "priority", "field", "match_kind", "pattern", "value"
     )
     applied = sites.select("site").join(
-        F.broadcast(lex), F.col("rule_site").isNull() | (F.col("rule_site") == F.col("site"))
+        bounded_broadcast(lex, lexicon), F.col("rule_site").isNull() | (F.col("rule_site") == F.col("site"))
     )
     arrays = applied.groupBy("site").agg(
         *[
@@ -42,16 +42,18 @@ def site_profile(sites: DataFrame, lexicon: DataFrame, kinds: list[str]) -> Data
         ]
     )
     prof = sites.join(arrays, "site", "left")
-    return prof.select(
+    prof = prof.select(
         *sites.columns,
         *[F.coalesce(F.col(f"rules_{k}"), F.array()).alias(f"rules_{k}") for k in kinds],
     )
+    prof._motorframe_sources = (sites, lexicon)
+    return prof
 
 
 def with_profile(df: DataFrame, sites: DataFrame, lexicon: DataFrame, kinds: list[str]) -> DataFrame:
     """``df`` joined (left, broadcast) to the profile of its ``site``."""
     prof = site_profile(sites, lexicon, kinds)
-    return df.join(bounded_broadcast(prof), "site", "left")
+    return df.join(bounded_broadcast(prof, sites, lexicon), "site", "left")
 
 
 # -- prices and currencies ------------------------------------------------------------
@@ -69,7 +71,7 @@ def currency_of(value: Column) -> Column:
 
 def normalize_prices(pairs: DataFrame, label_rules: DataFrame, sites: DataFrame) -> DataFrame:
     mapped = map_labels_exact(pairs, label_rules).where(F.col("field") == "price")
-    fmt = mapped.join(bounded_broadcast(sites.select("site", "group_char", "decimal_char")), "site", "left")
+    fmt = mapped.join(bounded_broadcast(sites.select("site", "group_char", "decimal_char"), sites), "site", "left")
     return fmt.select(
         "record_key", "pos", "site", F.col("value").alias("raw"),
         price_amount(F.col("value")).alias("amount"),
@@ -196,23 +198,28 @@ def normalize_odometers(pairs: DataFrame, label_rules: DataFrame, sites: DataFra
         (F.col("field") == "odometer") & has_digit(F.col("value"))
     )
     prof = with_profile(mapped, sites, lexicon, ["magnitude"])
-    t = F.regexp_replace(trim_ws(F.col("value")), r"(?i)^up to\s*", "")
+    value, unit = odometer_parts(F.col("value"), F.col("unit"))
+    return prof.select(
+        "record_key", "pos", F.col("value").alias("raw"), value.alias("odometer_value"), unit.alias("odometer_unit"),
+    )
+
+
+def odometer_parts(text: Column, row_unit: Column) -> tuple[Column, Column]:
+    """(value, unit) of a mileage text; needs the site profile with ``rules_magnitude``."""
+    t = F.regexp_replace(trim_ws(text), r"(?i)^up to\s*", "")
     g, d = F.col("group_char"), F.col("decimal_char")
     num = number_text(t, g, d, extra_group="'")
     rest = text_after_number(t, g, d, extra_group="'")
     lead = F.lower(F.regexp_replace(rest, r"^\s+", ""))
-    row_unit = F.lower(trim_ws(F.col("unit")))
+    ru = F.lower(trim_ws(row_unit))
     unit = (
         F.when(lead.startswith("mi"), F.lit("mi"))
         .when(lead.startswith("km"), F.lit("km"))
         .when(t.contains("公里"), F.lit("km"))
-        .when(row_unit.isin("km", "mi"), row_unit)
+        .when(ru.isin("km", "mi"), ru)
         .otherwise(F.col("default_odometer_unit"))
     )
-    return prof.select(
-        "record_key", "pos", F.col("value").alias("raw"),
-        _scaled(num, _magnitude(rest)).alias("odometer_value"), unit.alias("odometer_unit"),
-    )
+    return _scaled(num, _magnitude(rest)), unit
 
 
 # -- engines, counts, years -----------------------------------------------------------------
@@ -281,18 +288,21 @@ def split_locations(pairs: DataFrame, label_rules: DataFrame, lexicon: DataFrame
         (F.col("field") == "location") & ~is_blank(F.col("value"))
     )
     prof = with_profile(mapped, sites, lexicon, ["country_alias"])
-    parts = F.filter(F.transform(F.split(F.col("value"), ","), lambda p: trim_ws(p)), lambda p: p != "")
+    city, state = location_parts(F.col("value"))
+    return prof.select("record_key", "pos", F.col("value").alias("raw"), city.alias("city"), state.alias("state_or_province"))
+
+
+def location_parts(value: Column) -> tuple[Column, Column]:
+    """(city, state_or_province); needs the site profile with ``rules_country_alias``."""
+    parts = F.filter(F.transform(F.split(value, ","), lambda p: trim_ws(p)), lambda p: p != "")
     is_country = lambda p: F.exists(F.col("rules_country_alias"), lambda r: F.lower(r["pattern"]) == F.lower(p))
     kept = F.filter(parts, lambda p: ~p.rlike("^[0-9]+$") & ~is_country(p))
     dropped_digits = F.exists(parts, lambda p: p.rlike("^[0-9]+$"))
-    n = F.size(F.col("kept"))
-    city = F.when(n >= 2, F.col("kept")[0]).when((n == 1) & ~F.col("dd"), F.col("kept")[0])
-    state = F.when(n >= 2, F.col("kept")[1]).when((n == 1) & F.col("dd"), F.col("kept")[0])
-    return (
-        prof.withColumn("kept", kept)
-        .withColumn("dd", dropped_digits)
-        .select("record_key", "pos", F.col("value").alias("raw"), city.alias("city"), state.alias("state_or_province"))
-    )
+    n = F.size(kept)
+    first, second = F.try_element_at(kept, F.lit(1)), F.try_element_at(kept, F.lit(2))
+    city = F.when(n >= 2, first).when((n == 1) & ~dropped_digits, first)
+    state = F.when(n >= 2, second).when((n == 1) & dropped_digits, first)
+    return city, state
 
 
 # Condition words, in the languages of the sites: used first, then new.
@@ -377,7 +387,7 @@ def _terms(pairs: DataFrame, label_rules: DataFrame, lexicon: DataFrame) -> Data
     mapped = map_labels_exact(pairs, label_rules).where(
         F.col("field").isin(TERM_FIELDS) & ~is_blank(F.col("value"))
     ).withColumn("original", trim_ws(F.col("value")))
-    g = bounded_broadcast(glossary(lexicon))
+    g = bounded_broadcast(glossary(lexicon), lexicon)
     cond = (
         (F.col("site") == F.col("g_site")) & (F.col("field") == F.col("g_field")) & (F.col("original") == F.col("g_pattern"))
     )
@@ -395,7 +405,7 @@ def translate_terms(pairs: DataFrame, label_rules: DataFrame, lexicon: DataFrame
 
 def untranslated_terms(pairs: DataFrame, label_rules: DataFrame, lexicon: DataFrame, sites: DataFrame) -> DataFrame:
     """Category terms of non-English sites that the glossary misses, with their counts."""
-    langs = bounded_broadcast(sites.select(F.col("site").alias("l_site"), "lang"))
+    langs = bounded_broadcast(sites.select(F.col("site").alias("l_site"), "lang"), sites)
     joined = _terms(pairs, label_rules, lexicon).join(langs, F.col("site") == F.col("l_site"), "left")
     misses = joined.where(F.col("g_pattern").isNull() & (F.col("lang") != "en"))
     return misses.groupBy("site", "field", F.col("original").alias("term")).agg(F.count("*").alias("occurrences"))

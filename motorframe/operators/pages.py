@@ -15,7 +15,6 @@ from motorframe.functions.rules import bounded_broadcast
 from motorframe.functions.text import norm_label, trim_ws
 from motorframe.operators.html import limit_arrow_batches, parse_pages
 from motorframe.operators.normalize import with_profile
-from motorframe.sources.captures import distinct_captures
 
 META = ["capture_id", "request_key", "site", "market", "kind", "url", "fetched_at"]
 
@@ -29,10 +28,12 @@ def html_pages(
     layouts: tuple[str, ...] | None = None,
     extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Parsed status-200 pages of the given kinds, each capture once.
+    """Parsed status-200 pages of the given kinds.
 
     ``complete`` keeps bodies holding '</html>'; ``html_type`` requires an HTML
     content type; ``layouts`` keeps sites of those layouts (needs ``sites``).
+    Repeated captures are not removed here: bodies are never shuffled.  Each job
+    drops repeats from its own small output rows with ``once``.
     """
     limit_arrow_batches(captures.sparkSession)
     cond = (F.col("status") == 200) & F.col("kind").isin(list(kinds)) & F.col("body").isNotNull()
@@ -44,8 +45,12 @@ def html_pages(
     if layouts is not None:
         lay = bounded_broadcast(sites.where(F.col("layout").isin(list(layouts))).select("site"))
         caps = caps.join(lay, "site", "left_semi")
-    caps = distinct_captures(caps.select(*META, *extra, "body"))
-    return parse_pages(caps)
+    return parse_pages(caps.select(*META, *extra, "body"))
+
+
+def once(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows of repeated captures once: the loader's copies are exact, so any row per key is right."""
+    return df.dropDuplicates(list(keys))
 
 
 # -- single values -------------------------------------------------------------------------
@@ -57,10 +62,11 @@ def _attr(c: Column) -> Column:
 def extract_page_fields(captures: DataFrame) -> DataFrame:
     pages = html_pages(captures, html_type=True)
     p = F.col("page")
-    return pages.select(
+    result = pages.select(
         "capture_id", "site", p["title"].alias("title"), _attr(p["price_content"]).alias("price_content"),
         _attr(p["og_image"]).alias("og_image"), _attr(p["dealer_id"]).alias("dealer_id"), p["sold"].alias("sold"),
     )
+    return once(result, "capture_id")
 
 
 # -- spec rows and lists ---------------------------------------------------------------------
@@ -68,10 +74,11 @@ def extract_page_fields(captures: DataFrame) -> DataFrame:
 def extract_spec_pairs(captures: DataFrame, sites: DataFrame) -> DataFrame:
     pages = html_pages(captures, sites=sites, layouts=("rows",))
     rows = pages.select("capture_id", "site", F.posexplode(F.col("page.spec_rows")).alias("i", "row"))
-    return rows.select(
+    result = rows.select(
         "capture_id", "site", (F.col("i") + 1).alias("pos"), F.col("row.label").alias("label"),
         F.col("row.value").alias("value"),
     )
+    return once(result, "capture_id", "pos")
 
 
 def zip_spec_lists(captures: DataFrame, sites: DataFrame) -> DataFrame:
@@ -100,7 +107,8 @@ def zip_spec_lists(captures: DataFrame, sites: DataFrame) -> DataFrame:
         ),
     )
     out = pages.where(some).select("capture_id", "site", F.explode(pairs).alias("p"))
-    return out.select("capture_id", "site", "p.pos", "p.label", "p.value", "p.reason")
+    result = out.select("capture_id", "site", "p.pos", "p.label", "p.value", "p.reason")
+    return once(result, "capture_id", "pos")
 
 
 def page_spec_pairs(page: Column) -> Column:
@@ -126,17 +134,19 @@ def _links(captures: DataFrame) -> DataFrame:
 
 def extract_detail_links(captures: DataFrame) -> DataFrame:
     links = _links(captures)
-    return links.select(
+    result = links.select(
         "capture_id", "request_key", "site", (F.col("i") + 1).alias("pos"), F.col("link.url").alias("url")
     )
+    return once(result, "capture_id", "pos")
 
 
 def resolve_urls(captures: DataFrame) -> DataFrame:
     links = _links(captures)
-    return links.select(
+    result = links.select(
         "capture_id", (F.col("i") + 1).alias("pos"), F.col("link.href").alias("href"),
         F.col("link.url").alias("url"), F.substring_index(F.col("link.url"), "&", 1).alias("url_cut"),
     )
+    return once(result, "capture_id", "pos")
 
 
 # -- equipment ---------------------------------------------------------------------------------
@@ -150,9 +160,10 @@ def _equipment(captures: DataFrame) -> DataFrame:
 
 def extract_features(captures: DataFrame) -> DataFrame:
     eq = _equipment(captures)
-    return eq.select("capture_id", F.posexplode("items").alias("i", "feature")).select(
+    result = eq.select("capture_id", F.posexplode("items").alias("i", "feature")).select(
         "capture_id", (F.col("i") + 1).alias("pos"), "feature"
     )
+    return once(result, "capture_id", "pos")
 
 
 def _synonym_hit(items: Column, field: str) -> Column:
@@ -167,22 +178,24 @@ def _synonym_hit(items: Column, field: str) -> Column:
 def flag_features(captures: DataFrame, lexicon: DataFrame, sites: DataFrame) -> DataFrame:
     """Air conditioning, leather upholstery and 4WD from present equipment and synonyms."""
     eq = with_profile(_equipment(captures), sites, lexicon, ["synonym"])
-    return eq.select(
+    result = eq.select(
         "capture_id",
         F.when(_synonym_hit(F.col("items"), "ac_installed"), 1).otherwise(0).alias("ac_installed"),
         F.when(_synonym_hit(F.col("items"), "upholstery"), F.lit("Leather")).alias("upholstery"),
         F.when(_synonym_hit(F.col("items"), "drive_train"), F.lit("4WD")).alias("drive_train"),
     )
+    return once(result, "capture_id")
 
 
 def collect_options(captures: DataFrame, lexicon: DataFrame, sites: DataFrame) -> DataFrame:
     """Equipment in page order, and the same without items a synonym consumes."""
     eq = with_profile(_equipment(captures), sites, lexicon, ["synonym"])
     consumed = lambda e: F.exists(F.col("rules_synonym"), lambda r: r["pattern"] == F.lower(e))
-    return eq.select(
+    result = eq.select(
         "capture_id", F.col("items").alias("options_all"),
         F.filter("items", lambda e: ~consumed(e)).alias("options"),
     )
+    return once(result, "capture_id")
 
 
 # -- galleries -----------------------------------------------------------------------------------
@@ -198,9 +211,10 @@ def full_size(img: Column) -> Column:
 def rewrite_image_urls(captures: DataFrame) -> DataFrame:
     pages = html_pages(captures)
     imgs = pages.select("capture_id", F.posexplode(F.col("page.gallery")).alias("i", "img"))
-    return imgs.select(
+    result = imgs.select(
         "capture_id", (F.col("i") + 1).alias("pos"), F.col("img.src").alias("src"), full_size(F.col("img")).alias("full")
     )
+    return once(result, "capture_id", "pos")
 
 
 def filter_galleries(captures: DataFrame, lexicon: DataFrame, sites: DataFrame) -> DataFrame:
@@ -210,33 +224,39 @@ def filter_galleries(captures: DataFrame, lexicon: DataFrame, sites: DataFrame)
     urls = F.transform(F.col("page.gallery"), full_size)
     dropped = lambda u: F.exists(F.col("rules_picture_drop"), lambda r: u.contains(r["pattern"]))
     kept = F.filter(urls, lambda u: u.isNotNull() & ~dropped(u))
-    return prof.select("capture_id", F.array_distinct(kept).alias("pictures"))
+    result = prof.select("capture_id", F.array_distinct(kept).alias("pictures"))
+    return once(result, "capture_id")
 
 
 # -- description lines ------------------------------------------------------------------------------
 
+def description_line_value(description: Column, key: str) -> Column:
+    """Text after the first ':' of the first line that, trimmed, starts with ``key:`` (any case).
+
+    The anchored pattern fails at a line's first characters, so long prose lines
+    cost little.
+    """
+    lines = F.split(description, r"\r\n|\r|\n")
+    starts = rf"(?iU)^\s*{key}:"
+    hit = F.try_element_at(F.filter(lines, lambda l: l.rlike(starts)), F.lit(1))
+    return trim_ws(F.regexp_extract(hit, rf"(?isU)^\s*{key}:(.*)$", 1))
+
+
 DESCRIPTION_KEYS = {"mileage_text": "mileage", "colour": "colour", "body": "body", "fuel": "fuel", "engine": "engine"}
 
 
 def mine_description_fields(captures: DataFrame) -> DataFrame:
     """First 'Key: value' line per key of a page's description text."""
     pages = html_pages(captures, complete=False).where(F.col("page.description").isNotNull())
-    lines = F.split(F.col("page.description"), r"\r\n|\r|\n")
-
-    def first_value(key: str) -> Column:
-        hit = F.try_element_at(
-            F.filter(lines, lambda l: F.lower(trim_ws(l)).startswith(key + ":")), F.lit(1)
-        )
-        return trim_ws(F.substring(trim_ws(hit), len(key) + 2, 1 << 30))
-
-    cols = {name: first_value(key) for name, key in DESCRIPTION_KEYS.items()}
+    cols = {name: description_line_value(F.col("page.description"), key) for name, key in DESCRIPTION_KEYS.items()}
     colour_words = F.split(cols["colour"], r"(?U)\s+")
     cols["colour"] = F.when(cols["colour"].isNotNull(), F.array_join(F.slice(colour_words, 1, 2), " "))
     out = pages.select("capture_id", *[c.alias(n) for n, c in cols.items()])
     any_hit = F.lit(False)
     for n in DESCRIPTION_KEYS:
         any_hit = any_hit | F.col(n).isNotNull()
-    return out.where(any_hit)
+    result = out.where(any_hit)
+    return once(result, "capture_id")
 
 
 # -- titles and prices ---------------------------------------------------------------------------------
@@ -256,7 +276,8 @@ def split_title(title: Column) -> dict[str, Column]:
 def split_titles(captures: DataFrame, sites: DataFrame) -> DataFrame:
     pages = html_pages(captures, sites=sites, layouts=("rows", "lists")).where(F.col("page.title").isNotNull())
     parts = split_title(F.col("page.title"))
-    return pages.select("capture_id", F.col("page.title").alias("title"), *[c.alias(k) for k, c in parts.items()])
+    result = pages.select("capture_id", F.col("page.title").alias("title"), *[c.alias(k) for k, c in parts.items()])
+    return once(result, "capture_id")
 
 
 def assign_price_roles(captures: DataFrame, sites: DataFrame) -> DataFrame:
@@ -271,9 +292,10 @@ def assign_price_roles(captures: DataFrame, sites: DataFrame) -> DataFrame:
     )["value"]
     retail = F.when(old.isNotNull(), old).otherwise(shown)
     promo = F.when(old.isNotNull() & (shown != old), shown)
-    return fmt.select(
+    result = fmt.select(
         "capture_id", retail.alias("retail"), promo.alias("promotional"), amount(msrp_text, g, d).alias("msrp")
     )
+    return once(result, "capture_id")
 
 
 def listing_price_changes(captures: DataFrame) -> DataFrame:
@@ -287,7 +309,7 @@ def listing_price_changes(captures: DataFrame) -> DataFrame:
     priced = pages.select(
         "capture_id", "request_key", "fetched_at", trim_ws(F.col("page.price_content")).alias("pc")
     ).where(F.col("pc").rlike("^[0-9]+$"))
-    priced = priced.withColumn("price", F.col("pc").cast("decimal(18,2)"))
+    priced = once(priced, "capture_id").withColumn("price", F.col("pc").cast("decimal(18,2)"))
     w = Window.partitionBy("request_key").orderBy("fetched_at", "capture_id")
     pairs = priced.select(
         "request_key",
@@ -313,4 +335,5 @@ def pager_last_page(page: Column) -> Column:
 
 def last_page_per_search(captures: DataFrame) -> DataFrame:
     pages = html_pages(captures, kinds=("index",), complete=False)
-    return pages.select("capture_id", "site", "url", pager_last_page(F.col("page")).alias("last_page"))
+    result = pages.select("capture_id", "site", "url", pager_last_page(F.col("page")).alias("last_page"))
+    return once(result, "capture_id")

@@ -51,7 +51,7 @@ def is_object(v: Column) -> Column:
 
 def with_layout(captures: DataFrame, sites: DataFrame) -> DataFrame:
     """Captures with their site's ``layout`` (a broadcast join of the fixed sites table)."""
-    return captures.join(bounded_broadcast(sites.select("site", "layout")), "site", "left")
+    return captures.join(bounded_broadcast(sites.select("site", "layout"), sites), "site", "left")
 
 
 def json_records(captures: DataFrame, sites: DataFrame) -> DataFrame:

@@ -12,36 +12,42 @@ from motorframe.operators.normalize import with_profile
 from motorframe.operators.payloads import (
     array_size, is_object, json_records, parse_json, script_payload, vget, vtext, with_layout,
 )
-from motorframe.sources.captures import distinct_captures
+from motorframe.operators.pages import once
 
 
 
 def records(captures: DataFrame, sites: DataFrame) -> DataFrame:
-    caps = distinct_captures(captures.where(F.col("status") == 200))
-    return json_records(caps, sites)
+    """JSON records of status-200 captures.
+
+    Repeated captures are not removed here, so bodies are never shuffled; each
+    job drops repeats from its own small output rows with ``once``.
+    """
+    return json_records(captures.where(F.col("status") == 200), sites)
 
 
 def explode_api_records(captures: DataFrame, sites: DataFrame) -> DataFrame:
     recs = records(captures.where(F.col("kind") == "api"), sites)
-    return recs.select(
+    result = recs.select(
         "capture_id", "site", "market", "record_pos", "page",
         vtext(F.col("rec"), "$.id").alias("record_id"), vget(F.col("rec"), "$.title", "string").alias("title"),
     )
+    return once(result, "capture_id", "record_pos")
 
 
 def extract_embedded_json(captures: DataFrame, sites: DataFrame) -> DataFrame:
     """Listing id, title and attribute count of the JSON document embedded in script-layout pages."""
-    caps = with_layout(distinct_captures(captures.where(F.col("status") == 200)), sites).where(
+    caps = with_layout(captures.where(F.col("status") == 200), sites).where(
         F.col("layout") == "script"
     )
     doc = parse_json(script_payload(F.col("body")))
     parsed = caps.select("capture_id", "site", doc.alias("doc")).where(F.col("doc").isNotNull())
-    return parsed.select(
+    result = parsed.select(
         "capture_id", "site",
         vtext(F.col("doc"), "$.listing.id").alias("listing_id"),
         vget(F.col("doc"), "$.listing.title", "string").alias("title"),
         array_size(F.col("doc"), "$.listing.attributes").alias("n_attributes"),
     )
+    return once(result, "capture_id")
 
 
 def project_fields(rec: Column) -> dict[str, Column]:
@@ -60,7 +66,8 @@ def project_fields(rec: Column) -> dict[str, Column]:
 
 def project_json_fields(captures: DataFrame, sites: DataFrame) -> DataFrame:
     recs = records(captures, sites)
-    return recs.select("capture_id", "record_pos", "site", *[c.alias(k) for k, c in project_fields(F.col("rec")).items()])
+    result = recs.select("capture_id", "record_pos", "site", *[c.alias(k) for k, c in project_fields(F.col("rec")).items()])
+    return once(result, "capture_id", "record_pos")
 
 
 def explode_json_attributes(captures: DataFrame, sites: DataFrame) -> DataFrame:
@@ -69,10 +76,11 @@ def explode_json_attributes(captures: DataFrame, sites: DataFrame) -> DataFrame:
         "capture_id", "record_pos", F.posexplode(vget(F.col("rec"), "$.attributes", "array<variant>")).alias("i", "a")
     )
     a = F.col("a")
-    return attrs.select(
+    result = attrs.select(
         "capture_id", "record_pos", (F.col("i") + 1).alias("pos"),
         vtext(a, "$.name").alias("label"), vtext(a, "$.value").alias("value"), vtext(a, "$.unit").alias("unit"),
     )
+    return once(result, "capture_id", "record_pos", "pos")
 
 
 def flatten_feature_tree(captures: DataFrame, sites: DataFrame) -> DataFrame:
@@ -99,9 +107,10 @@ def flatten_feature_tree(captures: DataFrame, sites: DataFrame) -> DataFrame:
         )
     )
     out = recs.select("capture_id", "record_pos", F.posexplode(items).alias("i", "it"))
-    return out.select(
+    result = out.select(
         "capture_id", "record_pos", (F.col("i") + 1).alias("pos"), "it.path", "it.code", "it.name", "it.first_in_category"
     )
+    return once(result, "capture_id", "record_pos", "pos")
 
 
 def gallery_of(rec: Column) -> Column:
@@ -116,7 +125,8 @@ def gallery_of(rec: Column) -> Column:
 
 def merge_galleries(captures: DataFrame, sites: DataFrame) -> DataFrame:
     recs = records(captures, sites)
-    return recs.select("capture_id", "record_pos", gallery_of(F.col("rec")).alias("pictures"))
+    result = recs.select("capture_id", "record_pos", gallery_of(F.col("rec")).alias("pictures"))
+    return once(result, "capture_id", "record_pos")
 
 
 def utc_timestamp(text: Column) -> Column:
@@ -135,12 +145,13 @@ def normalize_inspections(captures: DataFrame, sites: DataFrame) -> DataFrame:
     report = vtext(F.col("rec"), "$.inspection.report")
     has = report.isNotNull() & (report != "")
     score = vget(F.col("rec"), "$.inspection.score", "decimal(38,10)")
-    return with_insp.select(
+    result = with_insp.select(
         "capture_id", "record_pos",
         F.when(has, report).alias("inspection_description"),
         F.when(has, utc_timestamp(vtext(F.col("rec"), "$.inspection.date"))).alias("inspection_date"),
         F.when(has, F.bround(score, 0).cast("int")).alias("inspection_value"),
     )
+    return once(result, "capture_id", "record_pos")
 
 
 # JSON keys holding a site's category codes, by the listing field they decode to.
@@ -153,7 +164,7 @@ def decode_categories(captures: DataFrame, sites: DataFrame, lexicon: DataFrame)
     Only sites that have code rows are considered.
     """
     coded = lexicon.where((F.col("kind") == "code") & F.col("site").isNotNull()).select("site").distinct()
-    recs = records(captures, sites).join(bounded_broadcast(coded), "site", "left_semi")
+    recs = records(captures, sites).join(bounded_broadcast(coded, lexicon), "site", "left_semi")
     prof = with_profile(recs, sites, lexicon, ["code"])
 
     def decode(field: str) -> Column:
@@ -163,13 +174,14 @@ def decode_categories(captures: DataFrame, sites: DataFrame, lexicon: DataFrame)
         )
         return hit["value"]
 
-    return prof.select("capture_id", "record_pos", *[decode(f).alias(f) for f in CODE_KEYS])
+    result = prof.select("capture_id", "record_pos", *[decode(f).alias(f) for f in CODE_KEYS])
+    return once(result, "capture_id", "record_pos")
 
 
 def match_make_dictionary(captures: DataFrame, sites: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Make and model of non-CJK record titles with the global make dictionary."""
     recs = records(captures, sites)
-    langs = bounded_broadcast(sites.select("site", "lang"))
+    langs = bounded_broadcast(sites.select("site", "lang"), sites)
     recs = recs.join(langs, "site", "left").where(F.col("lang") != "zh")
     titled = recs.select("capture_id", "record_pos", "site", vget(F.col("rec"), "$.title", "string").alias("title")).where(
         F.col("title").isNotNull()
@@ -177,7 +189,8 @@ def match_make_dictionary(captures: DataFrame, sites: DataFrame, lexicon: DataFr
     global_makes = lexicon.where(F.col("site").isNull())
     joined = with_profile(titled, sites, global_makes, ["make"])
     parts = split_make_model(F.col("title"), F.col("rules_make"))
-    return joined.select("capture_id", "record_pos", "title", parts["make"].alias("make"), parts["model"].alias("model"))
+    result = joined.select("capture_id", "record_pos", "title", parts["make"].alias("make"), parts["model"].alias("model"))
+    return once(result, "capture_id", "record_pos")
 
 
 def split_cjk_title(title: Column) -> dict[str, Column]:
@@ -206,7 +219,7 @@ def split_cjk_title(title: Column) -> dict[str, Column]:
 
 def cjk_records(captures: DataFrame, sites: DataFrame) -> DataFrame:
     """JSON records of sites whose language is Chinese."""
-    zh = bounded_broadcast(sites.where(F.col("lang") == "zh").select("site"))
+    zh = bounded_broadcast(sites.where(F.col("lang") == "zh").select("site"), sites)
     return records(captures, sites).join(zh, "site", "left_semi")
 
 
@@ -214,13 +227,14 @@ def split_cjk_titles(captures: DataFrame, sites: DataFrame) -> DataFrame:
     recs = cjk_records(captures, sites).select("capture_id", "record_pos", vget(F.col("rec"), "$.title", "string").alias("title"))
     parts = split_cjk_title(F.col("title"))
     out = recs.select("capture_id", "record_pos", *[c.alias(k) for k, c in parts.items()])
-    return out.where(F.col("year").isNotNull() & F.col("make").isNotNull() & (F.col("make") != ""))
+    result = out.where(F.col("year").isNotNull() & F.col("make").isNotNull() & (F.col("make") != ""))
+    return once(result, "capture_id", "record_pos")
 
 
 def substitute_tokens(captures: DataFrame, sites: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Obfuscation codes in mileage texts replaced by their digits (the site's 'token' rows)."""
     tokened = lexicon.where((F.col("kind") == "token") & F.col("site").isNotNull()).select("site").distinct()
-    recs = records(captures, sites).join(bounded_broadcast(tokened), "site", "left_semi")
+    recs = records(captures, sites).join(bounded_broadcast(tokened, lexicon), "site", "left_semi")
     mileage = vget(F.col("rec"), "$.mileage")
     is_text = F.schema_of_variant(mileage) == "STRING"
     texts = recs.where(mileage.isNotNull() & is_text).withColumn("raw", vget(F.col("rec"), "$.mileage", "string"))
@@ -228,7 +242,8 @@ def substitute_tokens(captures: DataFrame, sites: DataFrame, lexicon: DataFrame)
     decoded = F.aggregate(
         F.col("rules_token"), F.col("raw"), lambda acc, r: F.replace(acc, r["pattern"], r["value"])
     )
-    return prof.select("capture_id", "record_pos", "raw", decoded.alias("decoded"))
+    result = prof.select("capture_id", "record_pos", "raw", decoded.alias("decoded"))
+    return once(result, "capture_id", "record_pos")
 
 
 def union_sources(captures: DataFrame, sites: DataFrame) -> DataFrame:
@@ -246,6 +261,7 @@ def union_sources(captures: DataFrame, sites: DataFrame) -> DataFrame:
         fields["title"].alias("title"), fields["price_text"].alias("price_text"),
         fields["dealer_id"].alias("dealer_id"), fields["n_photos"].alias("n_photos"),
     )
-    return html.unionByName(js, allowMissingColumns=True).select(
+    result = html.unionByName(js, allowMissingColumns=True).select(
         "capture_id", "record_pos", "source", "title", "price_text", "dealer_id", F.col("n_photos").cast("int")
     )
+    return once(result, "capture_id", "record_pos")

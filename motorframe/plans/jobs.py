@@ -405,3 +405,19 @@ def substitute_tokens(spark, root):
 def union_sources(spark, root):
     t = _t(spark, root)
     return records.union_sources(t.captures, t.sites)
+
+
+# -- whole pipeline ----------------------------------------------------------------------------------------
+
+def build_listings(spark, root):
+    """Listings of all sites; listings and rejects are written as tables, listings returned."""
+    from motorframe.plans import listings as pipeline
+    from motorframe.plans.sinks import write_listings
+
+    t = _t(spark, root)
+    out = run_folder(spark, "build_listings")
+    typed = pipeline.build_listings(t.captures, t.sites, t.label_rules, t.lexicon, t.requests)
+    write_listings(typed, f"{out}/listings", batch_id="all")
+    written = spark.read.parquet(f"{out}/listings")
+    pipeline.rejects_of(written).write.mode("overwrite").parquet(f"{out}/rejects")
+    return pipeline.listing_table(written)

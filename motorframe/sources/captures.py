@@ -46,18 +46,26 @@ def quarantine_reason(status: Column, content_type: Column, body: Column) -> Col
 
 
 def ingest_captures(captures: DataFrame) -> DataFrame:
-    """One row per distinct capture with ``usable`` and the quarantine ``reason``."""
-    caps = distinct_captures(captures)
+    """One row per distinct capture with ``usable`` and the quarantine ``reason``.
+
+    The reason is computed on every row first and repeats are dropped from the
+    small result rows, so bodies are not shuffled.
+    """
     reason = quarantine_reason(F.col("status"), F.col("content_type"), F.col("body"))
-    return caps.select(
+    tagged = captures.select(
         "capture_id", "request_key", "site", "kind", "fetched_at",
         reason.isNull().alias("usable"), reason.alias("reason"),
     )
+    return distinct_captures(tagged)
+
 
+def split_usable(captures: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(usable captures with all columns, quarantined captures with their reason).
 
-def split_usable(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(usable captures with all columns, quarantined captures with their reason)."""
-    caps = distinct_captures(captures)
+    ``dedupe=False`` keeps repeated rows, for consumers whose keyed results do not
+    change with exact copies (and that should not shuffle bodies).
+    """
+    caps = distinct_captures(captures) if dedupe else captures
     reason = quarantine_reason(F.col("status"), F.col("content_type"), F.col("body"))
     tagged = caps.withColumn("reason", reason)
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
@@ -65,11 +73,12 @@ def split_usable(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def capture_health_by_site(captures: DataFrame) -> DataFrame:
     """Daily crawl health per site (UTC day of fetched_at)."""
+    blank_body = F.col("body").isNull() | (trim_ws(F.col("body")) == "")
     caps = distinct_captures(
-        captures.select("capture_id", "site", "status", "body", "fetched_at", "received_at")
+        captures.select("capture_id", "site", "status", blank_body.alias("blank"), "fetched_at", "received_at")
     )
     st = F.col("status")
-    blank = F.col("body").isNull() | (trim_ws(F.col("body")) == "")
+    blank = F.col("blank")
     late = F.col("received_at") > F.col("fetched_at") + F.expr("INTERVAL 24 HOURS")
     return caps.groupBy("site", utc_day(F.col("fetched_at")).alias("day")).agg(
         F.count("*").alias("captures"),

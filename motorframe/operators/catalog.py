@@ -50,7 +50,7 @@ def build_color_catalog(paints: DataFrame) -> DataFrame:
     grouped = kept.groupBy(*KEY).agg(
         F.array_sort(F.collect_list(F.struct("pos", "hex", "name", "paint_id"))).alias("paints"),
         F.max_by("paint_id", "pos").alias("catalog_id"),
-        F.first("fetched_at").alias("scraped_date"),
+        F.min("fetched_at").alias("scraped_date"),
     )
     url = F.concat(
         F.lit(LOOKUP_URL), F.col("make"), F.lit("?type=mmy&Manufacturer="), F.col("make"),

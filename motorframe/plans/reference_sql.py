@@ -1,21 +1,36 @@
 """DuckDB statements that state what a job returns, for testing the Spark jobs.
 
-Each statement is a ``.sql`` file beside the operator module that implements the
-job, named after the job.  The statements read the tables as views named like
-the tables.
+A statement is a module-level constant ``<JOB>_SQL`` in one of the modules listed
+below, or a ``<job>.sql`` file beside the operator modules.  The statements read
+the tables as views named like the tables.
 """
 
 from __future__ import annotations
 
+import importlib
 from importlib import resources
 
-_PACKAGES = ("motorframe.operators",)
+_MODULES = (
+    "motorframe.operators.pairs_sql",
+    "motorframe.operators.catalog_sql",
+    "motorframe.operators.crawl_sql",
+    "motorframe.operators.records_sql",
+)
+_FOLDERS = ("motorframe.operators",)
 
 
 def statements() -> dict[str, str]:
     """All reference statements, keyed by job name."""
     found: dict[str, str] = {}
-    for pkg in _PACKAGES:
+    for name in _MODULES:
+        try:
+            module = importlib.import_module(name)
+        except ImportError:
+            continue
+        for attr, value in vars(module).items():
+            if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
+                found[attr[: -len("_SQL")].lower()] = value
+    for pkg in _FOLDERS:
         for entry in resources.files(pkg).iterdir():
             if entry.name.endswith(".sql"):
                 found[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")

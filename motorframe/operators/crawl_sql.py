@@ -102,3 +102,52 @@ SELECT c.capture_id, c.request_key, e.parent_key,
                 list_filter(e.context, lambda x: x.name = 'city')[1].value) AS city
 FROM c LEFT JOIN e ON e.request_key = c.request_key
 """
+
+STREAM_INGEST_CAPTURES_SQL = INGEST_CAPTURES_SQL
+STREAM_RETRY_STATUS_SQL = RETRY_STATUS_SQL
+
+_WS = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+DERIVE_LISTING_IDS_SQL = r"""
+WITH c AS (
+    SELECT DISTINCT c.capture_id, c.site, c.url, c.body, s.id_rule, s.layout,
+           regexp_extract(c.url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1) AS path,
+           regexp_extract(c.url, '^[^?#]*\?([^#]*)', 1) AS query
+    FROM captures c LEFT JOIN sites s ON s.site = c.site
+    WHERE c.kind = 'detail' AND c.status = 200
+),
+p AS (
+    SELECT *, list_filter(string_split(path, '/'), lambda x: x <> '')[-1] AS seg,
+           CASE WHEN layout = 'script' THEN
+                coalesce(nullif(regexp_extract(body, '(?is)<script\b[^>]*\bid\s*=\s*["'']?page-data["'']?[^>]*>(.*?)</script', 1), ''),
+                         nullif(regexp_extract(body, '(?s)window\.__STATE__\s*=\s*(.*?);\s*</script', 1), ''))
+           ELSE body END AS doc
+    FROM c
+)
+SELECT capture_id, site,
+       CASE id_rule
+         WHEN 'dash_token' THEN CASE WHEN contains(seg, '-') THEN nullif(regexp_extract(split_part(seg, '-', -1), '^[0-9]+'), '') END
+         WHEN 'last_segment' THEN seg
+         WHEN 'query:id' THEN CASE WHEN regexp_matches(query, '(^|&)id=') THEN regexp_extract(query, '(?:^|&)id=([^&]*)', 1) END
+         WHEN 'json' THEN CASE WHEN json_valid(doc) THEN
+              json_extract_string(doc, CASE WHEN layout = 'script' THEN '$.listing.id' ELSE '$.item.id' END) END
+       END AS listing_id
+FROM p
+"""
+
+UPSERT_LISTINGS_SQL = "WITH ids AS (" + DERIVE_LISTING_IDS_SQL + """),
+rows AS (
+    SELECT s.source_name AS scraped_from, s.market AS country, i.listing_id AS scraped_listing_id,
+           c.capture_id, c.url AS vehicle_url, c.fetched_at AS scraped_date
+    FROM ids i
+    JOIN (SELECT DISTINCT capture_id, url, fetched_at FROM captures WHERE kind = 'detail' AND status = 200) c
+      ON c.capture_id = i.capture_id
+    JOIN sites s ON s.site = i.site
+    WHERE i.listing_id IS NOT NULL
+)
+SELECT scraped_from, country, scraped_listing_id,
+       arg_max(capture_id, (epoch_us(scraped_date), capture_id)) AS capture_id,
+       arg_max(vehicle_url, (epoch_us(scraped_date), capture_id)) AS vehicle_url,
+       max(scraped_date) AS scraped_date
+FROM rows GROUP BY scraped_from, country, scraped_listing_id
+"""

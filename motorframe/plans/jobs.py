@@ -421,3 +421,83 @@ def build_listings(spark, root):
     written = spark.read.parquet(f"{out}/listings")
     pipeline.rejects_of(written).write.mode("overwrite").parquet(f"{out}/rejects")
     return pipeline.listing_table(written)
+
+
+# -- streams ------------------------------------------------------------------------------------------------
+
+def _stream_source(spark, root, table):
+    from motorframe.streaming.jobs import read_stream
+
+    return read_stream(spark, f"{root.rstrip('/')}/{table}.parquet", table)
+
+
+def stream_ingest_captures(spark, root):
+    """The capture stream ingested to usable and quarantine tables; returns the split."""
+    from motorframe.streaming import jobs as streams
+
+    out = run_folder(spark, "stream_ingest_captures")
+    streams.stream_ingest_captures(_stream_source(spark, root, "captures"), f"{out}/tables", f"{out}/checkpoint")
+    return streams.ingested(spark, f"{out}/tables")
+
+
+def stream_dedup_captures(spark, root):
+    from motorframe.streaming import jobs as streams
+
+    out = run_folder(spark, "stream_dedup_captures")
+    streams.stream_dedup_captures(_stream_source(spark, root, "captures"), f"{out}/firsts", f"{out}/checkpoint")
+    return streams.deduped(spark, f"{out}/firsts")
+
+
+def stream_retry_status(spark, root):
+    from motorframe.streaming import jobs as streams
+
+    out = run_folder(spark, "stream_retry_status")
+    streams.stream_retry_status(_stream_source(spark, root, "attempts"), f"{out}/status", f"{out}/checkpoint")
+    return streams.retry_table(spark, f"{out}/status")
+
+
+def stream_listings(spark, root):
+    from motorframe.streaming import jobs as streams
+
+    t = _t(spark, root)
+    out = run_folder(spark, "stream_listings")
+    streams.stream_listings(
+        _stream_source(spark, root, "captures"), t.sites, t.label_rules, t.lexicon, t.requests,
+        f"{out}/listings", f"{out}/checkpoint",
+    )
+    return streams.streamed_listings(spark, f"{out}/listings")
+
+
+def export_listings_json(spark, root):
+    """Listings written in the wire shape (JSON lines, nulls omitted); returns what was written."""
+    from motorframe.plans import listings as pipeline
+    from motorframe.plans.sinks import export_json, wire_shape
+
+    t = _t(spark, root)
+    out = run_folder(spark, "export_listings_json")
+    typed = pipeline.build_listings(t.captures, t.sites, t.label_rules, t.lexicon, t.requests)
+    table = pipeline.listing_table(typed)
+    export_json(table, f"{out}/json")
+    return spark.read.schema(wire_shape(table).schema).json(f"{out}/json")
+
+
+def upsert_listings(spark, root):
+    """Detail captures merged into a keyed listings table (newest capture wins)."""
+    from pyspark.sql import functions as F
+
+    from motorframe.plans.sinks import merge_listings
+
+    t = _t(spark, root)
+    out = run_folder(spark, "upsert_listings")
+    ids = provenance.derive_listing_ids(t.captures, t.sites).where(F.col("listing_id").isNotNull())
+    caps = provenance.detail_captures(t.captures.select("capture_id", "kind", "status", "url", "fetched_at"))
+    sites = t.sites.select("site", "source_name", "market")
+    rows = ids.join(caps, "capture_id").join(sites, "site").select(
+        F.col("source_name").alias("scraped_from"), F.col("market").alias("country"),
+        F.col("listing_id").alias("scraped_listing_id"), "capture_id",
+        F.col("url").alias("vehicle_url"), F.col("fetched_at").alias("scraped_date"),
+    )
+    merge_listings(f"{out}/listings", rows)
+    return spark.read.parquet(f"{out}/listings").select(
+        "scraped_from", "country", "scraped_listing_id", "capture_id", "vehicle_url", "scraped_date"
+    )

@@ -41,3 +41,52 @@ def wire_shape(listings: DataFrame) -> DataFrame:
 def export_json(listings: DataFrame, path: str) -> None:
     """JSON lines, null fields omitted."""
     wire_shape(listings).write.mode("overwrite").option("ignoreNullFields", "true").json(path)
+
+
+# -- keyed merge ---------------------------------------------------------------------------
+
+UPSERT_KEY = ["scraped_from", "country", "scraped_listing_id"]
+UPSERT_COLUMNS = UPSERT_KEY + ["capture_id", "vehicle_url", "scraped_date"]
+
+
+def newest_per_key(rows: DataFrame) -> DataFrame:
+    """One row per listing key: latest scraped_date, ties broken by the largest capture_id."""
+    cols = [c for c in UPSERT_COLUMNS if c not in UPSERT_KEY]
+    return (
+        rows.groupBy(*UPSERT_KEY)
+        .agg(F.max_by(F.struct(*cols), F.struct("scraped_date", "capture_id")).alias("r"))
+        .select(*UPSERT_KEY, *[F.col(f"r.{c}").alias(c) for c in cols])
+    )
+
+
+def merge_listings(table_path: str, batch: DataFrame) -> None:
+    """Merge ``batch`` into the keyed table at ``table_path`` (parquet, partitioned by country).
+
+    Only the countries present in the batch are rewritten.  The current rows of
+    those partitions are unioned with the batch, reduced to the newest capture per
+    key, checkpointed (the partitions being replaced are also being read), and
+    written with dynamic partition overwrite.  Taking the newest row is
+    idempotent and order-free, so re-applying a batch or applying batches in
+    another order gives the same table.
+    """
+    spark = batch.sparkSession
+    from motorframe.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    batch = batch.select(*UPSERT_COLUMNS)
+    try:
+        current = spark.read.parquet(table_path).select(*UPSERT_COLUMNS)
+        touched = batch.select("country").distinct()
+        current = current.join(touched, "country", "left_semi")
+        rows = current.unionByName(batch)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        rows = batch
+    merged = newest_per_key(rows).checkpoint()
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("country")
+        .parquet(table_path)
+    )

@@ -227,7 +227,7 @@ def expand_page_ranges(spark, root):
 
 
 def derive_next_pages(spark, root):
-    return discovery.derive_next_pages(_t(spark, root).captures)
+    return discovery.derive_next_pages(_t(spark, root).captures).select("capture_id", "kind", "next_url")
 
 
 def last_page_per_search(spark, root):

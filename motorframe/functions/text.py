@@ -25,8 +25,12 @@ def norm_label(col: Column) -> Column:
 
 
 def is_blank(col: Column) -> Column:
-    """True for null or white-space-only text."""
-    return col.isNull() | (trim_ws(col) == "")
+    """True for null or white-space-only text.
+
+    Searching for one non-space character stops at the first one, where trimming
+    would rewrite the whole text (page bodies included).
+    """
+    return col.isNull() | ~col.rlike(r"(?U)\S")
 
 
 def has_digit(col: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorframe.functions.text import trim_ws
+from motorframe.functions.text import is_blank
 from motorframe.sources.tables import SCHEMAS
 
 CAPTURE_SCHEMA = SCHEMAS["captures"]
@@ -35,7 +35,7 @@ def json_expected(content_type: Column) -> Column:
 
 def quarantine_reason(status: Column, content_type: Column, body: Column) -> Column:
     """Why a capture is not usable, or null when it is."""
-    blank = body.isNull() | (trim_ws(body) == "")
+    blank = is_blank(body)
     bad_json = json_expected(content_type) & F.try_parse_json(body).isNull()
     return (
         F.when(status.isNull(), F.lit("no_response"))
@@ -73,7 +73,7 @@ def split_usable(captures: DataFrame, dedupe: bool = True) -> tuple[DataFrame, D
 
 def capture_health_by_site(captures: DataFrame) -> DataFrame:
     """Daily crawl health per site (UTC day of fetched_at)."""
-    blank_body = F.col("body").isNull() | (trim_ws(F.col("body")) == "")
+    blank_body = is_blank(F.col("body"))
     caps = distinct_captures(
         captures.select("capture_id", "site", "status", blank_body.alias("blank"), "fetched_at", "received_at")
     )

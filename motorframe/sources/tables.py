@@ -67,6 +67,21 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return reader.format(fmt).load(path)
 
 
+def spread_scan(scan: DataFrame) -> DataFrame:
+    """A scan with at least one partition per core of the session.
+
+    Page bodies are parsed in Python and cost far more per byte than moving
+    them, so a small table stored in a few large row groups is spread round-robin
+    before any work.  A large table has more file splits than cores and is
+    returned unchanged.  Only a plain scan should be passed: counting its
+    partitions lists files but runs no job.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < cores:
+        return scan.repartition(cores)
+    return scan
+
+
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, root).captures``."""
 
@@ -80,7 +95,7 @@ class Tables:
 
     @cached_property
     def captures(self) -> DataFrame:
-        return self._read("captures")
+        return spread_scan(self._read("captures"))
 
     @cached_property
     def requests(self) -> DataFrame:

@@ -208,3 +208,35 @@ steps(capture_id, record_pos, raw, decoded, n) AS (
 SELECT capture_id, record_pos, raw, decoded FROM steps
 WHERE n = (SELECT count(*) FROM tokens)
 """
+
+MATCH_MAKE_DICTIONARY_SQL = _RECORDS + r"""
+, titled AS (
+    SELECT r.capture_id, r.record_pos, json_extract_string(r.rec, '$.title') AS title
+    FROM records r JOIN sites s ON s.site = r.site
+    WHERE s.lang <> 'zh' AND json_extract_string(r.rec, '$.title') IS NOT NULL
+),
+tokened AS (
+    SELECT *, list_filter(
+        string_split_regex(split_part(title, '(', 1), '\s+'),
+        lambda t: t <> '' AND NOT regexp_full_match(t, '\d{4}')
+    ) AS toks
+    FROM titled
+),
+makes AS (
+    SELECT lower(pattern) AS p, value, priority FROM lexicon WHERE kind = 'make' AND site IS NULL
+),
+matched AS (
+    SELECT t.*,
+        (SELECT arg_min(m.value, m.priority) FROM makes m WHERE m.p = lower(t.toks[1])) AS one,
+        (SELECT arg_min(m.value, m.priority) FROM makes m
+            WHERE len(t.toks) >= 2 AND m.p = lower(t.toks[1] || ' ' || t.toks[2])) AS two
+    FROM tokened t
+)
+SELECT capture_id, record_pos, title,
+    coalesce(one, two) AS make,
+    CASE
+        WHEN one IS NOT NULL THEN nullif(array_to_string(toks[2:], ' '), '')
+        WHEN two IS NOT NULL THEN nullif(array_to_string(toks[3:], ' '), '')
+    END AS model
+FROM matched
+"""

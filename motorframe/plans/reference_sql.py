@@ -15,6 +15,7 @@ _MODULES = (
     "motorframe.operators.catalog_sql",
     "motorframe.operators.crawl_sql",
     "motorframe.operators.records_sql",
+    "motorframe.operators.pages_sql",
 )
 _FOLDERS = ("motorframe.operators",)
 

@@ -28,3 +28,87 @@ paired AS (
 )
 SELECT * FROM paired WHERE from_capture_id IS NOT NULL AND old_price <> new_price
 """
+
+# Items of the first <ul> whose class list has 'equipment' on complete HTML detail
+# pages; an item's text runs to the next tag, and it is present when its class is 'on'.
+_EQUIPMENT = r"""
+WITH caps AS (
+    SELECT DISTINCT ON (capture_id) capture_id, body FROM captures
+    WHERE kind = 'detail' AND status = 200 AND contains(body, '</html>') AND content_type LIKE '%html%'
+),
+lists AS (
+    SELECT capture_id,
+        regexp_extract(body, '(?s)<ul\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?equipment(?:\s[^"]*)?"[^>]*>(.*?)</ul', 1) AS list_html
+    FROM caps
+    WHERE regexp_matches(body, '<ul\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?equipment(?:\s[^"]*)?"')
+),
+items AS (
+    SELECT capture_id,
+        list_transform(
+            list_filter(regexp_extract_all(list_html, '<li\b[^>]*>[^<]*', 0),
+                        lambda e: trim(regexp_extract(e, '^<li\b[^>]*\bclass\s*=\s*"([^"]*)"', 1)) = 'on'),
+            lambda e: trim(regexp_replace(e, '^<li\b[^>]*>', ''))
+        ) AS present
+    FROM lists
+)
+"""
+
+EXTRACT_FEATURES_SQL = _EQUIPMENT + r"""
+SELECT capture_id, CAST(generate_subscripts(present, 1) AS INTEGER) AS pos, unnest(present) AS feature
+FROM items
+"""
+
+COLLECT_OPTIONS_SQL = _EQUIPMENT + r"""
+, synonyms AS (
+    SELECT coalesce(list(pattern), []) AS patterns FROM lexicon WHERE kind = 'synonym'
+)
+SELECT capture_id, present AS options_all,
+    list_filter(present, lambda f: NOT list_contains(patterns, lower(f))) AS options
+FROM items, synonyms
+"""
+
+FLAG_FEATURES_SQL = _EQUIPMENT + r"""
+, flags AS (
+    SELECT i.capture_id,
+        bool_or(s.field = 'ac_installed') AS ac,
+        bool_or(s.field = 'upholstery') AS leather,
+        bool_or(s.field = 'drive_train') AS fourwd
+    FROM items i
+    LEFT JOIN (SELECT capture_id, lower(trim(unnest(present))) AS f FROM items) p ON p.capture_id = i.capture_id
+    LEFT JOIN lexicon s ON s.kind = 'synonym' AND s.pattern = p.f
+    GROUP BY i.capture_id
+)
+SELECT capture_id,
+    CASE WHEN coalesce(ac, false) THEN 1 ELSE 0 END AS ac_installed,
+    CASE WHEN leather THEN 'Leather' END AS upholstery,
+    CASE WHEN fourwd THEN '4WD' END AS drive_train
+FROM flags
+"""
+
+# The first element matching a start-tag pattern, then one of its attributes.
+EXTRACT_PAGE_FIELDS_SQL = r"""
+WITH caps AS (
+    SELECT DISTINCT ON (capture_id) capture_id, site, body FROM captures
+    WHERE kind = 'detail' AND status = 200 AND contains(body, '</html>') AND content_type LIKE '%html%'
+),
+tags AS (
+    SELECT capture_id, site, body,
+        nullif(regexp_extract(body, '<[^>]*\bitemprop\s*=\s*"price"[^>]*>', 0), '') AS price_tag,
+        nullif(regexp_extract(body, '<meta\b[^>]*\bproperty\s*=\s*"og:image"[^>]*>', 0), '') AS og_tag,
+        nullif(regexp_extract(body, '<a\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?dealer(?:\s[^"]*)?"[^>]*>', 0), '') AS dealer_tag,
+        regexp_matches(body, '(?s)<h1\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?title(?:\s[^"]*)?"[^>]*>.*?</h1') AS has_title,
+        regexp_extract(body, '(?s)<h1\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?title(?:\s[^"]*)?"[^>]*>(.*?)</h1', 1) AS title_html,
+        list_transform(
+            regexp_extract_all(body, '<\w+\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?banner(?:\s[^"]*)?"[^>]*>[^<]*', 0),
+            lambda e: lower(trim(regexp_replace(e, '^<[^>]*>', '')))
+        ) AS banners
+    FROM caps
+)
+SELECT capture_id, site,
+    CASE WHEN has_title THEN trim(regexp_replace(title_html, '<[^>]*>', '', 'g')) END AS title,
+    CASE WHEN price_tag IS NOT NULL THEN trim(regexp_extract(price_tag, '\bcontent\s*=\s*"([^"]*)"', 1)) END AS price_content,
+    CASE WHEN og_tag IS NOT NULL THEN trim(regexp_extract(og_tag, '\bcontent\s*=\s*"([^"]*)"', 1)) END AS og_image,
+    CASE WHEN dealer_tag IS NOT NULL THEN trim(regexp_extract(dealer_tag, '\bdata-id\s*=\s*"([^"]*)"', 1)) END AS dealer_id,
+    list_contains(banners, 'sold') AS sold
+FROM tags
+"""

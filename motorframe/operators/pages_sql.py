@@ -13,7 +13,7 @@ priced AS (
     SELECT capture_id, request_key, fetched_at,
         trim(regexp_extract(
             regexp_extract(body, '<[^>]*\bitemprop\s*=\s*["'']?price["'']?[^>]*>', 0),
-            '\bcontent\s*=\s*"([^"]*)"', 1)) AS pc
+            '\bcontent\s*=\s*"([^"]*)"', 1), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || chr(160)) AS pc
     FROM caps
 ),
 typed AS (
@@ -46,8 +46,8 @@ items AS (
     SELECT capture_id,
         list_transform(
             list_filter(regexp_extract_all(list_html, '<li\b[^>]*>[^<]*', 0),
-                        lambda e: trim(regexp_extract(e, '^<li\b[^>]*\bclass\s*=\s*"([^"]*)"', 1)) = 'on'),
-            lambda e: trim(regexp_replace(e, '^<li\b[^>]*>', ''))
+                        lambda e: trim(regexp_extract(e, '^<li\b[^>]*\bclass\s*=\s*"([^"]*)"', 1), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || chr(160)) = 'on'),
+            lambda e: trim(regexp_replace(e, '^<li\b[^>]*>', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || chr(160))
         ) AS present
     FROM lists
 )
@@ -74,7 +74,7 @@ FLAG_FEATURES_SQL = _EQUIPMENT + r"""
         bool_or(s.field = 'upholstery') AS leather,
         bool_or(s.field = 'drive_train') AS fourwd
     FROM items i
-    LEFT JOIN (SELECT capture_id, lower(trim(unnest(present))) AS f FROM items) p ON p.capture_id = i.capture_id
+    LEFT JOIN (SELECT capture_id, lower(trim(unnest(present), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || chr(160))) AS f FROM items) p ON p.capture_id = i.capture_id
     LEFT JOIN lexicon s ON s.kind = 'synonym' AND s.pattern = p.f
     GROUP BY i.capture_id
 )
@@ -100,15 +100,120 @@ tags AS (
         regexp_extract(body, '(?s)<h1\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?title(?:\s[^"]*)?"[^>]*>(.*?)</h1', 1) AS title_html,
         list_transform(
             regexp_extract_all(body, '<\w+\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?banner(?:\s[^"]*)?"[^>]*>[^<]*', 0),
-            lambda e: lower(trim(regexp_replace(e, '^<[^>]*>', '')))
+            lambda e: lower(trim(regexp_replace(e, '^<[^>]*>', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || chr(160)))
         ) AS banners
     FROM caps
 )
 SELECT capture_id, site,
-    CASE WHEN has_title THEN trim(regexp_replace(title_html, '<[^>]*>', '', 'g')) END AS title,
-    CASE WHEN price_tag IS NOT NULL THEN trim(regexp_extract(price_tag, '\bcontent\s*=\s*"([^"]*)"', 1)) END AS price_content,
-    CASE WHEN og_tag IS NOT NULL THEN trim(regexp_extract(og_tag, '\bcontent\s*=\s*"([^"]*)"', 1)) END AS og_image,
-    CASE WHEN dealer_tag IS NOT NULL THEN trim(regexp_extract(dealer_tag, '\bdata-id\s*=\s*"([^"]*)"', 1)) END AS dealer_id,
+    CASE WHEN has_title THEN trim(regexp_replace(title_html, '<[^>]*>', '', 'g'), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || chr(160)) END AS title,
+    CASE WHEN price_tag IS NOT NULL THEN trim(regexp_extract(price_tag, '\bcontent\s*=\s*"([^"]*)"', 1), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || chr(160)) END AS price_content,
+    CASE WHEN og_tag IS NOT NULL THEN trim(regexp_extract(og_tag, '\bcontent\s*=\s*"([^"]*)"', 1), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || chr(160)) END AS og_image,
+    CASE WHEN dealer_tag IS NOT NULL THEN trim(regexp_extract(dealer_tag, '\bdata-id\s*=\s*"([^"]*)"', 1), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || chr(160)) END AS dealer_id,
     list_contains(banners, 'sold') AS sold
 FROM tags
 """
+
+# Images of the first <div> whose class list has 'gallery': src, and the full-size
+# URL (last srcset entry without its width descriptor, else src).
+_GALLERY = r"""
+WITH caps AS (
+    SELECT DISTINCT ON (capture_id) capture_id, body FROM captures
+    WHERE kind = 'detail' AND status = 200 AND contains(body, '</html>')
+),
+galleries AS (
+    SELECT capture_id,
+        regexp_extract(body, '(?s)<div\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?gallery(?:\s[^"]*)?"[^>]*>(.*?)</div', 1) AS gallery_html
+    FROM caps
+    WHERE regexp_matches(body, '<div\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?gallery(?:\s[^"]*)?"')
+),
+images AS (
+    SELECT capture_id, CAST(generate_subscripts(tags, 1) AS INTEGER) AS pos, unnest(tags) AS tag
+    FROM (SELECT capture_id, regexp_extract_all(gallery_html, '<img\b[^>]*>', 0) AS tags FROM galleries)
+),
+urls AS (
+    SELECT capture_id, pos,
+        CASE WHEN regexp_matches(tag, '\ssrc\s*=') THEN regexp_extract(tag, '\ssrc\s*=\s*"([^"]*)"', 1) END AS src,
+        nullif(trim(regexp_extract(tag, '\ssrcset\s*=\s*"([^"]*)"', 1), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || chr(160)), '') AS srcset
+    FROM images
+),
+resolved AS (
+    SELECT capture_id, pos, src,
+        CASE WHEN srcset IS NOT NULL
+            THEN string_split_regex(trim(string_split(srcset, ',')[-1], chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || chr(160)), '\s+')[1]
+            ELSE src END AS full_url
+    FROM urls
+)
+"""
+
+REWRITE_IMAGE_URLS_SQL = _GALLERY + r"""
+SELECT capture_id, pos, src, full_url AS full FROM resolved
+"""
+
+FILTER_GALLERIES_SQL = _GALLERY + r"""
+, kept AS (
+    SELECT r.capture_id, r.pos, r.full_url FROM resolved r
+    WHERE r.full_url IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM lexicon l WHERE l.kind = 'picture_drop' AND contains(r.full_url, l.pattern))
+),
+firsts AS (
+    SELECT capture_id, full_url, min(pos) AS pos FROM kept GROUP BY capture_id, full_url
+)
+SELECT g.capture_id, coalesce(list(f.full_url ORDER BY f.pos) FILTER (WHERE f.full_url IS NOT NULL), []) AS pictures
+FROM galleries g LEFT JOIN firsts f ON f.capture_id = g.capture_id
+GROUP BY g.capture_id
+"""
+
+# Pages of sites with a given layout: complete status-200 HTML detail captures, each once.
+_LAYOUT_PAGES = r"""
+WITH caps AS (
+    SELECT DISTINCT ON (c.capture_id) c.capture_id, c.site, c.body
+    FROM captures c JOIN sites s ON s.site = c.site
+    WHERE c.kind = 'detail' AND c.status = 200 AND contains(c.body, '</html>') AND s.layout = '{layout}'
+)
+"""
+
+EXTRACT_SPEC_PAIRS_SQL = _LAYOUT_PAGES.replace("{layout}", "rows") + r"""
+, tables AS (
+    SELECT capture_id, site,
+        regexp_extract(body, '(?s)<table\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?specs(?:\s[^"]*)?"[^>]*>(.*?)</table', 1) AS table_html
+    FROM caps
+),
+rows_html AS (
+    SELECT capture_id, site, unnest(string_split_regex(table_html, '<tr\b[^>]*>')[2:]) AS row_html FROM tables
+),
+cells AS (
+    SELECT capture_id, site, row_html,
+        trim(regexp_extract(row_html, '<th\b[^>]*>([^<]*)', 1), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || chr(160)) AS label,
+        trim(regexp_extract(row_html, '<td\b[^>]*>([^<]*)', 1), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || chr(160)) AS value,
+        row_number() OVER () AS seq
+    FROM rows_html
+    WHERE regexp_matches(row_html, '<th\b') AND regexp_matches(row_html, '<td\b')
+)
+SELECT capture_id, site, CAST(row_number() OVER (PARTITION BY capture_id ORDER BY seq) AS INTEGER) AS pos, label, value
+FROM cells
+"""
+
+ZIP_SPEC_LISTS_SQL = _LAYOUT_PAGES.replace("{layout}", "lists") + r"""
+, lists AS (
+    SELECT capture_id, site,
+        CASE WHEN regexp_matches(body, '<ul\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?spec-labels(?:\s[^"]*)?"') THEN
+            list_transform(regexp_extract_all(
+                regexp_extract(body, '(?s)<ul\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?spec-labels(?:\s[^"]*)?"[^>]*>(.*?)</ul', 1),
+                '<li\b[^>]*>[^<]*', 0), lambda e: trim(regexp_replace(e, '^<li\b[^>]*>', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || chr(160)))
+        END AS labels,
+        CASE WHEN regexp_matches(body, '<ul\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?spec-values(?:\s[^"]*)?"') THEN
+            list_transform(regexp_extract_all(
+                regexp_extract(body, '(?s)<ul\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?spec-values(?:\s[^"]*)?"[^>]*>(.*?)</ul', 1),
+                '<li\b[^>]*>[^<]*', 0), lambda e: trim(regexp_replace(e, '^<li\b[^>]*>', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || chr(160)))
+        END AS vals
+    FROM caps
+),
+sized AS (
+    SELECT *, coalesce(len(labels), 0) AS nl, coalesce(len(vals), 0) AS nv
+    FROM lists WHERE labels IS NOT NULL OR vals IS NOT NULL
+)
+SELECT capture_id, site, CAST(i AS INTEGER) AS pos, labels[i] AS label, vals[i] AS value, NULL AS reason
+FROM (SELECT *, unnest(range(1, nl + 1)) AS i FROM sized WHERE nl = nv AND nl > 0)
+UNION ALL
+SELECT capture_id, site, NULL, NULL, NULL, 'length_mismatch' FROM sized WHERE nl <> nv
+"""

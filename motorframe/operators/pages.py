@@ -36,7 +36,8 @@ def html_pages(
     drops repeats from its own small output rows with ``once``.
     """
     limit_arrow_batches(captures.sparkSession)
-    cond = (F.col("status") == 200) & F.col("kind").isin(list(kinds)) & F.col("body").isNotNull()
+    # a missing body parses to a null page, which a job may still report (a page count of 1)
+    cond = (F.col("status") == 200) & F.col("kind").isin(list(kinds))
     if complete:
         cond = cond & F.col("body").contains("</html>")
     if html_type:

@@ -217,3 +217,54 @@ FROM (SELECT *, unnest(range(1, nl + 1)) AS i FROM sized WHERE nl = nv AND nl >
 UNION ALL
 SELECT capture_id, site, NULL, NULL, NULL, 'length_mismatch' FROM sized WHERE nl <> nv
 """
+
+SPLIT_TITLES_SQL = r"""
+WITH caps AS (
+    SELECT DISTINCT ON (c.capture_id) c.capture_id, c.site, c.body
+    FROM captures c JOIN sites s ON s.site = c.site
+    WHERE c.kind = 'detail' AND c.status = 200 AND contains(c.body, '</html>') AND s.layout IN ('rows', 'lists')
+)
+, titled AS (
+    SELECT capture_id,
+        trim(regexp_replace(
+            regexp_extract(body, '(?s)<h1\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?title(?:\s[^"]*)?"[^>]*>(.*?)</h1', 1),
+            '<[^>]*>', '', 'g'), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || chr(160)) AS title
+    FROM caps
+    WHERE regexp_matches(body, '(?s)<h1\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?title(?:\s[^"]*)?"[^>]*>.*?</h1')
+),
+tokened AS (
+    SELECT *, list_filter(string_split_regex(title, '[\s\x{00A0}]+'), lambda t: t <> '') AS toks FROM titled
+),
+parts AS (
+    SELECT *, coalesce(regexp_full_match(toks[1], '[0-9]{4}'), false) AS has_year FROM tokened
+),
+rest AS (
+    SELECT *, CASE WHEN has_year THEN toks[2:] ELSE toks END AS r FROM parts
+)
+SELECT capture_id, title, CASE WHEN has_year THEN CAST(toks[1] AS INTEGER) END AS year,
+    r[1] AS make, CASE WHEN len(r) > 1 THEN array_to_string(r[2:], ' ') END AS model
+FROM rest
+"""
+
+LAST_PAGE_PER_SEARCH_SQL = r"""
+WITH caps AS (
+    SELECT DISTINCT ON (capture_id) capture_id, site, url, body FROM captures
+    WHERE kind = 'index' AND status = 200
+),
+pagers AS (
+    SELECT capture_id, site, url,
+        list_max(list_transform(
+            list_filter(
+                list_transform(
+                    regexp_extract_all(
+                        regexp_extract(body, '(?s)<nav\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?pager(?:\s[^"]*)?"[^>]*>(.*?)</nav', 1),
+                        '<a\b[^>]*>[^<]*', 0),
+                    lambda e: trim(regexp_replace(e, '^<a\b[^>]*>', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(160))),
+                lambda t: regexp_full_match(t, '[0-9]+')),
+            lambda t: TRY_CAST(t AS INTEGER))) AS biggest,
+        TRY_CAST(nullif(regexp_extract(body,
+            '<span\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?pages(?:\s[^"]*)?"[^>]*>\s*[0-9]+\s*/\s*([0-9]+)\s*<', 1), '') AS INTEGER) AS of_last
+    FROM caps
+)
+SELECT capture_id, site, url, CAST(coalesce(biggest, of_last, 1) AS INTEGER) AS last_page FROM pagers
+"""

@@ -268,3 +268,87 @@ pagers AS (
 )
 SELECT capture_id, site, url, CAST(coalesce(biggest, of_last, 1) AS INTEGER) AS last_page FROM pagers
 """
+
+# Retail, promotional and MSRP prices.  A site-formatted number is the first run that
+# starts with a digit and continues with digits and the site's two separators.
+ASSIGN_PRICE_ROLES_SQL = r"""
+WITH caps AS (
+    SELECT DISTINCT ON (c.capture_id) c.capture_id, c.body, s.group_char AS g, s.decimal_char AS d
+    FROM captures c JOIN sites s ON s.site = c.site
+    WHERE c.kind = 'detail' AND c.status = 200 AND contains(c.body, '</html>') AND s.layout IN ('rows', 'lists')
+),
+texts AS (
+    SELECT capture_id, g, d, body,
+        CASE WHEN regexp_matches(body, '<[^>]*\bitemprop\s*=\s*"price"[^>]*>') THEN
+            trim(regexp_extract(regexp_extract(body, '<[^>]*\bitemprop\s*=\s*"price"[^>]*>', 0), '\bcontent\s*=\s*"([^"]*)"', 1),
+                 chr(32) || chr(9) || chr(10) || chr(13) || chr(160)) END AS shown_text,
+        CASE WHEN regexp_matches(body, '<span\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?old-price(?:\s[^"]*)?"') THEN
+            regexp_extract(body, '<span\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?old-price(?:\s[^"]*)?"[^>]*>([^<]*)', 1) END AS old_text,
+        CASE
+            WHEN regexp_matches(body, '<table\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?specs(?:\s[^"]*)?"') THEN
+                list_transform(
+                    list_filter(string_split_regex(regexp_extract(body,
+                        '(?s)<table\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?specs(?:\s[^"]*)?"[^>]*>(.*?)</table', 1), '<tr\b[^>]*>')[2:],
+                        lambda r: regexp_matches(r, '<th\b') AND regexp_matches(r, '<td\b')),
+                    lambda r: {'label': regexp_extract(r, '<th\b[^>]*>([^<]*)', 1), 'value': regexp_extract(r, '<td\b[^>]*>([^<]*)', 1)})
+        END AS row_pairs,
+        list_transform(regexp_extract_all(
+            regexp_extract(body, '(?s)<ul\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?spec-labels(?:\s[^"]*)?"[^>]*>(.*?)</ul', 1),
+            '<li\b[^>]*>[^<]*', 0), lambda e: regexp_replace(e, '^<li\b[^>]*>', '')) AS labels,
+        list_transform(regexp_extract_all(
+            regexp_extract(body, '(?s)<ul\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?spec-values(?:\s[^"]*)?"[^>]*>(.*?)</ul', 1),
+            '<li\b[^>]*>[^<]*', 0), lambda e: regexp_replace(e, '^<li\b[^>]*>', '')) AS vals
+    FROM caps
+),
+pairs AS (
+    SELECT *, coalesce(row_pairs,
+        CASE WHEN len(labels) = len(vals) THEN
+            list_transform(range(1, len(labels) + 1), lambda i: {'label': labels[i], 'value': vals[i]}) END) AS spec
+    FROM texts
+),
+msrp AS (
+    SELECT *, list_filter(spec, lambda p: lower(trim(regexp_replace(trim(p.label,
+        chr(32) || chr(9) || chr(10) || chr(13) || chr(160)), ':$', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(160))) = 'msrp')[1].value AS msrp_text
+    FROM pairs
+),
+parsed AS (
+    SELECT capture_id,
+        TRY_CAST(shown_text AS DECIMAL(18, 2)) AS shown,
+        TRY_CAST(replace(replace(nullif(regexp_extract(old_text, '[0-9][0-9' || g || d || ']*', 0), ''), g, ''), d, '.') AS DECIMAL(18, 2)) AS old,
+        TRY_CAST(replace(replace(nullif(regexp_extract(msrp_text, '[0-9][0-9' || g || d || ']*', 0), ''), g, ''), d, '.') AS DECIMAL(18, 2)) AS msrp
+    FROM msrp
+)
+SELECT capture_id,
+    CASE WHEN old IS NOT NULL THEN old ELSE shown END AS retail,
+    CASE WHEN old IS NOT NULL AND shown <> old THEN shown END AS promotional,
+    msrp
+FROM parsed
+"""
+
+# 'Key: value' lines of the first description div; a key's first line wins.
+MINE_DESCRIPTION_FIELDS_SQL = r"""
+WITH caps AS (
+    SELECT DISTINCT ON (capture_id) capture_id,
+        regexp_extract(body, '(?s)<div\b[^>]*\bclass\s*=\s*["''](?:[^"'']*\s)?description(?:\s[^"'']*)?["''][^>]*>(.*?)</div', 1) AS description
+    FROM captures
+    WHERE kind = 'detail' AND status = 200
+        AND regexp_matches(body, '(?s)<div\b[^>]*\bclass\s*=\s*["''](?:[^"'']*\s)?description(?:\s[^"'']*)?["''][^>]*>.*?</div')
+),
+lines AS (
+    SELECT capture_id, string_split_regex(description, '\r\n|\r|\n') AS ls FROM caps
+),
+found AS (
+    SELECT capture_id,
+        trim(regexp_extract(list_filter(ls, lambda l: regexp_matches(l, '(?i)^\s*mileage:'))[1], '(?is)^\s*mileage:(.*)$', 1), chr(32) || chr(9) || chr(10) || chr(13) || chr(160)) AS mileage_text,
+        trim(regexp_extract(list_filter(ls, lambda l: regexp_matches(l, '(?i)^\s*colour:'))[1], '(?is)^\s*colour:(.*)$', 1), chr(32) || chr(9) || chr(10) || chr(13) || chr(160)) AS colour_line,
+        trim(regexp_extract(list_filter(ls, lambda l: regexp_matches(l, '(?i)^\s*body:'))[1], '(?is)^\s*body:(.*)$', 1), chr(32) || chr(9) || chr(10) || chr(13) || chr(160)) AS body,
+        trim(regexp_extract(list_filter(ls, lambda l: regexp_matches(l, '(?i)^\s*fuel:'))[1], '(?is)^\s*fuel:(.*)$', 1), chr(32) || chr(9) || chr(10) || chr(13) || chr(160)) AS fuel,
+        trim(regexp_extract(list_filter(ls, lambda l: regexp_matches(l, '(?i)^\s*engine:'))[1], '(?is)^\s*engine:(.*)$', 1), chr(32) || chr(9) || chr(10) || chr(13) || chr(160)) AS engine
+    FROM lines
+)
+SELECT capture_id, mileage_text,
+    CASE WHEN colour_line IS NOT NULL THEN array_to_string(string_split_regex(colour_line, '\s+')[1:2], ' ') END AS colour,
+    body, fuel, engine
+FROM found
+WHERE mileage_text IS NOT NULL OR colour_line IS NOT NULL OR body IS NOT NULL OR fuel IS NOT NULL OR engine IS NOT NULL
+"""

@@ -240,3 +240,32 @@ SELECT capture_id, record_pos, title,
     END AS model
 FROM matched
 """
+
+UNION_SOURCES_SQL = _RECORDS + r"""
+, pages AS (
+    SELECT DISTINCT ON (c.capture_id) c.capture_id, c.body
+    FROM captures c JOIN sites s ON s.site = c.site
+    WHERE c.kind = 'detail' AND c.status = 200 AND contains(c.body, '</html>') AND s.layout IN ('rows', 'lists')
+),
+html AS (
+    SELECT capture_id, 0 AS record_pos, 'html' AS source,
+        CASE WHEN regexp_matches(body, '(?s)<h1\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?title(?:\s[^"]*)?"[^>]*>.*?</h1')
+            THEN trim(regexp_replace(regexp_extract(body,
+                '(?s)<h1\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?title(?:\s[^"]*)?"[^>]*>(.*?)</h1', 1), '<[^>]*>', '', 'g'),
+                chr(32) || chr(9) || chr(10) || chr(13) || chr(160)) END AS title,
+        CASE WHEN regexp_matches(body, '<[^>]*\bitemprop\s*=\s*"price"[^>]*>')
+            THEN trim(regexp_extract(regexp_extract(body, '<[^>]*\bitemprop\s*=\s*"price"[^>]*>', 0),
+                '\bcontent\s*=\s*"([^"]*)"', 1), chr(32) || chr(9) || chr(10) || chr(13) || chr(160)) END AS price_text,
+        CASE WHEN regexp_matches(body, '<a\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?dealer(?:\s[^"]*)?"[^>]*>')
+            THEN trim(regexp_extract(regexp_extract(body, '<a\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?dealer(?:\s[^"]*)?"[^>]*>', 0),
+                '\bdata-id\s*=\s*"([^"]*)"', 1), chr(32) || chr(9) || chr(10) || chr(13) || chr(160)) END AS dealer_id,
+        CAST(NULL AS INTEGER) AS n_photos
+    FROM pages
+)
+SELECT * FROM html
+UNION ALL
+SELECT capture_id, record_pos, 'json',
+    json_extract_string(rec, '$.title'), json_extract_string(rec, '$.price'), json_extract_string(rec, '$.dealer.id'),
+    CAST(coalesce(json_array_length(rec, '$.media.photos'), 0) AS INTEGER)
+FROM records
+"""

@@ -456,6 +456,26 @@ def stream_retry_status(spark, root):
     return streams.retry_table(spark, f"{out}/status")
 
 
+def listing_rejects(spark, root):
+    """Values the listings job could not parse or cast: record, site, field, raw text and reason.
+
+    A failed conversion nulls the field and keeps the listing; this table says
+    which values were lost, so rules for a site can be fixed.
+    """
+    from motorframe.plans import listings as pipeline
+
+    t = _t(spark, root)
+    typed = pipeline.build_listings(t.captures, t.sites, t.label_rules, t.lexicon, t.requests)
+    return pipeline.rejects_of(typed)
+
+
+def frontier_requests(spark, root):
+    """The crawl frontier as rows of the requests table, keyed by a fingerprint of method, URL and body."""
+    t = _t(spark, root)
+    frontier = discovery.plan_crawl_frontier(t.captures, t.searches)
+    return discovery.frontier_requests(frontier, t.sites)
+
+
 def stream_listings(spark, root):
     from motorframe.streaming import jobs as streams
 

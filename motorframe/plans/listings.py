@@ -1,17 +1,19 @@
 """The whole batch job: stored captures of all sites to one typed listing table.
 
 Plan, with its shuffles:
-  1. usable captures, each once                       (shuffle on capture_id)
-  2. HTML detail pages parsed once; JSON records found in one projection
-  3. every label/value pair plus one "record row" per record, unioned
-  4. labels mapped by the site's rule array (first rule wins), placeholders
-     removed, and one ``groupBy(record_key)`` that pivots the pairs (last pair
-     wins) and carries the record row                  (shuffle on record_key)
-  5. typing with built-in expressions against the broadcast site profile
-  6. the discovering page's city for details without one (shuffle on request_key)
-  7. one row per listing key, the newest capture winning (shuffle on the key)
+  1. usable captures (repeated rows are exact copies and are not shuffled away;
+     the newest-per-key step below makes them harmless)
+  2. HTML detail pages parsed once; JSON records found in one projection; each
+     record is one row carrying its label/value pairs as an array
+  3. the pivot inside each row: pairs mapped by the site's rule arrays (first
+     rule wins), blanks and placeholders removed, last pair per field kept
+                                                       (no shuffle)
+  4. typing with built-in expressions against the broadcast site profile
+  5. one row per listing key, the newest capture winning (shuffle on the key)
+  6. the discovering page's city for listings without one, joined after step 5
+     so only one row per listing moves                 (shuffle on request_key)
 Rule tables are fixed-size and broadcast after a size check; no step collects
-to the driver or groups more than one record's pairs or one key's captures.
+to the driver or groups more than one key's captures.
 """
 
 from __future__ import annotations
@@ -82,33 +84,11 @@ def _record(**cols: Column) -> Column:
     return F.struct(*parts).cast(RECORD_TYPE)
 
 
-ROW_TYPE = (
-    f"struct<field_label:string, pos:int, value:string, unit:string, rec:{RECORD_TYPE}>"
-)
-
-
-def _rows(pairs: Column, rec: Column) -> Column:
-    """One record row followed by the record's label/value pair rows, as one array.
-
-    Exploding this array yields both kinds of rows from a single pass over the
-    parsed page or JSON record, so the parse is not repeated for two branches.
-    """
-    head = F.struct(
-        F.lit(None).cast("string").alias("field_label"), F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("string").alias("value"), F.lit(None).cast("string").alias("unit"), rec.alias("rec"),
-    ).cast(ROW_TYPE)
-    tail = F.transform(
-        F.coalesce(pairs, F.array()),
-        lambda p, i: F.struct(
-            p["label"].alias("field_label"), (i + 1).alias("pos"), p["value"].alias("value"),
-            p["unit"].alias("unit"), F.lit(None).cast(RECORD_TYPE).alias("rec"),
-        ).cast(ROW_TYPE),
-    )
-    return F.concat(F.array(head), tail)
+PAIRS_TYPE = "array<struct<label:string, value:string, unit:string>>"
 
 
 def html_rows(caps: DataFrame, sites: DataFrame) -> DataFrame:
-    """Record and pair rows of HTML detail pages of sites with row or list layouts."""
+    """One row per HTML detail page of sites with row or list layouts: the record and its pairs."""
     limit_arrow_batches(caps.sparkSession)
     lay = bounded_broadcast(sites.where(F.col("layout").isin("rows", "lists")).select("site"), sites)
     html = caps.where(F.col("kind") == "detail").join(lay, "site", "left_semi").select(*META, "body")
@@ -123,12 +103,12 @@ def html_rows(caps: DataFrame, sites: DataFrame) -> DataFrame:
         x["label"].alias("label"), x["value"].alias("value"), F.lit(None).cast("string").alias("unit")))
     return parsed.select(
         F.concat_ws("/", F.col("capture_id").cast("string"), F.lit("0")).alias("record_key"),
-        *META, F.lit(0).alias("record_pos"), F.explode(_rows(pairs, rec)).alias("r"),
+        *META, F.lit(0).alias("record_pos"), rec.alias("rec"), pairs.cast(PAIRS_TYPE).alias("pairs"),
     )
 
 
 def json_rows(caps: DataFrame, sites: DataFrame) -> DataFrame:
-    """Record and pair rows of JSON records: API pages, JSON details and script payloads."""
+    """One row per JSON record (API pages, JSON details, script payloads) with its pairs."""
     recs = json_records(caps.select(*META, "kind", "status", "body"), sites)
     r = F.col("rec")
     report = vtext(r, "$.inspection.report")
@@ -158,32 +138,38 @@ def json_rows(caps: DataFrame, sites: DataFrame) -> DataFrame:
     )
     return recs.select(
         F.concat_ws("/", F.col("capture_id").cast("string"), F.col("record_pos").cast("string")).alias("record_key"),
-        *META, "record_pos", F.explode(_rows(pairs, rec)).alias("r"),
+        *META, "record_pos", rec.alias("rec"), pairs.cast(PAIRS_TYPE).alias("pairs"),
     )
 
 
 def pivot_records(rows: DataFrame, label_rules: DataFrame, sentinels: DataFrame) -> DataFrame:
-    """One row per record: the last kept value of every field, plus the record row.
+    """One row per record: the last kept value of every field, next to the record itself.
 
-    Pair rows get their field from the site's rule array (the lowest-priority
-    matching exact or substring rule) and lose blank and placeholder values; then
-    one ``groupBy(record_key)`` pivots them together with the record row.
+    A record's pairs sit in an array on its own row, so the pivot needs no
+    shuffle: each pair gets its field from the site's rule arrays (the
+    lowest-priority matching exact or substring rule, broadcast by site), blank
+    and placeholder values are dropped, and a field's value is the last kept pair
+    of that field (pairs are in page order, so the last is the largest position).
     """
     rules = site_label_rules(label_rules).join(sentinels, "site", "full_outer")
     prof = bounded_broadcast(rules, label_rules, *_sources(sentinels))
-    tagged = rows.join(prof, "site", "left").withColumn("norm", norm_label(F.col("r.field_label")))
-    tagged = tagged.withColumn("field", rule_field(F.col("norm")))
-    value = F.col("r.value")
-    is_rec = F.col("r.rec").isNotNull()
-    kept = tagged.where(is_rec | (F.col("field").isNotNull() & ~is_blank(value) & ~is_sentinel(value, F.col("field"))))
+    tagged = rows.join(prof, "site", "left")
+    mapped = F.transform(
+        F.coalesce(F.col("pairs"), F.array().cast(PAIRS_TYPE)),
+        lambda p: F.struct(
+            rule_field(norm_label(p["label"])).alias("field"), p["value"].alias("value"), p["unit"].alias("unit")
+        ),
+    )
+    kept = F.filter(
+        mapped, lambda m: m["field"].isNotNull() & ~is_blank(m["value"]) & ~is_sentinel(m["value"], m["field"])
+    )
+    tagged = tagged.withColumn("kept", kept)
 
     def last(field: str, col: str = "value") -> Column:
-        cond = F.col("field") == field
-        return F.max(F.when(cond, F.struct(F.col("r.pos").alias("p"), F.col(f"r.{col}").alias("v"))))["v"]
+        return F.try_element_at(F.filter(F.col("kept"), lambda m: m["field"] == field), F.lit(-1))[col]
 
-    return kept.groupBy("record_key").agg(
-        F.first("r.rec", ignorenulls=True).alias("rec"),
-        *[F.first(c).alias(c) for c in META + ["record_pos"]],
+    return tagged.select(
+        "record_key", "rec", *META, "record_pos",
         *[last(f).alias(f"f_{f}") for f in FIELDS],
         last("odometer", "unit").alias("odometer_unit_raw"),
     )
@@ -370,23 +356,24 @@ def build_listings(
 
     ``hooks`` are DataFrame-to-DataFrame steps applied to the typed listings, the
     place for an unusual site's own rule.  ``latest_only`` keeps one row per
-    listing key, the newest capture.
+    listing key, the newest capture; without it every record read is a row,
+    repeated captures included.
     """
     usable, _ = split_usable(captures, dedupe=False)
     profile = site_profile(sites, lexicon, KINDS)
     rows = html_rows(usable, sites).unionByName(json_rows(usable, sites))
     pivoted = pivot_records(rows, label_rules, sentinel_rules(sites, lexicon))
     typed = type_listings(pivoted, sites, profile)
-    # the discovering index page's city for details that have none
-    edges = discovery_edges(requests.select("request_key", "parent_key", "discovered_at", "context"))
-    typed = typed.join(edges, "request_key", "left").withColumn(
-        "city", F.coalesce(F.col("city"), context_value(F.col("edge.context"), "city"))
-    ).drop("edge")
     for hook in hooks:
         typed = typed.transform(hook)
     if latest_only:
         order = F.struct("scraped_date", "capture_id", "record_key")
         typed = typed.groupBy(*LISTING_KEY).agg(F.max_by(F.struct(*typed.columns), order).alias("l")).select("l.*")
+    # the discovering index page's city for listings that have none
+    edges = discovery_edges(requests.select("request_key", "parent_key", "discovered_at", "context"))
+    typed = typed.join(edges, "request_key", "left").withColumn(
+        "city", F.coalesce(F.col("city"), context_value(F.col("edge.context"), "city"))
+    ).drop("edge")
     return typed.select(*[n for n, _ in LISTING_COLUMNS], "capture_id", "record_key", "site", "errors")
 
 

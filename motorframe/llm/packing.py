@@ -17,6 +17,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,8 @@ from motorframe.llm.tables import preceding_total, slice_count, stored
 
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
-CACHED_WORDS = 200_000
+CACHED_WORDS = 1_000_000
+SEPARATOR = "<|endoftext|>"
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -165,28 +167,49 @@ class WordTokenizer:
     """Token ids of whole texts as little-endian 32-bit numbers, tokenising each new word once.
 
     The tokenizer drops white space and never joins characters across it, so a text's ids are
-    those of its space-separated parts in order.
+    those of its space-separated parts in order. New parts are tokenised many at a time, with a
+    special token between them. At most ``CACHED_WORDS`` parts are remembered.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.mark = self.tokenizer.token_to_id(SEPARATOR)
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         parts = text.split(" ")
-        new = list({part for part in parts if part not in self.known})
+        new = set(parts).difference(self.known)
         if new:
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-                new = list(set(parts))
-            for at in range(0, len(new), 10_000):
-                some = new[at : at + 10_000]
-                for part, coded in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False)):
-                    self.known[part] = np.array(coded.ids, "<u4").tobytes()
+                new = set(parts)
+            self.learn(list(new))
         return b"".join(map(self.known.__getitem__, parts))
 
+    def learn(self, parts: list[str]) -> None:
+        for part in parts:
+            if SEPARATOR in part:
+                self.known[part] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+        parts = [part for part in parts if SEPARATOR not in part]
+        for at in range(0, len(parts), 10_000):
+            some = parts[at : at + 10_000]
+            (coded,) = self.tokenizer.encode_batch_fast([SEPARATOR.join(some) + SEPARATOR], add_special_tokens=False)
+            ids = np.array(coded.ids, "<u4")
+            ends = np.flatnonzero(ids == self.mark)
+            coded_parts, start = ids.tobytes(), 0
+            for part, end in zip(some, (4 * ends).tolist()):
+                self.known[part] = coded_parts[start:end]
+                start = end + 4
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker, which keeps its words from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    return WordTokenizer(path)
+
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Cut every document's ids, closed by ``END_OF_TEXT``, into pieces of at most ``capacity``.
@@ -196,8 +219,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         step = 4 * capacity
         for batch in batches:

@@ -18,6 +18,9 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
+from string import punctuation
+from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -29,8 +32,11 @@ from motorframe.llm.tables import preceding_total, slice_count, stored
 
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
-CACHED_WORDS = 1_000_000
-SEPARATOR = "<|endoftext|>"
+CACHED_PARTS, CACHED_STEMS = 500_000, 1_000_000
+
+#: Byte-level vocabularies write a byte without a visible Latin-1 character as the next one from 256 on.
+_HIDDEN = [byte for byte in range(256) if byte < 33 or 126 < byte < 161 or byte == 173]
+BYTE_LETTERS = {byte: 256 + place for place, byte in enumerate(_HIDDEN)}
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -167,41 +173,58 @@ class WordTokenizer:
     """Token ids of whole texts as little-endian 32-bit numbers, tokenising each new word once.
 
     The tokenizer drops white space and never joins characters across it, so a text's ids are
-    those of its space-separated parts in order. New parts are tokenised many at a time, with a
-    special token between them. At most ``CACHED_WORDS`` parts are remembered.
+    those of its space-separated parts in order. It also ignores case and cuts between a letter
+    or digit and the punctuation after it, so parts that differ only in these share a stem. A
+    stem of letters is one word to the tokenizer and goes straight to its merge table.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.mark = self.tokenizer.token_to_id(SEPARATOR)
-        self.known: dict[str, bytes] = {}
+        self.merges = self.tokenizer.model
+        self.parts: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         parts = text.split(" ")
-        new = set(parts).difference(self.known)
+        new = set(parts).difference(self.parts)
         if new:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
+            if len(self.parts) > CACHED_PARTS:
+                self.parts.clear()
                 new = set(parts)
-            self.learn(list(new))
-        return b"".join(map(self.known.__getitem__, parts))
-
-    def learn(self, parts: list[str]) -> None:
-        for part in parts:
-            if SEPARATOR in part:
-                self.known[part] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
-        parts = [part for part in parts if SEPARATOR not in part]
-        for at in range(0, len(parts), 10_000):
-            some = parts[at : at + 10_000]
-            (coded,) = self.tokenizer.encode_batch_fast([SEPARATOR.join(some) + SEPARATOR], add_special_tokens=False)
-            ids = np.array(coded.ids, "<u4")
-            ends = np.flatnonzero(ids == self.mark)
-            coded_parts, start = ids.tobytes(), 0
-            for part, end in zip(some, (4 * ends).tolist()):
-                self.known[part] = coded_parts[start:end]
-                start = end + 4
+            if len(self.stems) > CACHED_STEMS:
+                self.stems.clear()
+            for part in new:
+                stem = part.rstrip(punctuation)
+                # An accent that lower-casing splits off would join the punctuation.
+                if "<|" in part or not stem[-1:].lower().isalnum():
+                    stem = part
+                self.parts[part] = self.ids(stem) + self.ids(part[len(stem) :])
+        return b"".join(map(self.parts.__getitem__, parts))
+
+    def ids(self, stem: str) -> bytes:
+        word = plain_word(stem)
+        known = self.stems.get(word or stem)
+        if known is None:
+            if word:
+                letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+                ids = [token.id for token in self.merges.tokenize(letters)]
+            else:
+                ids = self.tokenizer.encode(stem, add_special_tokens=False).ids
+            known = self.stems[word or stem] = pack(f"<{len(ids)}I", *ids)
+        return known
+
+
+def plain_word(stem: str) -> str:
+    """``stem`` in lower case if it is all letters, else nothing.
+
+    Nor is it plain if accents have yet to be composed, or if it has a capital sigma, whose
+    lower case depends on its place.
+    """
+    word = stem.lower()
+    plain = word.isalpha() and (stem.isascii() or "Σ" not in stem and is_normalized("NFC", stem))
+    return word if plain else ""
 
 
 @cache

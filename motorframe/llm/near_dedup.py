@@ -250,7 +250,7 @@ def linked_classes(classes: DataFrame, docs: DataFrame, width: int, percent: int
         .distinct(),
         "families",
     )
-    needed = families.select("node").distinct()
+    needed = families.select("node").distinct().hint("merge")  # grows with the corpus, so it is never broadcast
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(needed, "node", "left_semi")
     sets = stored(shingle_sets(texts, width), "shingle-sets")
 

@@ -7,7 +7,8 @@ ratio of the distance to its nearest one: few for a query inside a cluster, many
 between clusters. The ratio is fitted so that the sample's own neighbours are found. Centroids
 are searched by a graph that links each one with its neighbours and some distant ones.
 
-Lists are cut into blocks, so neither a large cluster nor a vector repeated in a third of all
+A query also reads the lists of its nearest vectors in the sample. Their scores bound what a
+result needs, so a block returns only vectors that can still be among the nearest. Lists are cut into blocks, so neither a large cluster nor a vector repeated in a third of all
 rows ends in one task.
 """
 
@@ -140,6 +141,26 @@ def usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def rounded_down(score: np.ndarray) -> np.ndarray:
+    """A little less than ``score``, since a matrix product may round equal scores differently."""
+    return score - 1e-9 * np.abs(score) - 1e-300
+
+
+def sample_neighbours(
+    queries: np.ndarray, own: np.ndarray, sample: np.ndarray, ids: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's ``count`` nearest sample rows, and a floor: its true neighbours score no less."""
+    if len(ids) <= count:
+        return np.tile(np.arange(len(ids)), (len(queries), 1)), np.full(len(queries), -np.inf)
+    rows, least = [], []
+    for at in range(0, len(queries), 256):
+        scores = queries[at : at + 256] @ sample.T
+        scores[own[at : at + 256, None] == ids] = -np.inf
+        rows.append(np.argpartition(scores, -count, axis=1)[:, -count:])
+        least.append(rounded_down(np.take_along_axis(scores, rows[-1], 1).min(axis=1)))
+    return np.concatenate(rows), np.concatenate(least)
+
+
 class Neighbours:
     """The vectors of one block, against which queries are scored."""
 
@@ -147,8 +168,13 @@ class Neighbours:
         self.key, self.ids, self.rows = key, [], []
         self.table = None
 
-    def best(self, queries: np.ndarray, own: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Ids and scores of the ``count`` best members for each query, ties to the smaller id."""
+    def best(
+        self, queries: np.ndarray, own: np.ndarray, floor: np.ndarray, count: int
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Ids and scores of the ``count`` best members for each query, ties to the smaller id.
+
+        Members below a query's ``floor`` are left out.
+        """
         if self.table is None:
             self.table, self.ids = np.concatenate(self.rows), np.concatenate(self.ids)
             self.rows = []
@@ -156,8 +182,9 @@ class Neighbours:
             rough = queries[at : at + 256] @ self.table.T
             for row, scores in enumerate(rough, at):
                 scores[self.ids == own[row]] = -np.inf
-                least = -np.inf if len(scores) <= count else np.partition(scores, -count)[-count]
-                near = np.flatnonzero((scores >= least - 1e-9 * abs(least)) & (scores > -np.inf) if least > -np.inf else scores > -np.inf)
+                near = np.flatnonzero((scores >= floor[row]) & (scores > -np.inf))
+                if len(near) > count:
+                    near = near[scores[near] >= rounded_down(np.partition(scores[near], -count)[-count])]
                 exact = (self.table[near] * queries[row]).sum(axis=1)  # equal vectors get equal scores
                 order = np.lexsort((self.ids[near], -exact))[:count]
                 yield row, self.ids[near[order]], exact[order]
@@ -185,13 +212,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20) ->
     sample = rows.where(draw < min(1.0, SAMPLE_VECTORS / n)).select("vec_id", "embedding").limit(2 * SAMPLE_VECTORS).toPandas()
     if not len(sample):
         sample = rows.select("vec_id", "embedding").limit(1).toPandas()
-    table = np.stack(sample.sort_values("vec_id")["embedding"]).astype(np.float64)
-    shared = rows.sparkSession.sparkContext.broadcast(
-        fit_centroids(table, norm, min(MOST_LISTS, -(-n // LIST_VECTORS)), count)
-    )
+    sample = sample.sort_values("vec_id")
+    table, ids = np.stack(sample["embedding"]).astype(np.float64), sample["vec_id"].to_numpy()
+    centroids = fit_centroids(table, norm, min(MOST_LISTS, -(-n // LIST_VECTORS)), count)
+    sample_homes = np.array([lists[0] for lists in centroids.homes(centroids.lifted(table))])
+    shared = rows.sparkSession.sparkContext.broadcast((centroids, table, ids, sample_homes))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centroids = shared.value
+        centroids, sample, sample_ids, sample_homes = shared.value
         step = max(1, (1 << 22) // len(centroids.points))
         for whole in batches:
             for at in range(0, whole.num_rows, step):
@@ -199,26 +227,32 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20) ->
                 table = matrix(batch.column("embedding"))
                 homes = centroids.homes(centroids.lifted(table))
                 asks = np.flatnonzero(batch.column("is_query").to_numpy(zero_copy_only=False))
-                probes = [[] for _ in homes]
-                for row, lists in zip(asks, centroids.probes(centroids.as_queries(table[asks])) if len(asks) else []):
-                    probes[row] = lists
+                probes, floor = [[] for _ in homes], np.zeros(len(homes))
+                if len(asks):
+                    own = batch.column("vec_id").to_numpy()[asks]
+                    near, floor[asks] = sample_neighbours(table[asks], own, sample, sample_ids, count)
+                    lists = centroids.probes(centroids.as_queries(table[asks]))
+                    for row, others, read in zip(asks, near, lists):
+                        probes[row] = np.union1d(read, sample_homes[others])
                 columns = [pa.array([list(map(int, x)) for x in lists], pa.list_(pa.int32())) for lists in (homes, probes)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("vec_id"), batch.column("embedding"), *columns], ["vec_id", "embedding", "homes", "probes"]
+                    [batch.column("vec_id"), batch.column("embedding"), pa.array(floor), *columns],
+                    ["vec_id", "embedding", "floor", "homes", "probes"],
                 )
 
     kind = rows.schema["embedding"].dataType.simpleString()
     placed = stored(
-        rows.mapInArrow(assign, f"vec_id long, embedding {kind}, homes array<int>, probes array<int>"), "posting-lists"
+        rows.mapInArrow(assign, f"vec_id long, embedding {kind}, floor double, homes array<int>, probes array<int>"),
+        "posting-lists",
     )
     sizes = placed.select(F.explode("homes").alias("list")).groupBy("list").agg(
         F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks")
     )  # at most MOST_LISTS rows
-    members = placed.select("vec_id", "embedding", F.explode("homes").alias("list")).join(F.broadcast(sizes), "list")
+    members = placed.select("vec_id", "embedding", "floor", F.explode("homes").alias("list")).join(F.broadcast(sizes), "list")
     members = members.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-    queries = placed.select("vec_id", "embedding", F.explode("probes").alias("list")).join(F.broadcast(sizes), "list")
+    queries = placed.select("vec_id", "embedding", "floor", F.explode("probes").alias("list")).join(F.broadcast(sizes), "list")
     queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    columns = ["list", "block", "asks", "vec_id", "embedding"]
+    columns = ["list", "block", "asks", "vec_id", "embedding", "floor"]
     dealt = members.withColumn("asks", F.lit(False)).select(columns).union(
         queries.withColumn("asks", F.lit(True)).select(columns)
     )
@@ -227,7 +261,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20) ->
         block = None
         for batch in batches:
             table, ids = matrix(batch.column("embedding")), batch.column("vec_id").to_numpy()
-            lists, blocks, asks = (batch.column(name).to_numpy(zero_copy_only=False) for name in columns[:3])
+            lists, blocks, asks, floor = (
+                batch.column(name).to_numpy(zero_copy_only=False) for name in (*columns[:3], "floor")
+            )
             changes = (np.diff(lists) != 0) | (np.diff(blocks) != 0) | (np.diff(asks.astype(int)) != 0)
             bounds = [0, *(np.flatnonzero(changes) + 1), batch.num_rows] if batch.num_rows else [0]
             found = []
@@ -239,7 +275,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20) ->
                     block.ids.append(ids[a:b])
                     block.rows.append(table[a:b])
                 elif block.table is not None or block.rows:
-                    for row, near, scores in block.best(table[a:b], ids[a:b], count):
+                    for row, near, scores in block.best(table[a:b], ids[a:b], floor[a:b], count):
                         found.append((np.full(len(near), ids[a + row]), near, scores))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 PIECES_FILE = "piece_bpe_32k.model"
 MARK = "▁"
 MOST_NODES = 1_000_000
-MOST_WORDS = 500_000
+MOST_WORDS = 1_000_000
 UNKNOWN_PENALTY = 10.0
 
 
@@ -56,7 +57,10 @@ class WordTrie:
 
     def __init__(self, scores: dict[str, float]):
         self.scores = scores
-        self.longest = max(map(len, scores), default=1)
+        #: Lengths of the pieces that end with two given characters, shortest first.
+        self.lengths: dict[str, list[int]] = {}
+        for ending, length in sorted({(piece[-2:], len(piece)) for piece in scores if len(piece) > 1}):
+            self.lengths.setdefault(ending, []).append(length)
         self.unknown = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
         self.clear()
 
@@ -71,11 +75,13 @@ class WordTrie:
         for end, letter in enumerate(word, 1):
             following = node.next.get(letter)
             if following is None:
-                best, tokens = node.score + self.unknown, node.tokens + 1
-                for start in range(end - 1, max(-1, end - self.longest - 1), -1):
-                    score = self.scores.get(word[start:end])
-                    if score is not None and path[start].score + score >= best:
-                        best, tokens = path[start].score + score, path[start].tokens + 1
+                best, tokens = node.score + self.scores.get(letter, self.unknown), node.tokens + 1
+                for length in self.lengths.get(word[max(0, end - 2) : end], ()):
+                    if length > end:
+                        break
+                    score = self.scores.get(word[end - length : end])
+                    if score is not None and path[end - length].score + score >= best:
+                        best, tokens = path[end - length].score + score, path[end - length].tokens + 1
                 following = node.next[letter] = Node(best, tokens)
                 self.nodes += 1
             path.append(following)
@@ -83,6 +89,12 @@ class WordTrie:
         return node.tokens
 
 
+@cache
+def word_trie(path: str) -> tuple[WordTrie, dict[str, int]]:
+    """One trie per Python worker, and the counts of its words, kept from task to task."""
+    return WordTrie(vocabulary(path)), {}
+
+
 def token_counts(docs: DataFrame, pieces_dir: str | None = None) -> DataFrame:
     """``doc_id, n_words, n_tokens`` of every row, over its whole text.
 
@@ -93,7 +105,7 @@ def token_counts(docs: DataFrame, pieces_dir: str | None = None) -> DataFrame:
     path = os.path.join(pieces_dir or os.environ["TOKENIZER_DIR"], PIECES_FILE)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, known = WordTrie(vocabulary(path)), {}
+        trie, known = word_trie(path)
         for batch in batches:
             words, tokens = [], []
             for text in batch.column("text"):

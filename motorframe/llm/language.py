@@ -51,11 +51,14 @@ class LanguageModel:
     weights: np.ndarray
     reliability: np.ndarray
 
-    def predict(self, sums: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Best language (index) and its score from each text's summed trigram weights."""
+    def predict(self, sums: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Best language (index) and its score from each text's summed trigram weights.
+
+        The sums count per letter, so numbers and symbols do not make a text less certain.
+        """
         if len(self.languages) == 1:
             return np.zeros(len(sums), int), np.ones(len(sums))
-        margin = sums / np.maximum(lengths, 1)[:, None] / self.reliability
+        margin = sums / np.maximum(letters, 1)[:, None] / self.reliability
         loss = np.exp(-np.clip(margin, -3, 3)[:, None, :] * self.codes[None]) @ (self.reliability / self.reliability.sum())
         nearness = np.exp(-4 * (loss - loss.min(axis=1, keepdims=True)))
         return loss.argmin(axis=1), 1 / nearness.sum(axis=1)
@@ -149,20 +152,22 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
             texts = batch.column("text")
             data, offsets = text_buffer(texts)
             sums = np.zeros((batch.num_rows, model.weights.shape[1]))
-            letters = np.zeros(batch.num_rows, bool)
+            letters, ascii_letters = np.zeros((2, batch.num_rows), np.int64)
             for first, last in blocks(offsets):
                 for at in range(offsets[first], offsets[last], 1 << 21):  # only a very long text takes more than one turn
                     part = data[at : min(at + (1 << 21), offsets[last])]
                     bounds = np.clip(offsets[first:last] - at, 0, None)
                     full = np.flatnonzero(offsets[first + 1 : last + 1] > offsets[first:last])
                     sums[first + full] += np.add.reduceat(model.weights[trigrams(part, bounds[full])], bounds[full], axis=0)
-                    letters[first + full] |= np.logical_or.reduceat(ASCII_LETTER[part], bounds[full])
-            for row in np.flatnonzero(~letters & (np.diff(offsets) > 0)):
-                letters[row] = has_letter(texts[int(row)].as_py())
-            known = letters & bool(model.languages)
+                    letters[first + full] += np.add.reduceat((FOLDED[part] > 0).astype(np.int64), bounds[full])
+                    ascii_letters[first + full] += np.add.reduceat(ASCII_LETTER[part].astype(np.int64), bounds[full])
+            known = ascii_letters > 0
+            for row in np.flatnonzero((letters > 0) & ~known):
+                known[row] = has_letter(texts[int(row)].as_py())
+            known &= bool(model.languages)
             names, score = np.full(batch.num_rows, UNDETERMINED, object), np.zeros(batch.num_rows)
             if known.any():
-                best, score[known] = model.predict(sums[known], np.diff(offsets)[known])
+                best, score[known] = model.predict(sums[known], letters[known])
                 names[known] = np.array(model.languages, object)[best]
             columns = [pa.array(names, pa.string()), pa.array(score), pa.array(score < CERTAIN)]
             yield pa.RecordBatch.from_arrays(

@@ -164,14 +164,11 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int = TREES, depth: i
 
 
 def fit_quality(statistics: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Trees:
-    """Fit on ``labels.quality`` of at most ``sample_rows`` rows, those with the smallest hash of ``doc_id``."""
-    rows = (
-        statistics.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(sample_rows)
-        .select("stats", "quality")
-        .toPandas()
-    )
+    """Fit on ``labels.quality`` of about ``sample_rows`` rows at most, chosen by a hash of ``doc_id``."""
+    known = labels.where("quality is not null").select("doc_id", "quality")
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("labels")), F.lit(1 << 30)) / F.lit(1 << 30)
+    sample = known.where(draw < min(1.0, sample_rows / max(1, known.count())))
+    rows = statistics.join(sample, "doc_id").orderBy("doc_id").select("stats", "quality").toPandas()
     table = np.stack(rows["stats"]) if len(rows) else np.zeros((0, 4 + GROUPS + 2), np.float32)
     return fit_trees(table, rows["quality"].to_numpy(float))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import prod
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,33 +12,27 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
-def is_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows.
+def rows_up_to(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> int:
+    """Rows of ``df``, or ``max_rows + 1`` if there are more.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap whatever the
-    table's size, and its answer is remembered on the DataFrame object, so a rule
-    table read once is checked once.
+    The count stops there, so it stays cheap whatever the table's size, and it is
+    remembered on the DataFrame object, so a rule table read once is counted once.
     """
-    known = getattr(df, "_motorframe_bounded", None)
+    known = getattr(df, "_motorframe_rows", None)
     if known is None:
-        known = df.limit(max_rows + 1).count() <= max_rows
-        try:
-            df._motorframe_bounded = known
-        except AttributeError:
-            pass
+        known = df._motorframe_rows = df.limit(max_rows + 1).count()
     return known
 
 
 def bounded_broadcast(df: DataFrame, *sources: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when its size is proven bounded, else ``df`` unchanged.
 
-    ``sources`` are the rule tables ``df`` is derived from (one row per site, per
-    rule, ...): when given, they are checked instead of ``df``, since a derived
-    table is never larger than the rule rows it is built from.  Beyond the bound
-    Spark plans an ordinary shuffled join.
+    ``sources`` are the rule tables ``df`` is derived from.  A rule for all sites is
+    copied to each of them, so a derived table can hold as much as the product of
+    its sources, and that is what is checked.  Beyond the bound Spark plans an
+    ordinary shuffled join.
     """
-    checked = sources or (df,)
-    if all(is_bounded(s, max_rows) for s in checked):
+    if prod(max(1, rows_up_to(s, max_rows)) for s in sources or (df,)) <= max_rows:
         return F.broadcast(df)
     return df
 

@@ -67,6 +67,8 @@ PAGE_TYPE = T.StructType(
     ]
 )
 
+# Tags that end an open cell or list item whose own end tag is missing.
+_CELL_BREAKS = {"td", "th", "tr", "li", "table", "thead", "tbody", "tfoot", "ul", "ol"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
@@ -75,7 +77,7 @@ def _classes(attrs: dict) -> list[str]:
 
 
 class _Capture:
-    """Text collected for one element until its end tag (or the next tag for cells)."""
+    """Text collected for one element until its end tag; a cell also ends at the next cell, row or list tag."""
 
     __slots__ = ("tag", "depth", "parts", "done", "cell", "raw")
 
@@ -131,10 +133,22 @@ class PageReader(HTMLParser):
             self.out["spec_rows"].append({"label": row["label"], "value": row["value"]})
         self.row = None
 
+    def _resolved(self, href: str) -> str | None:
+        """The absolute URL of a link, or null for one that is no URL; the page's other links stay."""
+        try:
+            return urljoin(self.base, href)
+        except ValueError:
+            return None
+
+    def parse_marked_section(self, i, report=1):
+        """Read an unknown ``<![...]>`` declaration as a comment, as browsers do."""
+        return self.parse_bogus_comment(i)
+
     # -- parser callbacks -------------------------------------------------------
     def handle_starttag(self, tag, attrs):
         a = dict(attrs)
-        self._close_cells()
+        if tag in _CELL_BREAKS:
+            self._close_cells()
         for cap in self.caps:
             if cap.tag == tag and tag not in _VOID:
                 cap.depth += 1
@@ -204,10 +218,10 @@ class PageReader(HTMLParser):
                 if href and not href.lower().startswith("javascript:"):
                     if out["links"] is None:
                         out["links"] = []
-                    out["links"].append({"href": href, "url": urljoin(self.base, href)})
+                    out["links"].append({"href": href, "url": self._resolved(href)})
             if self._inside("pager"):
                 if "next" in cls and out["pager_next"] is None and a.get("href") is not None:
-                    out["pager_next"] = urljoin(self.base, a.get("href").strip())
+                    out["pager_next"] = self._resolved(a.get("href").strip())
                 lst = out["pager_labels"]
                 self.caps.append(_Capture("a", lambda t, l=lst: l.append(t)))
         if tag == "span" and "pages" in cls and "pages" not in self.seen:
@@ -224,7 +238,8 @@ class PageReader(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        self._close_cells()
+        if tag in _CELL_BREAKS:
+            self._close_cells()
         for cap in list(self.caps):
             if cap.tag == tag:
                 cap.depth -= 1
@@ -244,6 +259,10 @@ class PageReader(HTMLParser):
             cap.parts.append(data)
 
     def result(self) -> dict:
+        self._close_cells()
+        for cap in self.caps:  # a page cut off inside an element keeps the text so far
+            cap.done(cap.text())
+        self.caps = []
         if self._inside("specs"):
             self._finish_row()
         return self.out
@@ -254,10 +273,10 @@ def read_page(body: str | None, base_url: str | None) -> dict | None:
     if body is None:
         return None
     reader = PageReader(base_url)
-    try:
-        reader.feed(body)
-    except Exception:  # a page the tolerant parser still rejects yields what was read
-        pass
+    last = body.rfind("<")
+    cut = last >= 0 and ">" not in body[last:]  # the page ends inside a tag
+    reader.feed(body[:last] if cut else body)
+    reader.close()
     return reader.result()
 
 
@@ -292,10 +311,3 @@ def limit_arrow_batches(spark: SparkSession, rows: int = 256) -> None:
     current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
     if current > rows:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
-
-
-def complete_html(captures: DataFrame) -> DataFrame:
-    """Status-200 captures whose body is a complete HTML page (holds '</html>')."""
-    return captures.where(
-        (F.col("status") == 200) & F.col("body").contains("</html>")
-    )

@@ -16,6 +16,13 @@ from motorframe.functions.text import has_digit, is_blank, trim_ws
 from motorframe.operators.mapping import map_labels_exact
 
 
+def with_general_rules(sites: DataFrame, rules: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Every site with its own ``rules`` (by ``rule_site``) and those for all sites (no ``rule_site``)."""
+    keyed = rules.withColumn("rule_site", F.coalesce("rule_site", F.lit("*")))
+    asked = sites.select("site", F.explode(F.array(F.lit("*"), F.col("site"))).alias("rule_site"))
+    return asked.join(bounded_broadcast(keyed, lexicon), "rule_site")
+
+
 def site_profile(sites: DataFrame, lexicon: DataFrame, kinds: list[str]) -> DataFrame:
     """The sites table plus one sorted rule array per lexicon kind (``rules_<kind>``).
 
@@ -25,9 +32,7 @@ def site_profile(sites: DataFrame, lexicon: DataFrame, kinds: list[str]) -> Data
     lex = lexicon.where(F.col("kind").isin(kinds)).select(
         F.col("site").alias("rule_site"), "kind", "priority", "field", "match_kind", "pattern", "value"
     )
-    applied = sites.select("site").join(
-        bounded_broadcast(lex, lexicon), F.col("rule_site").isNull() | (F.col("rule_site") == F.col("site"))
-    )
+    applied = with_general_rules(sites, lex, lexicon)
     arrays = applied.groupBy("site").agg(
         *[
             F.array_sort(
@@ -176,7 +181,7 @@ def _scaled(number: Column, rule: Column) -> Column:
     """Number (decimal text) times the rule's multiplier in exact decimals, truncated."""
     base = to_decimal(number, 38, 10)
     factor = F.coalesce(rule["value"].try_cast("decimal(20,0)"), F.lit(1).cast("decimal(20,0)"))
-    return F.when(base.isNotNull(), (base * factor).cast("decimal(38,0)").try_cast("bigint"))
+    return F.when(base.isNotNull(), F.floor(base * factor).try_cast("bigint"))
 
 
 def expand_magnitudes(pairs: DataFrame, label_rules: DataFrame, sites: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -130,7 +130,7 @@ def _links(captures: DataFrame) -> DataFrame:
     return pages.select(
         "capture_id", "request_key", "site", "url",
         F.posexplode(F.col("page.links")).alias("i", "link"),
-    )
+    ).where(F.col("link.url").isNotNull())  # links that are no URL keep their place in the numbering
 
 
 def extract_detail_links(captures: DataFrame) -> DataFrame:

@@ -183,3 +183,10 @@ def test_repeated_rows_do_not_change_results(spark):
     assert sorted(normalize.listing_price_summary(once, lr, lex, sites).collect()) == sorted(
         normalize.listing_price_summary(twice, lr, lex, sites).collect()
     )
+
+
+def test_mileages_are_truncated(spark):
+    sites, lr, lex = rules(spark)
+    p = pairs(spark, [("a", "comma-us", 1, "mileage", "12345.7 mi"), ("b", "comma-us", 1, "mileage", "1.23456万公里")])
+    assert one(normalize.normalize_odometers(p, lr, sites, lex).orderBy("record_key"), "odometer_value") == [12345, 12345]
+    assert one(normalize.expand_magnitudes(p, lr, sites, lex), "value") == [12345]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import tempfile
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from motorframe.plans import jobs
 from motorframe.sources.tables import Tables
 from motorframe.streaming import jobs as streams
 from tests.helpers import rows_of
+from tests.tables import frame
 
 
 def test_stream_listings_equal_batch(spark, sf001):
@@ -47,3 +49,39 @@ def test_dedup_stream_resumes_without_repeating_a_key(spark, sf001):
     # every emitted row is a real successful capture of its key
     real = caps.select("request_key", "capture_id", "fetched_at")
     assert got.join(real, ["request_key", "capture_id", "fetched_at"], "left_anti").count() == 0
+
+
+def test_late_files_count_after_a_restart(spark):
+    """The second file holds made-up rows from five days before the first, and repeats."""
+    folder = tempfile.mkdtemp(prefix="stream-late-")
+    day = datetime.timedelta(days=1)
+    new = datetime.datetime(2026, 3, 20)
+
+    def capture(number, at):
+        return (number, f"k{number}", "s", "XX", "detail", "https://s.example.com/1", 200, "text/html", "<html>x</html>", at, at, None)
+
+    def attempt(number, key, outcome, at):
+        return (number, key, at, outcome, 200, at)
+
+    rows = {
+        "captures": ([capture(1, new), capture(2, new)], [capture(3, new - 5 * day), capture(1, new)]),
+        "attempts": (
+            [attempt(1, "a", "error", new), attempt(2, "b", "error", new)],
+            [attempt(3, "a", "ok", new - 5 * day), attempt(2, "b", "error", new)],
+        ),
+    }
+    jobs_of = {
+        "captures": [(streams.stream_ingest_captures, "ingested"), (streams.stream_dedup_captures, "firsts")],
+        "attempts": [(streams.stream_retry_status, "status")],
+    }
+    for table, files in rows.items():
+        for number, part in enumerate(files):
+            frame(spark, table, part).coalesce(1).write.parquet(f"{folder}/{table}/{number}")
+            for job, out in jobs_of[table]:
+                source = streams.read_stream(spark, f"{folder}/{table}/*", table)
+                job(source, f"{folder}/{out}", f"{folder}/{out}-checkpoint")
+    ingested = streams.ingested(spark, f"{folder}/ingested").collect()
+    assert sorted(r.capture_id for r in ingested) == [1, 2, 3] and all(r.usable for r in ingested)
+    assert sorted(r.request_key for r in streams.deduped(spark, f"{folder}/firsts").collect()) == ["k1", "k2", "k3"]
+    status = {r.request_key: (r.status, r.attempts) for r in streams.retry_table(spark, f"{folder}/status").collect()}
+    assert status == {"a": ("done", 2), "b": ("retry", 1)}

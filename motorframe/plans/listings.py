@@ -37,7 +37,7 @@ from motorframe.operators.pages import full_size, page_spec_pairs, split_title
 from motorframe.operators.payloads import json_records, vget, vtext
 from motorframe.operators.provenance import context_value, discovery_edges, listing_id
 from motorframe.operators.quality import is_sentinel, sentinel_rules
-from motorframe.operators.records import gallery_of, utc_timestamp
+from motorframe.operators.records import gallery_of, split_cjk_title, utc_timestamp
 from motorframe.sources.captures import split_usable
 
 # The shared listing schema, in the order records are written.
@@ -60,12 +60,12 @@ LISTING_COLUMNS = [
     ("inspection_value", "int"),
 ]
 LISTING_KEY = ["scraped_from", "country", "scraped_listing_id"]
-KINDS = ["currency_marker", "country_alias", "magnitude", "synonym", "picture_drop", "sentinel", "code", "glossary", "make"]
+KINDS = ["currency_marker", "country_alias", "magnitude", "synonym", "picture_drop", "sentinel", "code", "glossary", "make", "token"]
 
 META = ["capture_id", "request_key", "site", "market", "url", "fetched_at", "context"]
 
 RECORD_TYPE = (
-    "struct<source:string, title:string, price_text:string, old_price:string, currency:string, "
+    "struct<source:string, title:string, price_text:string, price:decimal(18,2), old_price:string, currency:string, "
     "listing_id:string, dealer_id:string, dealer_name:string, sold:boolean, equipment:array<string>, "
     "pictures:array<string>, description:string, transmission_code:string, region_code:string, "
     "mileage:string, inspection_description:string, inspection_date:timestamp, inspection_value:int>"
@@ -95,7 +95,8 @@ def html_rows(caps: DataFrame, sites: DataFrame) -> DataFrame:
     parsed = parse_pages(html)
     p = F.col("page")
     rec = _record(
-        source=F.lit("html"), title=p["title"], price_text=trim_ws(p["price_content"]), old_price=p["old_price"],
+        source=F.lit("html"), title=p["title"], price_text=trim_ws(p["price_content"]),
+        price=trim_ws(p["price_content"]).try_cast("decimal(18,2)"), old_price=p["old_price"],
         dealer_id=trim_ws(p["dealer_id"]), dealer_name=p["dealer_name"], sold=p["sold"], equipment=p["equipment"],
         pictures=F.transform(p["gallery"], full_size), description=p["description"],
     )
@@ -123,6 +124,8 @@ def json_rows(caps: DataFrame, sites: DataFrame) -> DataFrame:
     ))
     rec = _record(
         source=F.lit("json"), title=vget(r, "$.title", "string"), price_text=vtext(r, "$.price"),
+        # A number is a plain decimal; a text is in the site's format.
+        price=F.when(F.schema_of_variant(vget(r, "$.price")) != "STRING", vtext(r, "$.price").try_cast("decimal(18,2)")),
         currency=vget(r, "$.currency", "string"), listing_id=vtext(r, "$.id"),
         dealer_id=vtext(r, "$.dealer.id"), dealer_name=vtext(r, "$.dealer.name"), equipment=features,
         pictures=gallery_of(r), transmission_code=vtext(r, "$.transmissionCode"),
@@ -213,20 +216,28 @@ def type_listings(pivoted: DataFrame, sites: DataFrame, profile: DataFrame) -> D
     desc = rec["description"]
     text = lambda f: collapse_spaces(F.col(f"f_{f}"))
     colour_line = description_value(desc, "colour")
-    title_parts = split_title(rec["title"])
     dict_parts = split_make_model(rec["title"], F.col("rules_make"))
+    # A Chinese title names the year with 款 and puts make and model before it.
+    is_cjk = F.coalesce(rec["title"].rlike("[0-9]{4}款"), F.lit(False))
+    latin, cjk = split_title(rec["title"]), split_cjk_title(rec["title"])
+    title_parts = {
+        name: F.when(is_cjk, F.nullif(cjk[name], F.lit(""))).otherwise(F.coalesce(dict_parts[name], latin[name]))
+        for name in ("make", "model")
+    }
+    title_year = F.when(is_cjk, cjk["year"]).otherwise(latin["year"])
+    mileage = F.aggregate(F.col("rules_token"), rec["mileage"], lambda text, r: F.replace(text, r["pattern"], r["value"]))
     # 1. texts: description lines fill mileage, body and fuel gaps; a colour line overrides
     df = df.withColumns({
-        "t_odometer": F.coalesce(F.col("f_odometer"), rec["mileage"], description_value(desc, "mileage")),
+        "t_odometer": F.coalesce(F.col("f_odometer"), mileage, description_value(desc, "mileage")),
         "t_body": F.coalesce(text("body_type"), description_value(desc, "body")),
         "t_fuel": F.coalesce(text("fuel"), description_value(desc, "fuel")),
         "t_colour": F.coalesce(
             F.when(colour_line.isNotNull(), F.array_join(F.slice(F.split(colour_line, r"(?U)\s+"), 1, 2), " ")),
             trim_ws(F.substring_index(text("exterior_color"), " - ", 1)),
         ),
-        "t_make": F.coalesce(text("make"), dict_parts["make"], title_parts["make"]),
-        "t_model": F.coalesce(text("model"), dict_parts["model"], title_parts["model"]),
-        "t_year": F.coalesce(first_year(F.col("f_year")), title_parts["year"]),
+        "t_make": F.coalesce(text("make"), title_parts["make"]),
+        "t_model": F.coalesce(text("model"), title_parts["model"]),
+        "t_year": F.coalesce(first_year(F.col("f_year")), title_year),
         "t_price": F.coalesce(F.col("f_price"), rec["price_text"]),
         "t_equipment": F.coalesce(rec["equipment"], F.array().cast("array<string>")),
         "t_desc": collapse_spaces(desc),
@@ -243,7 +254,9 @@ def type_listings(pivoted: DataFrame, sites: DataFrame, profile: DataFrame) -> D
         "p_odo_value": odo_value, "p_odo_unit": odo_unit,
         "p_disp": eng["displacement"], "p_units": eng["units"], "p_block": eng["block"], "p_cyl": eng["cylinders"],
         "p_city": city, "p_state": state,
-        "p_shown": amount(trim_ws(F.col("t_price")), g, d),
+        "p_shown": F.when(F.col("f_price").isNull() & rec["price"].isNotNull(), rec["price"]).otherwise(
+            amount(trim_ws(F.col("t_price")), g, d)
+        ),
         "p_old": amount(rec["old_price"], g, d),
         "p_marker": first_rule(F.col("rules_currency_marker"), lambda r: F.col("t_price").contains(r["pattern"]))["value"],
         "p_json_currency": F.coalesce(
@@ -255,6 +268,7 @@ def type_listings(pivoted: DataFrame, sites: DataFrame, profile: DataFrame) -> D
         "p_4wd": _synonym(equipment, "drive_train"),
         "p_doors": first_integer(F.col("f_doors")),
         "p_seats": first_integer(F.col("f_seats")),
+        "p_year": first_year(F.col("f_year")),
         "p_reg_year": first_year(F.col("f_registration_year")),
         "p_listing_id": F.coalesce(
             F.when(F.col("id_rule") == "json", rec["listing_id"]),
@@ -328,7 +342,7 @@ def type_listings(pivoted: DataFrame, sites: DataFrame, profile: DataFrame) -> D
         return F.when(bad, F.struct(F.lit(field).alias("field"), F.col(raw).alias("raw"), F.lit("unparsed").alias("reason")))
 
     errors = F.array_compact(F.array(
-        failed("year", "f_year", "t_year"),
+        failed("year", "f_year", "p_year"),
         failed("registration_year", "f_registration_year", "p_reg_year"),
         failed("doors", "f_doors", "p_doors"),
         failed("seats", "f_seats", "p_seats"),

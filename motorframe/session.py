@@ -28,8 +28,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a bare local test session, a fresh folder is
-    created and registered so that ``DataFrame.checkpoint()`` works.
+    Only when neither is set and the session is local, a fresh folder is created and
+    registered so that ``DataFrame.checkpoint()`` works. On a cluster, executors would
+    not share it, so the setting is required there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -37,6 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     own = tempfile.mkdtemp(prefix="motorframe-")
     spark.conf.set("spark.checkpoint.dir", own)
     spark.sparkContext.setCheckpointDir(own)

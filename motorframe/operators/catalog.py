@@ -73,6 +73,20 @@ def write_catalog_json(catalog: DataFrame, path: str) -> None:
     out.write.mode("overwrite").option("ignoreNullFields", "true").json(path)
 
 
+def catalog_lines(catalog: DataFrame) -> DataFrame:
+    """``make, model, year`` and ``line``, the record as one JSON object without its null members."""
+    date = F.date_format("scraped_date", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("scraped_date")
+    record = F.struct(*KEY, "catalog_id", "catalog_url", date, "color_data")
+    return catalog.select(*KEY, F.to_json(record).alias("line"))
+
+
+def export_catalog(catalog: DataFrame, path: str) -> DataFrame:
+    """Write the catalogue's lines as text, replacing an earlier export, and return what was written."""
+    catalog_lines(catalog).select("line").write.mode("overwrite").text(path)
+    lines = catalog.sparkSession.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    return lines.select(F.from_json("line", "make string, model string, year int").alias("key"), "line").select("key.*", "line")
+
+
 # -- facets -----------------------------------------------------------------------------------
 
 def drop_wildcard_members(facets: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from motorframe.operators import (
-    catalog, discovery, enrich, mapping, normalize, pages, provenance, quality, records,
+    catalog, discovery, enrich, mapping, monitor, normalize, pages, provenance, quality, records,
 )
 from motorframe.session import run_folder
 from motorframe.sources import captures as caps
@@ -39,6 +39,11 @@ def map_labels_exact(spark, root):
     return mapping.map_labels_exact(t.spec_pairs, t.label_rules).select("record_key", "pos", "site", "field", "value")
 
 
+def unmapped_labels(spark, root):
+    t = _t(spark, root)
+    return monitor.unmapped_labels(t.spec_pairs, t.label_rules)
+
+
 def map_labels_contains(spark, root):
     t = _t(spark, root)
     return mapping.map_labels_contains(t.spec_pairs, t.label_rules)
@@ -345,6 +350,17 @@ def listing_price_changes(spark, root):
     return pages.listing_price_changes(_t(spark, root).captures)
 
 
+def listing_history(spark, root):
+    t = _t(spark, root)
+    return monitor.listing_history(t.captures, t.sites, t.label_rules, t.lexicon)
+
+
+def paint_catalog_export(spark, root):
+    """The colour catalogue written as JSON lines; returns the lines."""
+    folder = run_folder(spark, "paint_catalog_export")
+    return catalog.export_catalog(catalog.build_color_catalog(_t(spark, root).paints), f"{folder}/lines")
+
+
 # -- JSON records ------------------------------------------------------------------------------------------
 
 def explode_api_records(spark, root):

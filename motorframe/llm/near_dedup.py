@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorframe.llm.tables import stored
@@ -31,7 +31,8 @@ from motorframe.llm.text_bytes import PLACE, blocks, mixed, shingles, text_buffe
 WIDTH = 5
 PERCENT = 80
 BANDS, BAND_ROWS = 40, 6
-BLOCK_CLASSES = 256
+#: Members of a family that one task holds, and others that it compares with them.
+BLOCK_CLASSES, BLOCK_VISITORS = 256, 512
 
 
 def permuted(x: np.ndarray) -> np.ndarray:
@@ -135,7 +136,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 class Block:
     """Some classes of a family, searchable by shingle."""
 
-    def __init__(self, key: tuple[int, int]):
+    def __init__(self, key: list[int]):
         self.key = key
         self.nodes, self.groups, self.sets = [], [], []
         self.items = None
@@ -168,22 +169,34 @@ def links_across(families: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
     ``families`` has ``family, node, component``. Members of a family are dealt over blocks.
     Those outside its largest component visit every block, where they are compared with its
-    members. A task holds one block at a time, and visitors pass through it one by one.
+    members. Many visitors are split over copies of the block, so that no task gets all of them.
     """
     counts = families.groupBy("family", "component").agg(F.count("*").alias("n"))
     split = (
         counts.groupBy("family")
-        .agg(F.count("*").alias("parts"), F.sum("n").alias("members"), F.max_by("component", "n").alias("largest"))
-        .where("parts > 1")
-        .select("family", "largest", F.ceil(F.col("members") / BLOCK_CLASSES).cast("int").alias("blocks"))
-    )
-    members = families.join(split, "family").join(sets, "node")
-    home = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    residents = members.withColumn("block", home).withColumn("visits", F.lit(False))
-    visitors = members.where(F.col("component") != F.col("largest")).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        .agg(F.sum("n").alias("members"), F.max("n").alias("most"), F.max_by("component", "n").alias("largest"))
+        .where("members > most")
+        .select(
+            "family",
+            "largest",
+            F.ceil(F.col("members") / BLOCK_CLASSES).cast("int").alias("blocks"),
+            F.ceil((F.col("members") - F.col("most")) / BLOCK_VISITORS).cast("int").alias("copies"),
+        )
     )
-    columns = ["family", "block", "visits", "node", "component", "items"]
+    # Joining two stored tables lets Spark split a large family between tasks.
+    members = families.join(stored(split, "split-families"), "family").join(sets, "node")
+
+    def one_of(parts: str) -> Column:
+        return F.pmod(F.xxhash64("node", F.lit(parts)), F.col(parts)).cast("int")
+
+    def each_of(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+    residents = members.withColumn("block", one_of("blocks")).withColumn("copy", each_of("copies"))
+    residents = residents.withColumn("visits", F.lit(False))
+    visitors = members.where(F.col("component") != F.col("largest"))
+    visitors = visitors.withColumn("copy", one_of("copies")).withColumn("block", each_of("blocks"))
+    columns = ["family", "block", "copy", "visits", "node", "component", "items"]
     dealt = residents.select(columns).union(visitors.withColumn("visits", F.lit(True)).select(columns))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,12 +204,12 @@ def links_across(families: DataFrame, sets: DataFrame, percent: int) -> DataFram
         for batch in batches:
             values, at = lists(batch.column("items"))
             found = []
-            for row, (family, number, visits, node, group) in enumerate(
+            for row, (*key, visits, node, group) in enumerate(
                 zip(*(batch.column(name).to_pylist() for name in columns[:-1]))
             ):
                 items = values[at[row] : at[row + 1]]
-                if block is None or block.key != (family, number):
-                    block = Block((family, number))
+                if block is None or block.key != key:
+                    block = Block(key)
                 if not visits:
                     block.add(node, group, items.copy())
                 elif block.nodes:
@@ -206,8 +219,8 @@ def links_across(families: DataFrame, sets: DataFrame, percent: int) -> DataFram
             )
 
     return (
-        dealt.repartition("family", "block")
-        .sortWithinPartitions("family", "block", "visits")
+        dealt.repartition("family", "block", "copy")
+        .sortWithinPartitions("family", "block", "copy", "visits")
         .mapInArrow(compare, "a long, b long")
     )
 

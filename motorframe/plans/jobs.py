@@ -247,11 +247,11 @@ def plan_crawl_frontier(spark, root):
     """The frontier; it is also written as a requests table for the fetcher."""
     t = _t(spark, root)
     out = run_folder(spark, "plan_crawl_frontier")
-    frontier = discovery.plan_crawl_frontier(t.captures, t.searches)
-    frontier.write.mode("overwrite").parquet(f"{out}/frontier")
+    discovery.found_pages(t.captures, t.searches).write.mode("overwrite").parquet(f"{out}/frontier")
     written = spark.read.parquet(f"{out}/frontier")
-    discovery.frontier_requests(written, t.sites).write.mode("overwrite").parquet(f"{out}/requests")
-    return written
+    requests = discovery.frontier_requests(written, t.captures, t.searches, t.sites)
+    requests.write.mode("overwrite").parquet(f"{out}/requests")
+    return written.select("url", "site", "source")
 
 
 # -- captures ---------------------------------------------------------------------------------------
@@ -488,8 +488,8 @@ def listing_rejects(spark, root):
 def frontier_requests(spark, root):
     """The crawl frontier as rows of the requests table, keyed by a fingerprint of method, URL and body."""
     t = _t(spark, root)
-    frontier = discovery.plan_crawl_frontier(t.captures, t.searches)
-    return discovery.frontier_requests(frontier, t.sites)
+    found = discovery.found_pages(t.captures, t.searches)
+    return discovery.frontier_requests(found, t.captures, t.searches, t.sites)
 
 
 def stream_listings(spark, root):

@@ -16,7 +16,9 @@ from urllib.parse import urljoin
 import duckdb
 import pytest
 
+from motorframe.operators import discovery
 from motorframe.plans import jobs
+from motorframe.sources.tables import Tables
 
 START_TAG = re.compile(r"<a\b[^>]*>", re.I)
 ATTR = r"""\b{name}\s*=\s*(?:"([^"]*)"|'([^']*)')"""
@@ -144,3 +146,18 @@ def test_crawl_frontier(spark, folder):
     want = sorted((u, s, names[r]) for u, (r, s) in best.items())
     got = sorted(tuple(row) for row in jobs.plan_crawl_frontier(spark, folder).collect())
     assert got == want
+
+
+def test_frontier_requests_continue_the_crawl_graph(spark, sf001):
+    """Appended to the request log, a found page lies one step below the page that named it."""
+    tables = Tables(spark, sf001)
+    found = jobs.frontier_requests(spark, sf001).cache()
+    assert found.where("discovered_at is null").count() == 0
+    linked = found.where("kind = 'detail'")
+    assert linked.count() > 0 and linked.where("parent_key is null").count() == 0
+    depths = discovery.request_depths(tables.requests.unionByName(found)).select("request_key", "depth").cache()
+    log = tables.requests.select("request_key").distinct()
+    new = linked.join(log, "request_key", "left_anti").select("request_key", "parent_key")
+    child, parent = depths.toDF("request_key", "depth"), depths.toDF("parent_key", "above")
+    pairs = new.join(child, "request_key").join(parent, "parent_key")
+    assert pairs.count() > 0 and pairs.where("depth != above + 1").count() == 0

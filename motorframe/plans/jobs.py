@@ -257,13 +257,9 @@ def plan_crawl_frontier(spark, root):
 # -- captures ---------------------------------------------------------------------------------------
 
 def ingest_captures(spark, root):
-    """The usable/quarantine split; usable and quarantined captures are written as two tables."""
-    t = _t(spark, root)
-    out = run_folder(spark, "ingest_captures")
-    usable, quarantined = caps.split_usable(t.captures)
-    usable.write.mode("overwrite").parquet(f"{out}/usable")
-    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return caps.ingest_captures(t.captures)
+    """Write each capture once, usable and quarantined ones apart; returns the split without bodies."""
+    written = caps.ingest_captures(_t(spark, root).captures, run_folder(spark, "ingest_captures"))
+    return written.select("capture_id", "request_key", "site", "kind", "fetched_at", "usable", "reason")
 
 
 def capture_health_by_site(spark, root):
@@ -434,7 +430,7 @@ def build_listings(spark, root):
     out = run_folder(spark, "build_listings")
     typed = pipeline.build_listings(t.captures, t.sites, t.label_rules, t.lexicon, t.requests)
     write_listings(typed, f"{out}/listings", batch_id="all")
-    written = spark.read.parquet(f"{out}/listings")
+    written = spark.read.schema(typed.schema).parquet(f"{out}/listings")
     pipeline.rejects_of(written).write.mode("overwrite").parquet(f"{out}/rejects")
     return pipeline.listing_table(written)
 
@@ -498,10 +494,10 @@ def stream_listings(spark, root):
     t = _t(spark, root)
     out = run_folder(spark, "stream_listings")
     streams.stream_listings(
-        _stream_source(spark, root, "captures"), t.sites, t.label_rules, t.lexicon, t.requests,
+        _stream_source(spark, root, "captures"), t.sites, t.label_rules, t.lexicon,
         f"{out}/listings", f"{out}/checkpoint",
     )
-    return streams.streamed_listings(spark, f"{out}/listings")
+    return streams.streamed_listings(spark, f"{out}/listings", t.requests)
 
 
 def export_listings_json(spark, root):
@@ -518,22 +514,11 @@ def export_listings_json(spark, root):
 
 
 def upsert_listings(spark, root):
-    """Detail captures merged into a keyed listings table (newest capture wins)."""
-    from pyspark.sql import functions as F
-
-    from motorframe.plans.sinks import merge_listings
+    """Detail captures merged into a keyed listings table, by day; the newest capture wins."""
+    from motorframe.plans.sinks import merge_by_day
 
     t = _t(spark, root)
     out = run_folder(spark, "upsert_listings")
-    ids = provenance.derive_listing_ids(t.captures, t.sites).where(F.col("listing_id").isNotNull())
-    caps = provenance.detail_captures(t.captures.select("capture_id", "kind", "status", "url", "fetched_at"))
-    sites = t.sites.select("site", "source_name", "market")
-    rows = ids.join(caps, "capture_id").join(sites, "site").select(
-        F.col("source_name").alias("scraped_from"), F.col("market").alias("country"),
-        F.col("listing_id").alias("scraped_listing_id"), "capture_id",
-        F.col("url").alias("vehicle_url"), F.col("fetched_at").alias("scraped_date"),
-    )
-    merge_listings(f"{out}/listings", rows)
-    return spark.read.parquet(f"{out}/listings").select(
-        "scraped_from", "country", "scraped_listing_id", "capture_id", "vehicle_url", "scraped_date"
-    )
+    pages = provenance.listing_pages(t.captures, t.sites)
+    pages.write.parquet(f"{out}/pages")
+    return merge_by_day(f"{out}/listings", spark.read.schema(pages.schema).parquet(f"{out}/pages"))

@@ -38,7 +38,7 @@ from motorframe.operators.payloads import json_records, vget, vtext
 from motorframe.operators.provenance import context_value, discovery_edges, listing_id
 from motorframe.operators.quality import is_sentinel, sentinel_rules
 from motorframe.operators.records import gallery_of, split_cjk_title, utc_timestamp
-from motorframe.sources.captures import split_usable
+from motorframe.sources.captures import usable_captures
 
 # The shared listing schema, in the order records are written.
 LISTING_COLUMNS = [
@@ -139,6 +139,9 @@ def json_rows(caps: DataFrame, sites: DataFrame) -> DataFrame:
         lambda a: F.struct(vtext(a, "$.name").alias("label"), vtext(a, "$.value").alias("value"),
                            vtext(a, "$.unit").alias("unit")),
     )
+    # A record of a result page has a page of its own, which the API serves beside its search.
+    own_url = F.concat(F.regexp_extract("url", "^([^?#]*/)", 1), F.lit("items/"), vtext(r, "$.id"))
+    recs = recs.withColumn("url", F.when(F.col("kind") == "api", F.coalesce(own_url, "url")).otherwise(F.col("url")))
     return recs.select(
         F.concat_ws("/", F.col("capture_id").cast("string"), F.col("record_pos").cast("string")).alias("record_key"),
         *META, "record_pos", rec.alias("rec"), pairs.cast(PAIRS_TYPE).alias("pairs"),
@@ -216,10 +219,12 @@ def type_listings(pivoted: DataFrame, sites: DataFrame, profile: DataFrame) -> D
     desc = rec["description"]
     text = lambda f: collapse_spaces(F.col(f"f_{f}"))
     colour_line = description_value(desc, "colour")
-    dict_parts = split_make_model(rec["title"], F.col("rules_make"))
+    # The result page that led here showed a title and a price, which fill in for missing ones.
+    title = F.coalesce(F.nullif(rec["title"], F.lit("")), context_value(F.col("context"), "title"))
+    dict_parts = split_make_model(title, F.col("rules_make"))
     # A Chinese title names the year with 款 and puts make and model before it.
-    is_cjk = F.coalesce(rec["title"].rlike("[0-9]{4}款"), F.lit(False))
-    latin, cjk = split_title(rec["title"]), split_cjk_title(rec["title"])
+    is_cjk = F.coalesce(title.rlike("[0-9]{4}款"), F.lit(False))
+    latin, cjk = split_title(title), split_cjk_title(title)
     title_parts = {
         name: F.when(is_cjk, F.nullif(cjk[name], F.lit(""))).otherwise(F.coalesce(dict_parts[name], latin[name]))
         for name in ("make", "model")
@@ -238,7 +243,9 @@ def type_listings(pivoted: DataFrame, sites: DataFrame, profile: DataFrame) -> D
         "t_make": F.coalesce(text("make"), title_parts["make"]),
         "t_model": F.coalesce(text("model"), title_parts["model"]),
         "t_year": F.coalesce(first_year(F.col("f_year")), title_year),
-        "t_price": F.coalesce(F.col("f_price"), rec["price_text"]),
+        "t_price": F.coalesce(
+            F.col("f_price"), F.nullif(rec["price_text"], F.lit("")), context_value(F.col("context"), "price")
+        ),
         "t_equipment": F.coalesce(rec["equipment"], F.array().cast("array<string>")),
         "t_desc": collapse_spaces(desc),
         "t_vin": trim_ws(F.col("f_vin")),
@@ -362,7 +369,7 @@ def build_listings(
     sites: DataFrame,
     label_rules: DataFrame,
     lexicon: DataFrame,
-    requests: DataFrame,
+    requests: DataFrame | None = None,
     hooks: Sequence[Callable[[DataFrame], DataFrame]] = (),
     latest_only: bool = True,
 ) -> DataFrame:
@@ -371,9 +378,10 @@ def build_listings(
     ``hooks`` are DataFrame-to-DataFrame steps applied to the typed listings, the
     place for an unusual site's own rule.  ``latest_only`` keeps one row per
     listing key, the newest capture; without it every record read is a row,
-    repeated captures included.
+    repeated captures included.  ``requests`` supplies the discovering page's city;
+    without them, ``with_discovery_city`` can add it later.
     """
-    usable, _ = split_usable(captures, dedupe=False)
+    usable = usable_captures(captures)
     profile = site_profile(sites, lexicon, KINDS)
     rows = html_rows(usable, sites).unionByName(json_rows(usable, sites))
     pivoted = pivot_records(rows, label_rules, sentinel_rules(sites, lexicon))
@@ -383,12 +391,16 @@ def build_listings(
     if latest_only:
         order = F.struct("scraped_date", "capture_id", "record_key")
         typed = typed.groupBy(*LISTING_KEY).agg(F.max_by(F.struct(*typed.columns), order).alias("l")).select("l.*")
-    # the discovering index page's city for listings that have none
+    if requests is not None:
+        typed = with_discovery_city(typed, requests)
+    return typed.select(*[n for n, _ in LISTING_COLUMNS], "capture_id", "record_key", "request_key", "site", "errors")
+
+
+def with_discovery_city(listings: DataFrame, requests: DataFrame) -> DataFrame:
+    """Give listings without a city that of the index page which led to them."""
     edges = discovery_edges(requests.select("request_key", "parent_key", "discovered_at", "context"))
-    typed = typed.join(edges, "request_key", "left").withColumn(
-        "city", F.coalesce(F.col("city"), context_value(F.col("edge.context"), "city"))
-    ).drop("edge")
-    return typed.select(*[n for n, _ in LISTING_COLUMNS], "capture_id", "record_key", "site", "errors")
+    city = F.coalesce(F.col("city"), context_value(F.col("edge.context"), "city"))
+    return listings.join(edges, "request_key", "left").withColumn("city", city).drop("edge")
 
 
 def rejects_of(listings: DataFrame) -> DataFrame:

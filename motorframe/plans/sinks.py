@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from motorframe.session import ensure_checkpoint_dir
+from motorframe.sources.captures import utc_day
 
 
 def write_listings(listings: DataFrame, path: str, batch_id: str) -> None:
-    """Write one batch under ``batch_id``, partitioned by batch and country.
+    """Write one batch under ``batch_id``, sorted by country so that readers skip other countries.
 
-    Dynamic partition overwrite replaces exactly this batch's partitions, so a
-    rerun of the batch (or a retried stream micro-batch) leaves one copy.
+    Dynamic partition overwrite replaces exactly this batch, so a rerun of it (or a retried
+    stream micro-batch) leaves one copy. Country is not a partition: a rerun that moves a
+    listing to another country would leave the old copy behind.
     """
-    out = listings.withColumn("batch_id", F.lit(batch_id))
     (
-        out.write.mode("overwrite")
+        listings.withColumn("batch_id", F.lit(batch_id))
+        .sortWithinPartitions("country")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", "country")
+        .partitionBy("batch_id")
         .parquet(path)
     )
 
@@ -47,6 +54,7 @@ def export_json(listings: DataFrame, path: str) -> None:
 
 UPSERT_KEY = ["scraped_from", "country", "scraped_listing_id"]
 UPSERT_COLUMNS = UPSERT_KEY + ["capture_id", "vehicle_url", "scraped_date"]
+MERGE_DAYS = 31
 
 
 def newest_per_key(rows: DataFrame) -> DataFrame:
@@ -59,6 +67,25 @@ def newest_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
+def listings_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The keyed table, read with a declared schema, since an empty table has no files to take one from."""
+    return spark.read.schema(schema).parquet(path).select(*UPSERT_COLUMNS)
+
+
+def merge_by_day(table_path: str, rows: DataFrame, days: int = MERGE_DAYS) -> DataFrame:
+    """Merge ``rows`` in batches of whole UTC days, oldest first; returns the table.
+
+    A daily run has one batch. A backfill takes ``days`` at once, because every merge
+    rewrites the countries it touches. ``rows`` is read once per batch, so pass a stored table.
+    """
+    day = F.unix_date(utc_day(F.col("scraped_date")))
+    first, last = rows.agg(F.min(day), F.max(day)).first()
+    number = F.coalesce(F.floor((day - F.lit(first)) / days), F.lit(0))
+    for batch in range(((last or 0) - (first or 0)) // days + 1):
+        merge_listings(table_path, rows.where(number == batch))
+    return listings_table(rows.sparkSession, table_path, rows.schema)
+
+
 def merge_listings(table_path: str, batch: DataFrame) -> None:
     """Merge ``batch`` into the keyed table at ``table_path`` (parquet, partitioned by country).
 
@@ -70,19 +97,17 @@ def merge_listings(table_path: str, batch: DataFrame) -> None:
     another order gives the same table.
     """
     spark = batch.sparkSession
-    from motorframe.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     batch = batch.select(*UPSERT_COLUMNS)
     try:
-        current = spark.read.parquet(table_path).select(*UPSERT_COLUMNS)
-        touched = batch.select("country").distinct()
-        current = current.join(touched, "country", "left_semi")
-        rows = current.unionByName(batch)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
+        current = listings_table(spark, table_path, batch.schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
         rows = batch
+    else:
+        touched = F.broadcast(batch.select(F.col("country").alias("touched")).distinct())  # one row per country
+        rows = current.join(touched, F.col("country").eqNullSafe(F.col("touched")), "left_semi").unionByName(batch)
     merged = newest_per_key(rows).checkpoint()
     (
         merged.write.mode("overwrite")

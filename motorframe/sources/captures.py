@@ -6,17 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorframe.functions.text import is_blank
-from motorframe.sources.tables import SCHEMAS
-
-CAPTURE_SCHEMA = SCHEMAS["captures"]
-
-
-def scan_captures(spark, path: str, fmt: str = "parquet") -> DataFrame:
-    """Stored responses under ``path`` with the declared capture schema (no inference)."""
-    reader = spark.read.schema(CAPTURE_SCHEMA)
-    if fmt == "binaryFile":
-        raise ValueError("binary captures need a layout; store them as parquet or JSON lines")
-    return reader.format(fmt).load(path)
 
 
 def distinct_captures(captures: DataFrame) -> DataFrame:
@@ -45,30 +34,26 @@ def quarantine_reason(status: Column, content_type: Column, body: Column) -> Col
     )
 
 
-def ingest_captures(captures: DataFrame) -> DataFrame:
-    """One row per distinct capture with ``usable`` and the quarantine ``reason``.
+def ingest_captures(captures: DataFrame, path: str) -> DataFrame:
+    """Write each capture once, with ``usable`` and the quarantine ``reason``, and read the table back.
 
-    The reason is computed on every row first and repeats are dropped from the
-    small result rows, so bodies are not shuffled.
+    The table is partitioned by ``usable``, so readers of usable captures never open
+    quarantined ones. This is the one job that shuffles page bodies to drop repeats; the
+    written table needs no further deduplication.
     """
     reason = quarantine_reason(F.col("status"), F.col("content_type"), F.col("body"))
-    tagged = captures.select(
-        "capture_id", "request_key", "site", "kind", "fetched_at",
-        reason.isNull().alias("usable"), reason.alias("reason"),
-    )
-    return distinct_captures(tagged)
+    tagged = distinct_captures(captures).withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
+    tagged.write.partitionBy("usable").parquet(path)
+    return captures.sparkSession.read.schema(tagged.schema).parquet(path)
 
 
-def split_usable(captures: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(usable captures with all columns, quarantined captures with their reason).
+def usable_captures(captures: DataFrame) -> DataFrame:
+    """The captures without a quarantine reason, repeated rows included.
 
-    ``dedupe=False`` keeps repeated rows, for consumers whose keyed results do not
-    change with exact copies (and that should not shuffle bodies).
+    For consumers whose keyed results do not change with exact copies, so that page
+    bodies need no shuffle.
     """
-    caps = distinct_captures(captures) if dedupe else captures
-    reason = quarantine_reason(F.col("status"), F.col("content_type"), F.col("body"))
-    tagged = caps.withColumn("reason", reason)
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+    return captures.where(quarantine_reason(F.col("status"), F.col("content_type"), F.col("body")).isNull())
 
 
 def capture_health_by_site(captures: DataFrame) -> DataFrame:

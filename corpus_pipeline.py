@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorframe.llm.exact_dedup import exact_duplicates
+from motorframe.llm.exact_dedup import ascii_lower, exact_duplicates
 from motorframe.llm.language import UNDETERMINED, fit_languages, identified
 from motorframe.llm.mixing import mixed_sources
 from motorframe.llm.near_dedup import near_duplicates
@@ -21,15 +21,22 @@ from motorframe.llm.tables import stored
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, or between two languages; fill in a missing ``lang``."""
-    named = identified(docs, fit_languages(docs))
+    own = {name: f"_own_{name}" for name in ("lang_pred", "score", "ambiguous") if name in docs.columns}
+    named = identified(docs.withColumnsRenamed(own), fit_languages(docs))
     clear = named.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous"))
-    return clear.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    filled = clear.withColumn("lang", F.coalesce("lang", "lang_pred")).drop("lang_pred", "score", "ambiguous")
+    return filled.withColumnsRenamed({kept: name for name, kept in own.items()}).select(docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts, and one row of each document."""
-    kept = exact_duplicates(docs, keep="smallest").where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of each group of equal texts, and one of its rows.
+
+    Rows are told apart by identifier and text, so an identifier that two texts share loses neither.
+    """
+    same = ["doc_id", "_digest"]
+    kept = exact_duplicates(docs, keep="smallest").where("kept").select("doc_id", F.col("text_sha256").alias("_digest"))
+    digest = F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256)
+    return docs.withColumn("_digest", digest).join(kept, same, "left_semi").dropDuplicates(same).select(docs.columns)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

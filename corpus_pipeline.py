@@ -3,15 +3,15 @@
 Each stage takes the session, the documents that the one before it kept, and the folder of the
 input tables. Its result is written as Parquet in the shared folder and read again, so a lost
 executor costs one stage at most. All stages but the last return the columns of ``documents``.
-Documents are followed by ``doc_id``; rows without one are dropped by the second stage.
+``doc_id`` may be missing or shared: stages tell rows apart by a number of their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorframe.llm.exact_dedup import ascii_lower, exact_duplicates
+from motorframe.llm.exact_dedup import exact_duplicates
 from motorframe.llm.language import UNDETERMINED, fit_languages, identified
 from motorframe.llm.mixing import mixed_sources
 from motorframe.llm.near_dedup import near_duplicates
@@ -22,33 +22,50 @@ from motorframe.llm.tables import stored
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, or between two languages; fill in a missing ``lang``."""
     own = {name: f"_own_{name}" for name in ("lang_pred", "score", "ambiguous") if name in docs.columns}
-    named = identified(docs.withColumnsRenamed(own), fit_languages(docs))
+    model = fit_languages(docs.withColumn("doc_id", F.xxhash64("doc_id", "text")))  # a sample also where identifiers are missing
+    named = identified(docs.withColumnsRenamed(own), model)
     clear = named.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous"))
     filled = clear.withColumn("lang", F.coalesce("lang", "lang_pred")).drop("lang_pred", "score", "ambiguous")
     return filled.withColumnsRenamed({kept: name for name, kept in own.items()}).select(docs.columns)
 
 
-def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts, and one of its rows.
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number of each row. It is stored, so that every later read sees the same numbers."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def preference() -> Column:
+    """Order in which rows are kept: the smallest ``doc_id`` first, rows without one last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
 
-    Rows are told apart by identifier and text, so an identifier that two texts share loses neither.
-    """
-    same = ["doc_id", "_digest"]
-    kept = exact_duplicates(docs, keep="smallest").where("kept").select("doc_id", F.col("text_sha256").alias("_digest"))
-    digest = F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256)
-    return docs.withColumn("_digest", digest).join(kept, same, "left_semi").dropDuplicates(same).select(docs.columns)
+
+def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row of each group of equal texts."""
+    rows = numbered(docs)
+    groups = exact_duplicates(rows.select(preference().alias("doc_id"), "text"), keep="smallest")
+    return rows.join(groups.where("kept").select("doc_id._row"), "_row", "left_semi").select(docs.columns)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near-duplicates."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id"
+    )
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(preference()).alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents, so that every source reaches its target."""
-    copies = mixed_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    """Repeat or leave out documents, so that every source reaches its target.
+
+    The draw depends on identifier and text, not on the row's number, so reruns agree.
+    """
+    rows = numbered(docs)
+    named = rows.select(F.col("_row").alias("doc_id"), "source", "text", F.xxhash64("doc_id", "text").alias("_draw"))
+    copies = mixed_sources(named, draw_by="_draw").where("copies > 0")
+    copies = copies.select(F.col("doc_id").alias("_row"), F.col("copies").alias("_copies"))
+    repeated = rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(docs.columns)
 
 

@@ -90,25 +90,26 @@ def mixed_sources(
     share: float = SHARE,
     most: float = MOST_EPOCHS,
     seed: int = 7,
+    draw_by: str = "doc_id",
 ) -> DataFrame:
     """How often the mix takes each document: ``doc_id, size, source_size, target, taken, copies``.
 
     Sizes are words; a null text has none, and such documents are never taken. ``taken`` is
     ``size * copies``. The document at the edge of a budget is taken when that brings the
-    source nearer to its target. Keys depend on ``doc_id`` and ``seed``, so reruns agree;
-    rows that repeat a ``doc_id`` share a key and are ordered by size. An empty table gives
-    an empty result.
+    source nearer to its target. Keys depend on the column ``draw_by`` and ``seed``, so reruns
+    agree; rows that repeat its value share a key and are ordered by size. An empty table
+    gives an empty result.
     """
-    rows = docs.select("doc_id", "source", "text")
-    kinds = rows.schema
-    fields = f"doc_id {kinds['doc_id'].dataType.simpleString()}, source string, size long, weight double"
+    rows = docs.select("doc_id", uniform(F.col(draw_by), seed).alias("_draw"), "source", "text")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    fields = f"doc_id {kind}, _draw double, source string, size long, weight double"
     rows = stored(rows.withColumn("source", F.col("source").cast("string")).mapInArrow(measured, fields), "mix-sizes")
     sizes = rows.groupBy("source").agg(F.sum("size").cast("long").alias("source_size"), F.count("*").alias("_rows"))
     goals = targets(sizes.drop("_rows"), weights, share, most)
 
     parts = slice_count(rows.count())
     # 1 - exp(-key) grows with the key and spreads the slices over all rows of a source.
-    key = -F.log(uniform(F.col("doc_id"), seed)) / F.col("weight")
+    key = -F.log("_draw") / F.col("weight")
     drawn = (
         rows.withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")))
         .withColumn("_key", key)

@@ -20,9 +20,14 @@ from motorframe.llm.tables import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, or between two languages; fill in a missing ``lang``."""
+    """Drop documents without a letter, or between two languages; fill in a missing ``lang``.
+
+    Where no text is labelled, there is no language to learn: all texts with a letter stay as they are.
+    """
     own = {name: f"_own_{name}" for name in ("lang_pred", "score", "ambiguous") if name in docs.columns}
     model = fit_languages(docs.withColumn("doc_id", F.xxhash64("doc_id", "text")))  # a sample also where identifiers are missing
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     named = identified(docs.withColumnsRenamed(own), model)
     clear = named.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous"))
     filled = clear.withColumn("lang", F.coalesce("lang", "lang_pred")).drop("lang_pred", "score", "ambiguous")

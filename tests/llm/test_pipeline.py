@@ -38,6 +38,13 @@ def test_stages_keep_clean_documents_and_their_columns(spark):
     assert packed.agg(F.count("*")).first()[0] >= sum(kept["source mix"].values()) > 0
 
 
+def test_unlabelled_documents_stay(spark):
+    texts = [(0, "plain words"), (1, "的"), (2, "12 34 !!"), (3, ""), (4, None), (None, "no number")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    found = dict(corpus_pipeline.STAGES)["language"](spark, docs, "")
+    assert {tuple(r) for r in found.collect()} == {(0, "plain words", None), (1, "的", None), (None, "no number", None)}
+
+
 def test_no_documents_give_no_sequences(spark):
     docs = made(spark).limit(0)
     for _, stage in corpus_pipeline.STAGES:

@@ -21,6 +21,8 @@ from motorframe.llm.text_bytes import SPACE, blocks, text_buffer
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_EPOCHS = 2.0
+#: Weights are told apart by this many steps for each doubling when slices are cut.
+WEIGHT_STEPS = 4
 
 #: Bytes of letters and of characters outside ASCII, which running prose consists of.
 PROSE = np.zeros(256, bool)
@@ -84,6 +86,15 @@ def uniform(row_id: Column, seed: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(row_id, F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
 
 
+def key_share(key: Column, weights: Column) -> Column:
+    """Share of a source's rows whose key is expected below ``key``.
+
+    ``weights`` lists the source's weights with the share of its rows that have each. The
+    result never falls as the key grows, so slices of equal share keep the order of the keys.
+    """
+    return F.aggregate(weights, F.lit(0.0), lambda total, w: total + w["share"] * (1 - F.exp(-key * w["weight"])))
+
+
 def mixed_sources(
     docs: DataFrame,
     weights: Sequence[float] = WEIGHTS,
@@ -108,13 +119,17 @@ def mixed_sources(
     goals = targets(sizes.drop("_rows"), weights, share, most)
 
     parts = slice_count(rows.count())
-    # 1 - exp(-key) grows with the key and spreads the slices over all rows of a source.
-    key = -F.log("_draw") / F.col("weight")
+    rows = rows.withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")))
+    alike = rows.groupBy("_source", F.round(F.log2("weight") * WEIGHT_STEPS).alias("_step"))
+    counts = alike.agg(F.avg("weight").alias("weight"), F.count("*").alias("n"))
+    spread = counts.groupBy("_source").agg(F.collect_list(F.struct("weight", "n")).alias("_w"), F.sum("n").alias("_n"))
+    shares = F.transform("_w", lambda w: F.struct(w["weight"].alias("weight"), (w["n"] / F.col("_n")).alias("share")))
     drawn = (
-        rows.withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")))
-        .withColumn("_key", key)
-        .withColumn("_part", F.floor((1 - F.exp(-F.col("_key"))) * parts).cast("long"))
+        rows.join(stored(spread.select("_source", shares.alias("_weights")), "mix-weights"), "_source")
+        .withColumn("_key", -F.log("_draw") / F.col("weight"))
+        .withColumn("_part", F.floor(key_share(F.col("_key"), F.col("_weights")) * parts).cast("long"))
         .withColumn("_tie", F.monotonically_increasing_id())
+        .drop("_weights")
     )
     drawn = stored(drawn, "mix-keys")
     order = [F.col("_key"), F.col("size"), F.col("_tie")]

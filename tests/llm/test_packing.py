@@ -7,8 +7,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+from motorframe.llm import mixing
 from motorframe.llm.mixing import mixed_sources
 from motorframe.llm.packing import END_OF_TEXT, TOKENIZER_FILE, WordTokenizer, packed_documents, packing_plan
 from motorframe.llm.token_counts import MARK, PIECES_FILE, WordTrie, token_counts, vocabulary
@@ -113,3 +115,20 @@ def test_sources_reach_their_targets(spark, no_docs):
     assert all(abs(taken[source] - target[source]) <= 5 for source in target)
     assert sorted(mix.collect()) == sorted(mixed_sources(docs.repartition(7)).collect())
     assert mixed_sources(no_docs).count() == 0
+
+
+def test_slices_of_a_source_are_even(spark, monkeypatch):
+    kinds = {"words": "word " * 9, "numbers": "a123 " * 9, "symbols": "1234 " * 9}
+    rows = [(n, source, kinds[source]) for n in range(15_000) for source in [list(kinds)[n % 3]]]
+    rows += [(n, "all", list(kinds.values())[n % 3]) for n in range(15_000, 20_000)]
+    seen = []
+    total = mixing.preceding_total
+    monkeypatch.setattr(mixing, "preceding_total", lambda df, *rest: seen.append(df) or total(df, *rest))
+    mixed_sources(spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(4))
+    slices = seen[0].groupBy("_source", "_part").agg(F.count("*").alias("n"), F.min("_key").alias("low"), F.max("_key").alias("high"))
+    found = defaultdict(list)
+    for r in slices.collect():
+        found[r._source].append((r._part, r.low, r.high, r.n))
+    for own in found.values():
+        assert max(n for *_, n in own) < 40  # about ten on average
+        assert all(one[2] <= two[1] for one, two in zip(sorted(own), sorted(own)[1:]))

@@ -7,9 +7,9 @@ ratio of the distance to its nearest one: few for a query inside a cluster, many
 between clusters. The ratio is fitted so that the sample's own neighbours are found. Centroids
 are searched by a graph that links each one with its neighbours and some distant ones.
 
-A query also reads the lists of its nearest vectors in the sample. Their scores bound what a
-result needs, so a block returns only vectors that can still be among the nearest. Lists are cut into blocks, so neither a large cluster nor a vector repeated in a third of all
-rows ends in one task.
+The sample's vectors in the lists that a query reads bound the score that a result needs, so a
+block returns only vectors that can still be among the nearest. Lists are cut into blocks, so
+neither a large cluster nor a vector repeated in a third of all rows ends in one task.
 """
 
 from __future__ import annotations
@@ -80,10 +80,18 @@ class Centroids:
         near = np.take_along_axis(far, order, 1)
         return [lists[keep] for lists, keep in zip(order, near <= COPY_RATIO * near[:, :1] + SLACK)]
 
-    def probes(self, points: np.ndarray) -> list[np.ndarray]:
-        """Lists that each query reads."""
+    def probes(self, points: np.ndarray, held: np.ndarray, least: int) -> np.ndarray:
+        """Whether each query reads each list.
+
+        ``held`` counts vectors known to be in each list. Where the lists within the ratio hold
+        fewer than ``least`` of them, the next nearest lists are read too.
+        """
         far = self.distances(points, self.ratio)
-        return [np.flatnonzero(row <= self.ratio * row.min() + SLACK) for row in far]
+        reads = far <= self.ratio * far.min(axis=1, keepdims=True) + SLACK
+        for row in np.flatnonzero(reads @ held < least):
+            order = np.argsort(((self.points - points[row]) ** 2).sum(axis=1), kind="stable")
+            reads[row, order[np.cumsum(held[order]) - held[order] < least]] = True
+        return reads
 
 
 def halved(points: np.ndarray, parts: int) -> list[np.ndarray]:
@@ -118,7 +126,8 @@ def fit_centroids(sample: np.ndarray, norm: float, lists: int, neighbours: int)
     chain = (np.arange(lists)[:, None] + 1) % lists  # every centroid can be reached
     found.links = np.column_stack([near, distant, chain])
 
-    trial = np.arange(0, len(sample), max(1, len(sample) // 500))
+    distinct = np.unique(sample, axis=0, return_index=True)[1]  # a repeated vector is one trial, not most of them
+    trial = np.random.default_rng(len(sample)).permutation(distinct)[:500]
     scores = sample[trial] @ sample.T
     scores[np.arange(len(trial)), trial] = -np.inf
     best = np.argsort(-scores, axis=1)[:, : min(neighbours, len(sample) - 1)]
@@ -146,19 +155,19 @@ def rounded_down(score: np.ndarray) -> np.ndarray:
     return score - 1e-9 * np.abs(score) - 1e-300
 
 
-def sample_neighbours(
-    queries: np.ndarray, own: np.ndarray, sample: np.ndarray, ids: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's ``count`` nearest sample rows, and a floor: its true neighbours score no less."""
+def score_floor(
+    queries: np.ndarray, own: np.ndarray, reads: np.ndarray, sample: np.ndarray, ids: np.ndarray, homes: np.ndarray, count: int
+) -> np.ndarray:
+    """A score that at least ``count`` vectors in the lists a query reads are known to reach."""
     if len(ids) <= count:
-        return np.tile(np.arange(len(ids)), (len(queries), 1)), np.full(len(queries), -np.inf)
-    rows, least = [], []
+        return np.full(len(queries), -np.inf)
+    least = []
     for at in range(0, len(queries), 256):
         scores = queries[at : at + 256] @ sample.T
-        scores[own[at : at + 256, None] == ids] = -np.inf
-        rows.append(np.argpartition(scores, -count, axis=1)[:, -count:])
-        least.append(rounded_down(np.take_along_axis(scores, rows[-1], 1).min(axis=1)))
-    return np.concatenate(rows), np.concatenate(least)
+        scores[(own[at : at + 256, None] == ids) | ~reads[at : at + 256, homes]] = -np.inf
+        least.append(np.partition(scores, -count, axis=1)[:, -count])
+    least = np.concatenate(least)
+    return np.where(np.isfinite(least), rounded_down(np.nan_to_num(least)), -np.inf)
 
 
 class Neighbours:
@@ -230,10 +239,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20) ->
                 probes, floor = [[] for _ in homes], np.zeros(len(homes))
                 if len(asks):
                     own = batch.column("vec_id").to_numpy()[asks]
-                    near, floor[asks] = sample_neighbours(table[asks], own, sample, sample_ids, count)
-                    lists = centroids.probes(centroids.as_queries(table[asks]))
-                    for row, others, read in zip(asks, near, lists):
-                        probes[row] = np.union1d(read, sample_homes[others])
+                    held = np.bincount(sample_homes, minlength=len(centroids.points))
+                    reads = centroids.probes(centroids.as_queries(table[asks]), held, count + 1)
+                    floor[asks] = score_floor(table[asks], own, reads, sample, sample_ids, sample_homes, count)
+                    for row, read in zip(asks, reads):
+                        probes[row] = np.flatnonzero(read)
                 columns = [pa.array([list(map(int, x)) for x in lists], pa.list_(pa.int32())) for lists in (homes, probes)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("vec_id"), batch.column("embedding"), pa.array(floor), *columns],

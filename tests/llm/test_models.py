@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from motorframe.llm import vector_search
 from motorframe.llm.language import codewords, document_languages
 from motorframe.llm.quality import document_quality
 from motorframe.llm.vector_search import nearest_neighbours
@@ -72,6 +73,30 @@ def test_neighbours_have_high_recall_and_exact_scores(spark):
     assert nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def recall(spark, table):
+    """Share of the 20 nearest vectors that are found for every twentieth one; all get 20 results."""
+    vectors = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(table)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, 20).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = table[::20] @ table.T
+    scores[np.arange(len(scores)), np.arange(0, len(table), 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert [len(found[i]) for i in range(0, len(table), 20)] == [20] * len(best)
+    return np.mean([len(found[20 * i] & set(near.tolist())) / 20 for i, near in enumerate(best)])
+
+
+def test_posting_lists_alone_decide_what_is_found(spark, monkeypatch):
+    table = np.random.default_rng(6).normal(size=(6000, 8))
+    monkeypatch.setattr(vector_search, "LIST_VECTORS", 30)
+    monkeypatch.setattr(vector_search, "SOUGHT", 0.0)  # reads too few lists, though the sample is the whole table
+    assert recall(spark, table) < 0.9
+    monkeypatch.undo()
+    monkeypatch.setattr(vector_search, "LIST_VECTORS", 30)
+    monkeypatch.setattr(vector_search, "SAMPLE_VECTORS", 1000)
+    assert recall(spark, table) >= 0.95
+
+
 def test_archives_round_trip(spark):
     long = "<html>" + "é" * 100 + "</html>"
     pages = {-5: long, 7: long, 3: long, 4: None, 6: "", 8: "short", 9: "short", 10: "x" * 300_000, 11: "a\r\n\r\nb" * 40}

@@ -3,13 +3,14 @@
 The best split of a word into pieces is found from left to right: the best score of a prefix
 depends on that prefix alone. Distinct words therefore go into a trie, and a prefix that many
 words share is scored once. The node where a word ends stores its number of tokens, which
-every later occurrence looks up.
+every later occurrence looks up. White space beyond the one space before a word is counted too.
 """
 
 from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -21,6 +22,8 @@ MARK = "▁"
 MOST_NODES = 1_000_000
 MOST_WORDS = 1_000_000
 UNKNOWN_PENALTY = 10.0
+#: A word with the space before it, or the white space between two of these.
+PARTS = re.compile(r" ?\S+|\s+(?= \S)|\s+")
 
 
 def vocabulary(path: str) -> dict[str, float]:
@@ -50,8 +53,8 @@ class Node:
 class WordTrie:
     """Counts tokens of words; each distinct prefix is scored once.
 
-    A character that no piece covers becomes one unknown token, at a fixed penalty below the
-    rarest piece. The trie starts anew when it reaches ``MOST_NODES``, which bounds its memory
+    A character that no piece covers is spelled in bytes, one token each, at a fixed penalty
+    below the rarest piece. The trie starts anew when it reaches ``MOST_NODES``, which bounds its memory
     and changes no count.
     """
 
@@ -75,7 +78,8 @@ class WordTrie:
         for end, letter in enumerate(word, 1):
             following = node.next.get(letter)
             if following is None:
-                best, tokens = node.score + self.scores.get(letter, self.unknown), node.tokens + 1
+                best = node.score + self.scores.get(letter, self.unknown)
+                tokens = node.tokens + (1 if letter in self.scores else len(letter.encode()))
                 for length in self.lengths.get(word[max(0, end - 2) : end], ()):
                     if length > end:
                         break
@@ -98,8 +102,9 @@ def word_trie(path: str) -> tuple[WordTrie, dict[str, int]]:
 def token_counts(docs: DataFrame, pieces_dir: str | None = None) -> DataFrame:
     """``doc_id, n_words, n_tokens`` of every row, over its whole text.
 
-    Words are separated by white space, and each carries the vocabulary's mark for a word's
-    start. A null or blank text has no words and no tokens. ``pieces_dir`` holds the vocabulary
+    Words are separated by white space. A space, and the start of the text, is the vocabulary's
+    mark and belongs to the word after it; all other white space has tokens of its own. A null
+    or empty text has no tokens. ``pieces_dir`` holds the vocabulary
     on every executor and defaults to the environment variable TOKENIZER_DIR.
     """
     path = os.path.join(pieces_dir or os.environ["TOKENIZER_DIR"], PIECES_FILE)
@@ -109,12 +114,13 @@ def token_counts(docs: DataFrame, pieces_dir: str | None = None) -> DataFrame:
         for batch in batches:
             words, tokens = [], []
             for text in batch.column("text"):
-                found = (text.as_py() or "").split()
+                text = text.as_py() or ""
+                found = PARTS.findall(" " + text) if text else []
                 if len(known) > MOST_WORDS:
                     known.clear()
-                for word in set(found).difference(known):
-                    known[word] = trie.count(MARK + word)
-                words.append(len(found))
+                for part in set(found).difference(known):
+                    known[part] = trie.count(part.replace(" ", MARK))
+                words.append(len(text.split()))
                 tokens.append(sum(map(known.__getitem__, found)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(words, pa.int64()), pa.array(tokens, pa.int64())],

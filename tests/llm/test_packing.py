@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from motorframe.llm import mixing
@@ -88,10 +89,19 @@ def test_token_counts_equal_a_unigram_model(docs, no_docs, texts):
     rows = {r.doc_id: r for r in token_counts(docs).collect()}
     for doc_id, text in texts.items():
         found = (text or "").split()
-        assert (rows[doc_id].n_words, rows[doc_id].n_tokens) == (len(found), sum(trie.count(MARK + w) for w in found))
+        blank = 4 if text == " \n\t " else 0  # two spaces, a line break, a tab, a space
+        assert (rows[doc_id].n_words, rows[doc_id].n_tokens) == (len(found), blank + sum(trie.count(MARK + w) for w in found))
     assert token_counts(no_docs).count() == 0
 
 
+def test_white_space_and_rare_characters_count_as_the_vocabulary_spells_them(spark):
+    encoder = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE))
+    scraps = ["a b", "a  b", "a    b", " a", "a ", "a\nb", "a\n\n  b", "a \n b", "a\tb", "a\u3000b", "  ", "\n", "的鿿", "a 鿿 b", ""]
+    docs = spark.createDataFrame(list(enumerate(scraps)), "doc_id long, text string")
+    found = {scraps[r.doc_id]: r.n_tokens for r in token_counts(docs).collect()}
+    assert found == {text: len(encoder.encode(text)) for text in scraps}
+
+
 def test_sources_reach_their_targets(spark, no_docs):
     sizes = {None: 40, "a": 400, "b": 4000, "c": 4000, "d": 100}
     rows, number = [], 0

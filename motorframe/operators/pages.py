@@ -266,11 +266,11 @@ def split_title(title: Column) -> dict[str, Column]:
     tokens = F.filter(F.split(trim_ws(title), r"(?U)\s+"), lambda t: t != "")
     first = F.try_element_at(tokens, F.lit(1))
     has_year = F.coalesce(first.rlike("^[0-9]{4}$"), F.lit(False))
-    rest = F.when(has_year, F.slice(tokens, 2, 1 << 20)).otherwise(tokens)
+    rest = F.when(has_year, F.slice(tokens, F.lit(2), F.size(tokens))).otherwise(tokens)
     return {
         "year": F.when(has_year, first.cast("int")),
         "make": F.try_element_at(rest, F.lit(1)),
-        "model": F.when(F.size(rest) > 1, F.array_join(F.slice(rest, 2, 1 << 20), " ")),
+        "model": F.when(F.size(rest) > 1, F.array_join(F.slice(rest, F.lit(2), F.size(rest)), " ")),
     }
 
 

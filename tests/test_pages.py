@@ -166,6 +166,16 @@ def test_wildcards_and_catalogue(spark):
     assert cat.catalog_url.endswith("Model=A4&Year=2020")
 
 
+def test_long_titles_are_read_to_their_end(spark):
+    words = (1 << 20) + 5
+    titles = spark.range(1).select(
+        F.concat(F.lit("2019 Ford "), F.repeat(F.lit("x "), F.col("id").cast("int") + words), F.lit("end")).alias("title")
+    )
+    model = titles.select(pages.split_title(F.col("title"))["model"].alias("model"))
+    found = model.select(F.length("model"), F.right("model", F.lit(3))).first()
+    assert tuple(found) == (2 * words + 3, "end")
+
+
 def test_parse_of_independent_pages(spark, sf001):
     """The parser on pages it was not written for: every h1 and every complete link is read."""
     rows = spark.read.parquet(f"{sf001}/pages.parquet").select("url", "html").collect()

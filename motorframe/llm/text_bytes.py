@@ -19,7 +19,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 _draw = np.random.default_rng(20_260_301)
-BYTE_CODE = _draw.integers(1, 1 << 63, 256, dtype=np.uint64)[LOWER]
+EXACT_CODE = _draw.integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_CODE = EXACT_CODE[LOWER]
 PLACE = _draw.integers(1, 1 << 63, 1024, dtype=np.uint64) | np.uint64(1)
 FIRST, SECOND = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
 
@@ -49,8 +50,10 @@ def blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all lower-cased words (A-Z only), and where each text's words begin.
+def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = BYTE_CODE) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words, and where each text's words begin.
+
+    Words are lower-cased (A-Z only), or taken as they are with ``EXACT_CODE`` for ``codes``.
 
     ``data`` holds the texts one after the other, ``offsets`` their bounds in it. A text
     above the block size is hashed piece by piece, cut between words.
@@ -62,13 +65,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
             while cut < len(data) and not SPACE[data[cut]]:
                 cut += 1
             cuts.append(cut)
-        parts = [_hashes(data[a:b], np.array([0, b - a]))[0] for a, b in zip(cuts, cuts[1:])]
+        parts = [_hashes(data[a:b], np.array([0, b - a]), codes)[0] for a, b in zip(cuts, cuts[1:])]
         words = np.concatenate(parts)
         return words, np.array([0, len(words)])
-    return _hashes(data, offsets)
+    return _hashes(data, offsets, codes)
 
 
-def _hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hashes(data: np.ndarray, offsets: np.ndarray, byte_codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     solid = ~SPACE[data]
@@ -82,7 +85,7 @@ def _hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     lengths = np.diff(starts, append=len(at))
     place = np.arange(len(at)) - np.repeat(starts, lengths)
-    codes = BYTE_CODE[data[at]] * PLACE[place & 1023]
+    codes = byte_codes[data[at]] * PLACE[place & 1023]
     if lengths.max() > 1024:
         codes *= (place >> 10).astype(np.uint64) * np.uint64(2) + np.uint64(1)
     return mixed(np.add.reduceat(codes, starts)), np.searchsorted(at[starts], offsets)

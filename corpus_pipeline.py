@@ -3,11 +3,15 @@
 Each stage takes the session, the documents that the one before it kept, and the folder of the
 input tables. Its result is written as Parquet in the shared folder and read again, so a lost
 executor costs one stage at most. All stages but the last return the columns of ``documents``.
-``doc_id`` may be missing or shared: stages tell rows apart by a number of their own.
+``doc_id`` may be missing or shared: stages tell rows apart by their place in the stored files.
+Tables that a stage writes on its way are deleted once the next one begins, which reads its result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +20,26 @@ from motorframe.llm.language import UNDETERMINED, fit_languages, identified
 from motorframe.llm.mixing import mixed_sources
 from motorframe.llm.near_dedup import near_duplicates
 from motorframe.llm.packing import packed_documents
-from motorframe.llm.tables import stored
+from motorframe.llm.tables import discard, noted, numbered, stored
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+#: Tables that the stages of this process wrote on their way and have not deleted yet.
+leftovers: list[str] = []
+
+
+def tidy(stage: Stage) -> Stage:
+    """Let ``stage`` delete the leftovers of the one before, whose result is stored by now."""
 
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        discard(spark, leftovers, reader=docs)
+        with noted(leftovers):
+            return stage(spark, docs, sf_dir)
 
+    return run_stage
+
+
+@tidy
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, or between two languages; fill in a missing ``lang``.
 
@@ -34,16 +55,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return filled.withColumnsRenamed({kept: name for name, kept in own.items()}).select(docs.columns)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """Add ``_row``, a number of each row. It is stored, so that every later read sees the same numbers."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-
-
 def preference() -> Column:
     """Order in which rows are kept: the smallest ``doc_id`` first, rows without one last."""
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
 
 
+@tidy
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of equal texts."""
     rows = numbered(docs)
@@ -51,6 +68,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return rows.join(groups.where("kept").select("doc_id._row"), "_row", "left_semi").select(docs.columns)
 
 
+@tidy
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near-duplicates."""
     rows = numbered(docs)
@@ -61,6 +79,7 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
+@tidy
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents, so that every source reaches its target.
 
@@ -74,6 +93,7 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return repeated.select(docs.columns)
 
 
+@tidy
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Places of all document pieces in sequences of 4,096 tokens."""
     return packed_documents(docs)
@@ -93,4 +113,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+    discard(spark, leftovers, reader=docs)
     return docs

@@ -14,6 +14,7 @@ from motorframe.llm import (
     mixing,
     near_dedup,
     packing,
+    passages,
     quality,
     sharding,
     token_counts,
@@ -74,3 +75,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document."""
     return language.document_languages(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is passages of 400 bytes or more that other places repeat."""
+    return passages.passage_digests(passages.without_repeats(table(spark, folder, "documents")))

@@ -29,10 +29,10 @@ def bounded_broadcast(df: DataFrame, *sources: DataFrame, max_rows: int = MAX_BR
 
     ``sources`` are the rule tables ``df`` is derived from.  A rule for all sites is
     copied to each of them, so a derived table can hold as much as the product of
-    its sources, and that is what is checked.  Beyond the bound Spark plans an
-    ordinary shuffled join.
+    its sources.  If even that is small, ``df`` itself need not be counted.  Beyond
+    the bound Spark plans an ordinary shuffled join.
     """
-    if prod(max(1, rows_up_to(s, max_rows)) for s in sources or (df,)) <= max_rows:
+    if prod(max(1, rows_up_to(s, max_rows)) for s in sources or (df,)) <= max_rows or rows_up_to(df, max_rows) <= max_rows:
         return F.broadcast(df)
     return df
 

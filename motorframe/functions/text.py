@@ -42,6 +42,17 @@ def collapse_spaces(col: Column) -> Column:
     return trim_ws(F.regexp_replace(col, r"(?U)\s+", " "))
 
 
+def utc_iso(ts: Column) -> Column:
+    """A timestamp as UTC text with six decimals and no zone, whatever the session's time zone."""
+    micros = F.unix_micros(ts)
+    day, rest = F.floor(micros / F.lit(86_400_000_000)).cast("int"), F.pmod(micros, F.lit(86_400_000_000))
+    clock = F.format_string(
+        "%02d:%02d:%02d.%06d",
+        F.floor(rest / 3_600_000_000), F.floor(rest / 60_000_000) % 60, F.floor(rest / 1_000_000) % 60, rest % 1_000_000,
+    )
+    return F.concat(F.date_from_unix_date(day).cast("string"), F.lit("T"), clock)
+
+
 @pandas_udf(StringType())
 def html_unescape(values: pd.Series) -> pd.Series:
     """Decode HTML character references (named, decimal and hex), Arrow-batched."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motorframe.functions.text import utc_iso
+
 KEY = ["make", "model", "year"]
 ALL_MODELS = "All Models"
 ALL_MAKES = "All makes"
@@ -69,13 +71,13 @@ def build_color_catalog(paints: DataFrame) -> DataFrame:
 
 def write_catalog_json(catalog: DataFrame, path: str) -> None:
     """JSON lines, one record per key; null values are omitted by the JSON writer."""
-    out = catalog.withColumn("scraped_date", F.date_format("scraped_date", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+    out = catalog.withColumn("scraped_date", utc_iso(F.col("scraped_date")))
     out.write.mode("overwrite").option("ignoreNullFields", "true").json(path)
 
 
 def catalog_lines(catalog: DataFrame) -> DataFrame:
     """``make, model, year`` and ``line``, the record as one JSON object without its null members."""
-    date = F.date_format("scraped_date", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("scraped_date")
+    date = utc_iso(F.col("scraped_date")).alias("scraped_date")
     record = F.struct(*KEY, "catalog_id", "catalog_url", date, "color_data")
     return catalog.select(*KEY, F.to_json(record).alias("line"))
 

@@ -8,7 +8,8 @@ filtering, rule joins, typing) is done by built-in Spark expressions.
 
 Element semantics, shared by all jobs:
   * texts have character references decoded and surrounding white space removed;
-  * a table or list cell whose end tag is missing ends at the next tag;
+  * a table cell or list item may hold whole tables and lists;
+  * a table cell whose end tag is missing ends at the next tag, a list item at the next item or the list's end;
   * an element whose start tag is cut off by a truncated body does not count;
   * "class list has X" means X is one of the white-space separated class names.
 """
@@ -57,18 +58,31 @@ PAGE_TYPE = T.StructType(
             "links",
             T.ArrayType(
                 T.StructType(
-                    [T.StructField("href", T.StringType()), T.StructField("url", T.StringType())]
+                    [
+                        T.StructField("href", T.StringType()), T.StructField("url", T.StringType()),
+                        T.StructField("title", T.StringType()), T.StructField("price_text", T.StringType()),
+                    ]
                 )
             ),
         ),
         T.StructField("pager_labels", T.ArrayType(T.StringType())),
         T.StructField("pager_next", T.StringType()),
         T.StructField("pages_text", T.StringType()),
+        T.StructField(
+            "marked_rows",
+            T.ArrayType(
+                T.StructType(
+                    [T.StructField("label", T.StringType()), T.StructField("value", T.StringType())]
+                )
+            ),
+        ),
+        T.StructField("ticked", T.ArrayType(T.StringType())),
     ]
 )
 
-# Tags that end an open cell or list item whose own end tag is missing.
-_CELL_BREAKS = {"td", "th", "tr", "li", "table", "thead", "tbody", "tfoot", "ul", "ol"}
+# Tags that end an open cell or list item whose own end tag is missing, and those that hold such elements.
+_CELL_BREAKS = {"td": {"td", "th", "tr", "thead", "tbody", "tfoot"}, "li": {"li"}}
+_HOLDERS = {"td": {"table"}, "li": {"ul", "ol"}}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
@@ -77,23 +91,45 @@ def _classes(attrs: dict) -> list[str]:
 
 
 class _Capture:
-    """Text collected for one element until its end tag; a cell also ends at the next cell, row or list tag."""
+    """Text collected for one element until its end tag.
 
-    __slots__ = ("tag", "depth", "parts", "done", "cell", "raw")
+    A table cell whose end tag is missing keeps the text before its first inner tag. With ``whole``,
+    an element that the page's end cuts off gives no text.
+    """
+
+    __slots__ = ("tag", "depth", "parts", "done", "cell", "raw", "whole", "first", "inner")
 
-    def __init__(self, tag: str, done, cell: bool = False, raw: bool = False):
+    def __init__(self, tag: str, done, cell: bool = False, raw: bool = False, whole: bool = False):
         self.tag = tag
         self.depth = 1
         self.parts: list[str] = []
         self.done = done
-        self.cell = cell
+        self.cell = ("li" if tag == "li" else "td") if cell else None
         self.raw = raw
+        self.whole = whole
+        self.first: int | None = None  # parts before the first inner tag
+        self.inner = 0  # open tables or lists inside the cell
 
-    def text(self) -> str:
-        joined = "".join(self.parts)
+    def text(self, ended: bool = True) -> str:
+        joined = "".join(self.parts if ended or self.cell == "li" else self.parts[: self.first])
         return joined if self.raw else joined.strip()
 
 
+class _Card:
+    """One entry of a result page: an element of class ``card``, and the price found in it."""
+
+    __slots__ = ("tag", "depth", "price", "priced")
+
+    def __init__(self, tag: str | None):
+        self.tag = tag
+        self.depth = 1
+        self.price: str | None = None
+        self.priced = False
+
+    def set_price(self, text: str) -> None:
+        self.price = text or None
+
+
 class PageReader(HTMLParser):
     """Walks one page and fills the fields of ``PAGE_TYPE``."""
 
@@ -108,6 +144,12 @@ class PageReader(HTMLParser):
         self.seen: set[str] = set()
         self._container_tag: dict[str, str] = {}
         self.row: dict | None = None
+        self.cards: list[_Card] = []
+        self.priced_links: list[tuple[dict, _Card]] = []
+        self.boxes: list[dict] = []
+        self.box_labels: dict[str, str] = {}
+        self.marked_label: str | None = None
+        self.open_label: dict | None = None
 
     # -- container bookkeeping -------------------------------------------------
     def _enter(self, name: str, tag: str) -> bool:
@@ -122,10 +164,15 @@ class PageReader(HTMLParser):
     def _inside(self, name: str) -> bool:
         return self.open.get(name, 0) > 0
 
-    def _close_cells(self) -> None:
-        for cap in [c for c in self.caps if c.cell]:
+    def _close_cells(self, tag: str | None = None) -> None:
+        """End the cells that ``tag`` cuts off, or all at the end of the page."""
+        for cap in [c for c in self.caps if c.cell and (tag is None or not c.inner and tag in _CELL_BREAKS[c.cell])]:
             self.caps.remove(cap)
-            cap.done(cap.text())
+            cap.done(cap.text(ended=False))
+
+    def _in_cell(self, kind: str) -> bool:
+        """Inside a table of a table cell, or a list of a list item, whose content is text of that cell."""
+        return any(cap.cell == kind and cap.inner for cap in self.caps)
 
     def _finish_row(self) -> None:
         row = self.row
@@ -147,11 +194,18 @@ class PageReader(HTMLParser):
     # -- parser callbacks -------------------------------------------------------
     def handle_starttag(self, tag, attrs):
         a = dict(attrs)
-        if tag in _CELL_BREAKS:
-            self._close_cells()
+        self._close_cells(tag)
+        if tag == "a":  # links do not nest
+            self._end_links()
         for cap in self.caps:
+            if cap.first is None:
+                cap.first = len(cap.parts)
+            if cap.cell and tag in _HOLDERS[cap.cell]:
+                cap.inner += 1
             if cap.tag == tag and tag not in _VOID:
                 cap.depth += 1
+        for card in self.cards:
+            card.depth += card.tag == tag and tag not in _VOID
         for name, depth in list(self.open.items()):
             if depth > 0 and self._container_tag[name] == tag and tag not in _VOID:
                 self.open[name] = depth + 1
@@ -177,7 +231,7 @@ class PageReader(HTMLParser):
         elif tag == "nav" and "pager" in cls and self._enter("pager", "nav"):
             out["pager_labels"] = []
 
-        if self._inside("specs"):
+        if self._inside("specs") and not self._in_cell("td"):
             if tag == "tr":
                 self._finish_row()
                 self.row = {}
@@ -186,7 +240,7 @@ class PageReader(HTMLParser):
                 if key not in self.row:
                     row = self.row
                     self.caps.append(_Capture(tag, lambda t, r=row, k=key: r.__setitem__(k, t), cell=True))
-        if tag == "li":
+        if tag == "li" and not self._in_cell("li"):
             for name, key in (("labels", "spec_labels"), ("values", "spec_values")):
                 if self._inside(name):
                     lst = out[key]
@@ -218,7 +272,11 @@ class PageReader(HTMLParser):
                 if href and not href.lower().startswith("javascript:"):
                     if out["links"] is None:
                         out["links"] = []
-                    out["links"].append({"href": href, "url": self._resolved(href)})
+                    link = {"href": href, "url": self._resolved(href)}
+                    out["links"].append(link)
+                    if self.cards:
+                        self.priced_links.append((link, self.cards[-1]))
+                    self.caps.append(_Capture("a", lambda t, l=link: l.__setitem__("title", t or None), whole=True))
             if self._inside("pager"):
                 if "next" in cls and out["pager_next"] is None and a.get("href") is not None:
                     out["pager_next"] = self._resolved(a.get("href").strip())
@@ -232,26 +290,77 @@ class PageReader(HTMLParser):
                 _Capture(tag, lambda t: out.__setitem__("sold", out["sold"] or t.lower() == "sold"))
             )
 
+        if "card" in cls and tag not in _VOID:
+            self.cards.append(_Card(tag))
+        if "card-price" in cls and self.cards and not self.cards[-1].priced and tag not in _VOID:
+            self.cards[-1].priced = True
+            self.caps.append(_Capture(tag, self.cards[-1].set_price, whole=True))
+        self._read_marks(tag, a, cls)
+
+    def _end_links(self) -> None:
+        for cap in [c for c in self.caps if c.tag == "a" and c.whole]:
+            self.caps.remove(cap)
+            cap.done(cap.text())
+
+    def _read_marks(self, tag: str, a: dict, cls: list[str]) -> None:
+        """Specifications held in ``title`` attributes, and boxes with the text of their label.
+
+        A label holds its box, or names the box's id. A label without a value is dropped.
+        """
+        out = self.out
+        if "spec-label" in cls and a.get("title") is not None:
+            self.marked_label = a["title"].strip()
+        elif "spec-value" in cls and a.get("title") is not None and self.marked_label is not None:
+            out["marked_rows"] = out["marked_rows"] or []
+            out["marked_rows"].append({"label": self.marked_label, "value": a["title"].strip()})
+            self.marked_label = None
+        if tag == "label":
+            box = {"id": a.get("for"), "text": None}
+            self.caps.append(_Capture("label", lambda t, b=box: self._label(b, t)))
+            self.open_label = box
+        elif tag == "input" and (a.get("type") or "").lower() == "checkbox" and "checked" in a:
+            around = [cap for cap in self.caps if cap.tag == "label"]
+            box = self.open_label if around else {"id": a.get("id"), "text": None}
+            self.boxes.append(box)
+
+    def _label(self, box: dict, text: str) -> None:
+        box["text"] = text
+        if box["id"] is not None:
+            self.box_labels.setdefault(box["id"], text)
+
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in _VOID:
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        if tag in _CELL_BREAKS:
-            self._close_cells()
         for cap in list(self.caps):
-            if cap.tag == tag:
+            if cap.first is None and cap.tag != tag:
+                cap.first = len(cap.parts)
+            if cap.cell and tag in _HOLDERS[cap.cell]:
+                cap.inner -= 1
+                if cap.inner < 0:  # the end of the table or list that holds the cell
+                    self.caps.remove(cap)
+                    cap.done(cap.text(ended=False))
+                    continue
+            if cap.tag == tag and not cap.inner:
+                cap.depth = 1 if cap.cell else cap.depth
                 cap.depth -= 1
                 if cap.depth == 0:
                     self.caps.remove(cap)
                     cap.done(cap.text())
+        if tag in ("tr", "thead", "tbody", "tfoot"):
+            self._close_cells(tag)
+        for card in list(self.cards):
+            card.depth -= card.tag == tag
+            if not card.depth:
+                self.cards.remove(card)
         for name, depth in list(self.open.items()):
             if depth > 0 and self._container_tag[name] == tag:
                 self.open[name] = depth - 1
                 if name == "specs" and depth - 1 == 0:
                     self._finish_row()
-        if tag == "tr" and self._inside("specs"):
+        if tag == "tr" and self._inside("specs") and not self._in_cell("td"):
             self._finish_row()
 
     def handle_data(self, data):
@@ -261,8 +370,13 @@ class PageReader(HTMLParser):
     def result(self) -> dict:
         self._close_cells()
         for cap in self.caps:  # a page cut off inside an element keeps the text so far
-            cap.done(cap.text())
+            if not cap.whole:
+                cap.done(cap.text())
         self.caps = []
+        for link, card in self.priced_links:
+            link["price_text"] = card.price
+        texts = [self.box_labels.get(box["id"]) if box["text"] is None else box["text"] for box in self.boxes]
+        self.out["ticked"] = [text for text in texts if text is not None]
         if self._inside("specs"):
             self._finish_row()
         return self.out

@@ -310,12 +310,9 @@ def listing_price_changes(captures: DataFrame) -> DataFrame:
     priced = pages.select(
         "capture_id", "request_key", "fetched_at", trim_ws(F.col("page.price_content")).alias("pc")
     ).where(F.col("pc").rlike("^[0-9]+$"))
+    priced = priced.withColumn("price", F.col("pc").try_cast("decimal(18,2)")).where(F.col("price").isNotNull())
     # copies of a capture share its request, so one shuffle serves the copies and the window
-    priced = (
-        priced.repartition("request_key")
-        .dropDuplicates(["request_key", "capture_id"])
-        .withColumn("price", F.col("pc").cast("decimal(18,2)"))
-    )
+    priced = priced.repartition("request_key").dropDuplicates(["request_key", "capture_id"])
     w = Window.partitionBy("request_key").orderBy("fetched_at", "capture_id")
     pairs = priced.select(
         "request_key",

@@ -149,7 +149,7 @@ def normalize_inspections(captures: DataFrame, sites: DataFrame) -> DataFrame:
         "capture_id", "record_pos",
         F.when(has, report).alias("inspection_description"),
         F.when(has, utc_timestamp(vtext(F.col("rec"), "$.inspection.date"))).alias("inspection_date"),
-        F.when(has, F.bround(score, 0).cast("int")).alias("inspection_value"),
+        F.when(has, F.bround(score, 0).try_cast("int")).alias("inspection_value"),
     )
     return once(result, "capture_id", "record_pos")
 
@@ -231,14 +231,19 @@ def split_cjk_titles(captures: DataFrame, sites: DataFrame) -> DataFrame:
     return once(result, "capture_id", "record_pos")
 
 
+def own_tokens(lexicon: DataFrame) -> DataFrame:
+    """The lexicon without token rules that name no site or no digits: codes are a site's own."""
+    return lexicon.where((F.col("kind") != "token") | F.col("site").isNotNull() & F.col("value").isNotNull())
+
+
 def substitute_tokens(captures: DataFrame, sites: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Obfuscation codes in mileage texts replaced by their digits (the site's 'token' rows)."""
-    tokened = lexicon.where((F.col("kind") == "token") & F.col("site").isNotNull()).select("site").distinct()
-    recs = records(captures, sites).join(bounded_broadcast(tokened, lexicon), "site", "left_semi")
+    tokens = own_tokens(lexicon).where(F.col("kind") == "token")
+    recs = records(captures, sites).join(bounded_broadcast(tokens.select("site").distinct(), lexicon), "site", "left_semi")
     mileage = vget(F.col("rec"), "$.mileage")
     is_text = F.schema_of_variant(mileage) == "STRING"
     texts = recs.where(mileage.isNotNull() & is_text).withColumn("raw", vget(F.col("rec"), "$.mileage", "string"))
-    prof = with_profile(texts, sites, lexicon, ["token"])
+    prof = with_profile(texts, sites, tokens, ["token"])
     decoded = F.aggregate(
         F.col("rules_token"), F.col("raw"), lambda acc, r: F.replace(acc, r["pattern"], r["value"])
     )

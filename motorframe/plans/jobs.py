@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from motorframe.operators import (
     catalog, discovery, enrich, mapping, monitor, normalize, pages, provenance, quality, records,
 )
-from motorframe.session import run_folder
+from motorframe.session import run_folder, shared_dir
 from motorframe.sources import captures as caps
 from motorframe.sources.tables import Tables
 
@@ -352,9 +352,9 @@ def listing_history(spark, root):
 
 
 def paint_catalog_export(spark, root):
-    """The colour catalogue written as JSON lines; returns the lines."""
-    folder = run_folder(spark, "paint_catalog_export")
-    return catalog.export_catalog(catalog.build_color_catalog(_t(spark, root).paints), f"{folder}/lines")
+    """The colour catalogue written as JSON lines, in place of the last export; returns the lines."""
+    lines = f"{shared_dir(spark)}/motorframe/paint_catalog_export/lines"
+    return catalog.export_catalog(catalog.build_color_catalog(_t(spark, root).paints), lines)
 
 
 # -- JSON records ------------------------------------------------------------------------------------------

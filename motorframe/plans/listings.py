@@ -37,7 +37,7 @@ from motorframe.operators.pages import full_size, page_spec_pairs, split_title
 from motorframe.operators.payloads import json_records, vget, vtext
 from motorframe.operators.provenance import context_value, discovery_edges, listing_id
 from motorframe.operators.quality import is_sentinel, sentinel_rules
-from motorframe.operators.records import gallery_of, split_cjk_title, utc_timestamp
+from motorframe.operators.records import gallery_of, own_tokens, split_cjk_title, utc_timestamp
 from motorframe.sources.captures import usable_captures
 
 # The shared listing schema, in the order records are written.
@@ -68,7 +68,7 @@ RECORD_TYPE = (
     "struct<source:string, title:string, price_text:string, price:decimal(18,2), old_price:string, currency:string, "
     "listing_id:string, dealer_id:string, dealer_name:string, sold:boolean, equipment:array<string>, "
     "pictures:array<string>, description:string, transmission_code:string, region_code:string, "
-    "mileage:string, inspection_description:string, inspection_date:timestamp, inspection_value:int>"
+    "mileage:string, inspection_description:string, inspection_date:timestamp, inspection_value:int, inspection_score:string>"
 )
 
 
@@ -132,7 +132,8 @@ def json_rows(caps: DataFrame, sites: DataFrame) -> DataFrame:
         region_code=vtext(r, "$.regionCode"), mileage=vget(r, "$.mileage", "string"),
         inspection_description=F.when(has_report, report),
         inspection_date=F.when(has_report, utc_timestamp(vtext(r, "$.inspection.date"))),
-        inspection_value=F.when(has_report, F.bround(vget(r, "$.inspection.score", "decimal(38,10)"), 0).cast("int")),
+        inspection_value=F.when(has_report, F.bround(vget(r, "$.inspection.score", "decimal(38,10)"), 0).try_cast("int")),
+        inspection_score=F.when(has_report, vtext(r, "$.inspection.score")),
     )
     pairs = F.transform(
         F.coalesce(vget(r, "$.attributes", "array<variant>"), F.array()),
@@ -346,7 +347,7 @@ def type_listings(pivoted: DataFrame, sites: DataFrame, profile: DataFrame) -> D
 
     def failed(field: str, raw: str, value: str) -> Column:
         bad = F.col(raw).isNotNull() & F.col(value).isNull()
-        return F.when(bad, F.struct(F.lit(field).alias("field"), F.col(raw).alias("raw"), F.lit("unparsed").alias("reason")))
+        return F.when(bad, F.struct(F.lit(field).alias("field"), F.col(raw).cast("string").alias("raw"), F.lit("unparsed").alias("reason")))
 
     errors = F.array_compact(F.array(
         failed("year", "f_year", "p_year"),
@@ -356,6 +357,7 @@ def type_listings(pivoted: DataFrame, sites: DataFrame, profile: DataFrame) -> D
         failed("odometer", "f_odometer", "p_odo_value"),
         failed("price", "f_price", "p_shown"),
         failed("engine", "f_engine", "p_disp"),
+        failed("inspection_value", "rec.inspection_score", "rec.inspection_value"),
     ))
     # 3. typed listing columns
     return df.select(
@@ -381,7 +383,7 @@ def build_listings(
     repeated captures included.  ``requests`` supplies the discovering page's city;
     without them, ``with_discovery_city`` can add it later.
     """
-    usable = usable_captures(captures)
+    usable, lexicon = usable_captures(captures), own_tokens(lexicon)
     profile = site_profile(sites, lexicon, KINDS)
     rows = html_rows(usable, sites).unionByName(json_rows(usable, sites))
     pivoted = pivot_records(rows, label_rules, sentinel_rules(sites, lexicon))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from motorframe.functions.text import utc_iso
 from motorframe.session import ensure_checkpoint_dir
 from motorframe.sources.captures import utc_day
 
@@ -38,7 +39,7 @@ def wire_shape(listings: DataFrame) -> DataFrame:
         elif f.name == "vehicle_options":
             c = F.array_join(c, ",")
         elif f.dataType.typeName() == "timestamp":
-            c = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+            c = utc_iso(c)
         elif f.dataType.typeName() == "decimal":
             c = c.cast("double")
         cols.append(c.alias(f.name))

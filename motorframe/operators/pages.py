@@ -123,6 +123,23 @@ def page_spec_pairs(page: Column) -> Column:
     return F.coalesce(page["spec_rows"], zipped, F.array())
 
 
+def extract_marked_fields(captures: DataFrame) -> DataFrame:
+    """Specifications held in title attributes, and equipment marked by ticked boxes, in page order.
+
+    Specifications have ``part`` 'spec' with label and value, equipment has 'equipment' and a label only.
+    """
+    def part(name: str, items: Column, label, value) -> Column:
+        return F.transform(F.coalesce(items, F.array()), lambda item, i: F.struct(
+            F.lit(name).alias("part"), (i + 1).alias("pos"), label(item).alias("label"), value(item).alias("value")
+        ))
+
+    page = html_pages(captures, html_type=True).select("capture_id", "page")
+    specs = part("spec", F.col("page.marked_rows"), lambda row: row["label"], lambda row: row["value"])
+    boxes = part("equipment", F.col("page.ticked"), lambda text: text, lambda text: F.lit(None).cast("string"))
+    rows = page.select("capture_id", F.explode(F.concat(specs, boxes)).alias("row")).select("capture_id", "row.*")
+    return once(rows, "capture_id", "part", "pos")
+
+
 # -- links -------------------------------------------------------------------------------------
 
 def _links(captures: DataFrame) -> DataFrame:

@@ -49,6 +49,18 @@ def is_object(v: Column) -> Column:
     return vget(v, "$", "map<string,variant>").isNotNull()
 
 
+def listing_object(doc: Column, is_script: Column) -> Column:
+    """The one listing of a detail response's JSON document, or null when it is no object."""
+    found = F.when(is_script, vget(doc, "$.listing")).otherwise(vget(doc, "$.item"))
+    return F.when(is_object(found), found)
+
+
+def json_price(rec: Column) -> Column:
+    """A record's price if it is a JSON number; a text is in the site's format."""
+    is_text = F.schema_of_variant(vget(rec, "$.price")) == "STRING"
+    return F.when(~is_text, vtext(rec, "$.price").try_cast("decimal(18,2)"))
+
+
 def with_layout(captures: DataFrame, sites: DataFrame) -> DataFrame:
     """Captures with their site's ``layout`` (a broadcast join of the fixed sites table)."""
     return captures.join(bounded_broadcast(sites.select("site", "layout"), sites), "site", "left")
@@ -67,12 +79,10 @@ def json_records(captures: DataFrame, sites: DataFrame) -> DataFrame:
         parse_json(F.col("body"))
     )
     caps = caps.withColumn("doc", doc).where(F.col("doc").isNotNull())
-    item = vget(F.col("doc"), "$.item")
-    listing = vget(F.col("doc"), "$.listing")
-    single = F.when(is_script, listing).when(F.col("kind") == "detail", item)
+    single = F.when(F.col("kind") == "detail", listing_object(F.col("doc"), is_script))
     records = (
         F.when(F.col("kind") == "api", vget(F.col("doc"), "$.results", "array<variant>"))
-        .when(single.isNotNull() & is_object(single), F.array(single))
+        .when(single.isNotNull(), F.array(single))
     )
     page = F.when(F.col("kind") == "api", vget(F.col("doc"), "$.page", "int"))
     keep = [c for c in caps.columns if c not in ("body", "doc", "layout")]

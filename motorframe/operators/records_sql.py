@@ -8,7 +8,7 @@ JSON functions.
 # JSON listing records: elements of 'results' of api captures (record_pos = 0-based
 # index), the 'item' object of JSON detail captures and the 'listing' object of the
 # script payload of script-layout sites (record_pos 0).  Status 200, each capture once.
-_RECORDS = r"""
+JSON_RECORDS = r"""
 WITH caps AS (
     SELECT DISTINCT ON (c.capture_id) c.capture_id, c.site, c.market, c.kind, c.body, s.layout
     FROM captures c LEFT JOIN sites s ON s.site = c.site
@@ -50,14 +50,14 @@ records AS (
 )
 """
 
-EXPLODE_API_RECORDS_SQL = _RECORDS + r"""
+EXPLODE_API_RECORDS_SQL = JSON_RECORDS + r"""
 SELECT capture_id, site, market, record_pos, page,
     json_extract_string(rec, '$.id') AS record_id,
     json_extract_string(rec, '$.title') AS title
 FROM records WHERE kind = 'api'
 """
 
-PROJECT_JSON_FIELDS_SQL = _RECORDS + r"""
+PROJECT_JSON_FIELDS_SQL = JSON_RECORDS + r"""
 SELECT capture_id, record_pos, site,
     json_extract_string(rec, '$.id') AS listing_id,
     json_extract_string(rec, '$.title') AS title,
@@ -71,7 +71,7 @@ SELECT capture_id, record_pos, site,
 FROM records
 """
 
-EXPLODE_JSON_ATTRIBUTES_SQL = _RECORDS + r"""
+EXPLODE_JSON_ATTRIBUTES_SQL = JSON_RECORDS + r"""
 SELECT capture_id, record_pos, CAST(i + 1 AS INTEGER) AS pos,
     json_extract_string(rec, '$.attributes[' || i || '].name') AS label,
     json_extract_string(rec, '$.attributes[' || i || '].value') AS value,
@@ -82,7 +82,7 @@ FROM (
 )
 """
 
-MERGE_GALLERIES_SQL = _RECORDS + r"""
+MERGE_GALLERIES_SQL = JSON_RECORDS + r"""
 SELECT capture_id, record_pos,
     CASE
         WHEN len(pics) > 0 THEN pics
@@ -100,7 +100,7 @@ FROM (
 )
 """
 
-NORMALIZE_INSPECTIONS_SQL = _RECORDS + r"""
+NORMALIZE_INSPECTIONS_SQL = JSON_RECORDS + r"""
 SELECT capture_id, record_pos,
     CASE WHEN has_report THEN report END AS inspection_description,
     CASE
@@ -120,7 +120,7 @@ FROM (
 )
 """
 
-DECODE_CATEGORIES_SQL = _RECORDS + r"""
+DECODE_CATEGORIES_SQL = JSON_RECORDS + r"""
 SELECT r.capture_id, r.record_pos,
     (SELECT min(l.value) FROM lexicon l WHERE l.kind = 'code' AND l.site = 'autoruta-cl'
         AND l.field = 'transmission' AND l.pattern = json_extract_string(r.rec, '$.transmissionCode')) AS transmission,
@@ -129,7 +129,7 @@ SELECT r.capture_id, r.record_pos,
 FROM records r WHERE r.site = 'autoruta-cl'
 """
 
-FLATTEN_FEATURE_TREE_SQL = _RECORDS + r"""
+FLATTEN_FEATURE_TREE_SQL = JSON_RECORDS + r"""
 , items AS (
     SELECT capture_id, record_pos, g, c, i,
         json_extract_string(rec, '$.features.groups[' || g || '].name') AS group_name,
@@ -153,7 +153,7 @@ SELECT capture_id, record_pos,
 FROM items
 """
 
-EXTRACT_EMBEDDED_JSON_SQL = _RECORDS.replace("AND kind = 'detail' THEN", "THEN") + r"""
+EXTRACT_EMBEDDED_JSON_SQL = JSON_RECORDS.replace("AND kind = 'detail' THEN", "THEN") + r"""
 SELECT capture_id, site,
     json_extract_string(doc, '$.listing.id') AS listing_id,
     json_extract_string(doc, '$.listing.title') AS title,
@@ -162,7 +162,7 @@ FROM docs WHERE layout = 'script'
 """
 
 # Titles of one Chinese site: '<make> <model> <year>款 ... <n>L|T|cc ... 手动|自动'.
-SPLIT_CJK_TITLES_SQL = _RECORDS + r"""
+SPLIT_CJK_TITLES_SQL = JSON_RECORDS + r"""
 , titled AS (
     SELECT capture_id, record_pos, json_extract_string(rec, '$.title') AS title
     FROM records WHERE site = 'cheche-cn'
@@ -190,10 +190,10 @@ SELECT capture_id, record_pos, make, model, CAST(y AS INTEGER) AS year,
 FROM named WHERE y IS NOT NULL AND make <> ''
 """
 
-SUBSTITUTE_TOKENS_SQL = _RECORDS.replace("WITH caps", "WITH RECURSIVE caps", 1) + r"""
+SUBSTITUTE_TOKENS_SQL = JSON_RECORDS.replace("WITH caps", "WITH RECURSIVE caps", 1) + r"""
 , tokens AS (
     SELECT row_number() OVER (ORDER BY priority, pattern) AS n, pattern, value
-    FROM lexicon WHERE kind = 'token' AND site = 'cheche-cn'
+    FROM lexicon WHERE kind = 'token' AND site = 'cheche-cn' AND value IS NOT NULL
 ),
 mileages AS (
     SELECT capture_id, record_pos, json_extract_string(rec, '$.mileage') AS raw
@@ -209,7 +209,7 @@ SELECT capture_id, record_pos, raw, decoded FROM steps
 WHERE n = (SELECT count(*) FROM tokens)
 """
 
-MATCH_MAKE_DICTIONARY_SQL = _RECORDS + r"""
+MATCH_MAKE_DICTIONARY_SQL = JSON_RECORDS + r"""
 , titled AS (
     SELECT r.capture_id, r.record_pos, json_extract_string(r.rec, '$.title') AS title
     FROM records r JOIN sites s ON s.site = r.site
@@ -241,7 +241,7 @@ SELECT capture_id, record_pos, title,
 FROM matched
 """
 
-UNION_SOURCES_SQL = _RECORDS + r"""
+UNION_SOURCES_SQL = JSON_RECORDS + r"""
 , pages AS (
     SELECT DISTINCT ON (c.capture_id) c.capture_id, c.body
     FROM captures c JOIN sites s ON s.site = c.site

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from motorframe.operators import (
-    catalog, discovery, enrich, mapping, monitor, normalize, pages, provenance, quality, records,
+    cards, catalog, discovery, enrich, mapping, monitor, normalize, pages, provenance, quality, records,
 )
 from motorframe.session import run_folder, shared_dir
 from motorframe.sources import captures as caps
@@ -351,6 +351,24 @@ def listing_history(spark, root):
     return monitor.listing_history(t.captures, t.sites, t.label_rules, t.lexicon)
 
 
+def site_field_coverage(spark, root):
+    """Weekly share of each site's listings that fill a field, to notice a changed layout or a dead rule."""
+    t = _t(spark, root)
+    return monitor.site_field_coverage(t.captures, t.sites, t.label_rules, t.lexicon)
+
+
+def list_result_cards(spark, root):
+    """Listings as result pages show them: own URL, title and price of every card."""
+    t = _t(spark, root)
+    return cards.list_result_cards(t.captures, t.sites)
+
+
+def fill_from_index(spark, root):
+    """Detail pages completed with the title, price and city that their result page showed."""
+    t = _t(spark, root)
+    return cards.fill_from_index(t.captures, t.requests, t.sites, t.lexicon)
+
+
 def paint_catalog_export(spark, root):
     """The colour catalogue written as JSON lines, in place of the last export; returns the lines."""
     lines = f"{shared_dir(spark)}/motorframe/paint_catalog_export/lines"

@@ -16,6 +16,7 @@ _MODULES = (
     "motorframe.operators.crawl_sql",
     "motorframe.operators.records_sql",
     "motorframe.operators.pages_sql",
+    "motorframe.operators.monitor_sql",
 )
 _FOLDERS = ("motorframe.operators",)
 
@@ -25,7 +26,7 @@ def statements() -> dict[str, str]:
     found: dict[str, str] = {}
     for name in _MODULES:
         module = importlib.import_module(name)
-        for attr, value in vars(module).items():
+        for attr, value in vars(module).items():  # a statement built from others is listed where it stands
             if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
                 found[attr[: -len("_SQL")].lower()] = value
     for pkg in _FOLDERS:

@@ -40,12 +40,13 @@ def test_dedup_stream_resumes_without_repeating_a_key(spark, sf001):
     spark.read.parquet(second).write.parquet(f"{source}/b")
     streams.stream_dedup_captures(streams.read_stream(spark, f"{source}/*", "captures"), out, checkpoint)
 
-    written = spark.read.parquet(out)
-    assert written.count() == written.select("request_key").distinct().count()
+    # a key is written again only after the horizon, and read once
+    written = spark.read.parquet(out).groupBy("request_key").agg(F.sort_array(F.collect_list("fetched_at")).alias("times"))
+    assert all(b - a > datetime.timedelta(days=30) for r in written.collect() for a, b in zip(r.times, r.times[1:]))
     caps = Tables(spark, sf001).captures.where(F.col("status") == 200)
     want = {r.request_key for r in caps.select("request_key").distinct().collect()}
     got = streams.deduped(spark, out)
-    assert {r.request_key for r in got.collect()} == want
+    assert sorted(r.request_key for r in got.collect()) == sorted(want)
     # every emitted row is a real successful capture of its key
     real = caps.select("request_key", "capture_id", "fetched_at")
     assert got.join(real, ["request_key", "capture_id", "fetched_at"], "left_anti").count() == 0
@@ -85,3 +86,27 @@ def test_late_files_count_after_a_restart(spark):
     assert sorted(r.request_key for r in streams.deduped(spark, f"{folder}/firsts").collect()) == ["k1", "k2", "k3"]
     status = {r.request_key: (r.status, r.attempts) for r in streams.retry_table(spark, f"{folder}/status").collect()}
     assert status == {"a": ("done", 2), "b": ("retry", 1)}
+
+
+def test_state_is_forgotten_after_the_horizon(spark):
+    """Made-up captures and attempts, months apart: their ids leave the state, and no key is repeated."""
+    folder, start = tempfile.mkdtemp(prefix="stream-horizon-"), datetime.datetime(2026, 3, 1)
+    days = {0: range(0, 50), 80: range(50, 52), 160: range(0, 2), 161: range(0, 2)}
+    left = {}
+    for batch, (day, numbers) in enumerate(days.items()):
+        at = start + datetime.timedelta(days=day)
+        found = [(100 * batch + n, f"k{n}", "s", "XX", "detail", "https://s.example.com/1", 200, "text/html", "x", at, at, None) for n in numbers]
+        tried = [(100 * batch + n, f"k{n}", at, "error", 500, at) for n in numbers]
+        frame(spark, "captures", found).coalesce(1).write.parquet(f"{folder}/captures/{batch}")
+        frame(spark, "attempts", tried).coalesce(1).write.parquet(f"{folder}/attempts/{batch}")
+        for job, table in ((streams.stream_dedup_captures, "captures"), (streams.stream_ingest_captures, "captures"), (streams.stream_retry_status, "attempts")):
+            name = job.__name__
+            query = job(streams.read_stream(spark, f"{folder}/{table}/*", table), f"{folder}/{name}", f"{folder}/{name}-checkpoint")
+            left[name] = [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]]
+    assert left["stream_dedup_captures"] == [2] and left["stream_ingest_captures"] == [4]
+    assert sorted(left["stream_retry_status"]) == [4, 52]  # ids of recent attempts, and counts of all requests
+    firsts = {r.request_key: r.capture_id for r in streams.deduped(spark, f"{folder}/stream_dedup_captures").collect()}
+    assert firsts == {f"k{n}": n if n < 50 else 100 + n for n in range(52)}
+    assert streams.ingested(spark, f"{folder}/stream_ingest_captures").count() == 56
+    status = {r.request_key: r.errors for r in streams.retry_table(spark, f"{folder}/stream_retry_status").collect()}
+    assert status["k0"] == 3 and status["k9"] == 1

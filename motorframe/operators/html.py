@@ -16,6 +16,8 @@ Element semantics, shared by all jobs:
 
 from __future__ import annotations
 
+import json
+import re
 from html.parser import HTMLParser
 from typing import Iterator
 from urllib.parse import urljoin
@@ -77,15 +79,38 @@ PAGE_TYPE = T.StructType(
             ),
         ),
         T.StructField("ticked", T.ArrayType(T.StringType())),
+        T.StructField("hidden_fields", T.MapType(T.StringType(), T.StringType())),
+        T.StructField(
+            "payloads",
+            T.ArrayType(
+                T.StructType(
+                    [T.StructField("form", T.StringType()), T.StructField("text", T.StringType())]
+                )
+            ),
+        ),
     ]
 )
 
 # Tags that end an open cell or list item whose own end tag is missing, and those that hold such elements.
 _CELL_BREAKS = {"td": {"td", "th", "tr", "thead", "tbody", "tfoot"}, "li": {"li"}}
 _HOLDERS = {"td": {"table"}, "li": {"ul", "ol"}}
+# A script statement that gives a variable an object or a list.
+_VARIABLE = re.compile(r"\b(?:var|let|const)\s+[\w$]+\s*=\s*(?=[\[{])")
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
+def _json_variables(script: str) -> list[str]:
+    """The JSON documents that a script assigns to variables, each cut at its matching bracket."""
+    found, at, reader = [], 0, json.JSONDecoder(strict=False)
+    while match := _VARIABLE.search(script, at):
+        try:
+            at = reader.raw_decode(script, match.end())[1]
+            found.append(script[match.end() : at])
+        except (ValueError, RecursionError):  # no JSON: an expression, or a document cut off
+            at = match.end()
+    return found
+
+
 def _classes(attrs: dict) -> list[str]:
     return (attrs.get("class") or "").split()
 
@@ -296,6 +321,20 @@ class PageReader(HTMLParser):
             self.cards[-1].priced = True
             self.caps.append(_Capture(tag, self.cards[-1].set_price, whole=True))
         self._read_marks(tag, a, cls)
+        if tag == "input" and (a.get("type") or "").lower() == "hidden" and a.get("name"):
+            out["hidden_fields"] = out["hidden_fields"] or {}
+            out["hidden_fields"].setdefault(a["name"], a.get("value") or "")
+        if a.get("data-props"):
+            self._payloads("attribute", [a["data-props"]])
+        if tag == "script":
+            nested = a.get("id") == "page-data"
+            self.caps.append(_Capture(
+                "script", lambda t: self._payloads(*(("script", [t]) if nested else ("variable", _json_variables(t)))), raw=True, whole=True
+            ))
+
+    def _payloads(self, form: str, texts: list[str]) -> None:
+        """Note JSON documents that the page carries, by where they stand."""
+        self.out["payloads"] = (self.out["payloads"] or []) + [{"form": form, "text": text} for text in texts]
 
     def _end_links(self) -> None:
         for cap in [c for c in self.caps if c.tag == "a" and c.whole]:

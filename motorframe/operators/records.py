@@ -50,6 +50,27 @@ def extract_embedded_json(captures: DataFrame, sites: DataFrame) -> DataFrame:
     return once(result, "capture_id")
 
 
+def extract_page_payloads(captures: DataFrame) -> DataFrame:
+    """Listing documents in script variables, element attributes, or as text inside another document.
+
+    ``form`` is 'variable', 'attribute', 'nested', or 'script' for a document that stands by itself.
+    Documents without a listing are left out.
+    """
+    from motorframe.operators.pages import html_pages
+
+    found = html_pages(captures, complete=False).select("capture_id", F.explode("page.payloads").alias("payload"))
+    found = found.select("capture_id", "payload.form", parse_json(F.col("payload.text")).alias("outer"))
+    found = found.withColumn("inner", F.when(F.col("form") == "script", vget(F.col("outer"), "$.data", "string")))
+    is_nested, doc = F.col("inner").isNotNull(), F.col("doc")
+    docs = found.withColumn("doc", F.when(is_nested, parse_json(F.col("inner"))).otherwise(F.col("outer")))
+    result = docs.where(is_object(vget(doc, "$.listing"))).select(
+        "capture_id", F.when(is_nested, F.lit("nested")).otherwise(F.col("form")).alias("form"),
+        vtext(doc, "$.listing.id").alias("listing_id"), vget(doc, "$.listing.title", "string").alias("title"),
+        array_size(doc, "$.listing.attributes").alias("n_attributes"),
+    )
+    return once(result, "capture_id", "form")
+
+
 def project_fields(rec: Column) -> dict[str, Column]:
     return {
         "listing_id": vtext(rec, "$.id"),

@@ -33,6 +33,8 @@ from motorframe.llm.tables import preceding_total, slice_count, stored
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 CACHED_PARTS, CACHED_STEMS = 500_000, 1_000_000
+#: Longer parts, such as whole texts without spaces, are tokenised each time. So the caches stay below 0.5 GB.
+CACHED_LENGTH = 48
 
 #: Byte-level vocabularies write a byte without a visible Latin-1 character as the next one from 256 on.
 _HIDDEN = [byte for byte in range(256) if byte < 33 or 126 < byte < 161 or byte == 173]
@@ -188,7 +190,7 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         parts = text.split(" ")
-        new = set(parts).difference(self.parts)
+        new, long = set(parts).difference(self.parts), {}
         if new:
             if len(self.parts) > CACHED_PARTS:
                 self.parts.clear()
@@ -200,7 +202,10 @@ class WordTokenizer:
                 # An accent that lower-casing splits off would join the punctuation.
                 if "<|" in part or not stem[-1:].lower().isalnum():
                     stem = part
-                self.parts[part] = self.ids(stem) + self.ids(part[len(stem) :])
+                known = self.parts if len(part) <= CACHED_LENGTH else long
+                known[part] = self.ids(stem) + self.ids(part[len(stem) :])
+        if long:
+            return b"".join(long[part] if part in long else self.parts[part] for part in parts)
         return b"".join(map(self.parts.__getitem__, parts))
 
     def ids(self, stem: str) -> bytes:
@@ -212,7 +217,9 @@ class WordTokenizer:
                 ids = [token.id for token in self.merges.tokenize(letters)]
             else:
                 ids = self.tokenizer.encode(stem, add_special_tokens=False).ids
-            known = self.stems[word or stem] = pack(f"<{len(ids)}I", *ids)
+            known = pack(f"<{len(ids)}I", *ids)
+            if len(stem) <= CACHED_LENGTH:
+                self.stems[word or stem] = known
         return known
 
 

@@ -21,6 +21,8 @@ PIECES_FILE = "piece_bpe_32k.model"
 MARK = "▁"
 MOST_NODES = 1_000_000
 MOST_WORDS = 1_000_000
+#: Longer words, such as whole texts without spaces, are neither put into the trie nor remembered.
+LONG_WORD = 64
 UNKNOWN_PENALTY = 10.0
 #: A word with the space before it, or the white space between two of these.
 PARTS = re.compile(r" ?\S+|\s+(?= \S)|\s+")
@@ -64,6 +66,7 @@ class WordTrie:
         self.lengths: dict[str, list[int]] = {}
         for ending, length in sorted({(piece[-2:], len(piece)) for piece in scores if len(piece) > 1}):
             self.lengths.setdefault(ending, []).append(length)
+        self.reach = max(map(len, scores), default=1) + 1
         self.unknown = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
         self.clear()
 
@@ -72,6 +75,8 @@ class WordTrie:
 
     def count(self, word: str) -> int:
         """Tokens in the best split of ``word``. Of equally good splits, the one with the longest last piece counts."""
+        if len(word) > LONG_WORD:
+            return self.count_long(word)
         if self.nodes > MOST_NODES:
             self.clear()
         path, node = [self.root], self.root
@@ -93,6 +98,24 @@ class WordTrie:
         return node.tokens
 
 
+    def count_long(self, word: str) -> int:
+        """The same outside the trie, keeping no more prefixes than the longest piece reaches back."""
+        reach = self.reach
+        scores, tokens = [0.0] * reach, [0] * reach
+        for end, letter in enumerate(word, 1):
+            before, at = (end - 1) % reach, end % reach
+            best = scores[before] + self.scores.get(letter, self.unknown)
+            count = tokens[before] + (1 if letter in self.scores else len(letter.encode()))
+            for length in self.lengths.get(word[max(0, end - 2) : end], ()):
+                if length > end:
+                    break
+                score = self.scores.get(word[end - length : end])
+                if score is not None and scores[(end - length) % reach] + score >= best:
+                    best, count = scores[(end - length) % reach] + score, tokens[(end - length) % reach] + 1
+            scores[at], tokens[at] = best, count
+        return tokens[len(word) % reach]
+
+
 @cache
 def word_trie(path: str) -> tuple[WordTrie, dict[str, int]]:
     """One trie per Python worker, and the counts of its words, kept from task to task."""
@@ -118,10 +141,15 @@ def token_counts(docs: DataFrame, pieces_dir: str | None = None) -> DataFrame:
                 found = PARTS.findall(" " + text) if text else []
                 if len(known) > MOST_WORDS:
                     known.clear()
+                long = 0
                 for part in set(found).difference(known):
-                    known[part] = trie.count(part.replace(" ", MARK))
+                    count = trie.count(part.replace(" ", MARK))
+                    if len(part) <= LONG_WORD:
+                        known[part] = count
+                    else:
+                        long += count * found.count(part)
                 words.append(len(text.split()))
-                tokens.append(sum(map(known.__getitem__, found)))
+                tokens.append(long + sum(known.get(part, 0) for part in found) if long else sum(map(known.__getitem__, found)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(words, pa.int64()), pa.array(tokens, pa.int64())],
                 ["doc_id", "n_words", "n_tokens"],

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
-from motorframe.llm import mixing
+from motorframe.llm import mixing, packing, token_counts as counting
 from motorframe.llm.mixing import mixed_sources
 from motorframe.llm.packing import END_OF_TEXT, TOKENIZER_FILE, WordTokenizer, packed_documents, packing_plan
 from motorframe.llm.token_counts import MARK, PIECES_FILE, WordTrie, token_counts, vocabulary
@@ -36,6 +37,18 @@ def test_words_give_the_ids_of_the_whole_text(tokenizer):
         assert words.encode(text) == ids(tokenizer, text), repr(text)
 
 
+def test_texts_without_spaces_are_not_remembered(tokenizer):
+    """Made-up Chinese texts, each one long word to the tokenizer."""
+    words = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    draw = random.Random(2)
+    for _ in range(50):
+        text = "".join(chr(draw.randint(0x4E00, 0x9000)) for _ in range(2_000))
+        text = f"{text} a {text}. {text}"
+        assert words.encode(text) == ids(tokenizer, text)
+    kept = [len(key) for cache in (words.parts, words.stems) for key in cache]
+    assert max(kept) <= packing.CACHED_LENGTH and len(kept) < 10
+
+
 def test_plans_are_valid_and_no_worse_than_best_fit():
     for seed in range(200):
         draw = random.Random(seed)
@@ -94,6 +107,19 @@ def test_token_counts_equal_a_unigram_model(docs, no_docs, texts):
     assert token_counts(no_docs).count() == 0
 
 
+def test_long_words_count_alike_in_little_memory():
+    trie = WordTrie(vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE)))
+    draw = random.Random(8)
+    for _ in range(300):
+        word = MARK + "".join(draw.choices("aehinorst的éß", k=draw.randint(0, counting.LONG_WORD - 1)))
+        assert trie.count_long(word) == trie.count(word)
+    before, word = trie.nodes, "the" * 35_000
+    tracemalloc.start()
+    assert trie.count(word) == 7 * trie.count(word[: len(word) // 7])
+    assert trie.nodes == before and tracemalloc.get_traced_memory()[1] < 500_000
+    tracemalloc.stop()
+
+
 def test_white_space_and_rare_characters_count_as_the_vocabulary_spells_them(spark):
     encoder = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE))
     scraps = ["a b", "a  b", "a    b", " a", "a ", "a\nb", "a\n\n  b", "a \n b", "a\tb", "a\u3000b", "  ", "\n", "的鿿", "a 鿿 b", ""]

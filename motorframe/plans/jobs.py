@@ -357,6 +357,17 @@ def site_field_coverage(spark, root):
     return monitor.site_field_coverage(t.captures, t.sites, t.label_rules, t.lexicon)
 
 
+def crawl_funnel(spark, root):
+    """How many requests of each site and kind were tried, given up, fetched, usable and turned into listings."""
+    t = _t(spark, root)
+    return monitor.crawl_funnel(t.requests, t.attempts, t.captures, t.sites, t.label_rules, t.lexicon)
+
+
+def listing_lifespans(spark, root):
+    """How long each listing stayed on the market, and how it ended."""
+    return monitor.listing_lifespans(_t(spark, root).captures)
+
+
 def list_result_cards(spark, root):
     """Listings as result pages show them: own URL, title and price of every card."""
     t = _t(spark, root)

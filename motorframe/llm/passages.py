@@ -287,7 +287,8 @@ def counted(crowded: DataFrame) -> DataFrame:
 def repeated_spans(rows: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``_row`` and its ``spans``: the stretches (start, end) around anchors that occur elsewhere too."""
     marks = stored(rows.select("_row", "text").mapInArrow(anchored, "_row long, at int, back int, ahead int, head long"), "anchors")
-    heads = marks.groupBy("head").agg(F.count("*").alias("n")).where("n > 1")
+    # Joining two stored tables lets Spark split a head that very many texts share.
+    heads = stored(marks.groupBy("head").agg(F.count("*").alias("n")).where("n > 1"), "shared-heads")
     shared = stored(marks.join(heads.hint("merge"), "head").withColumn("crowded", F.col("n") > crowd).drop("n"), "shared-anchors")
     buckets = shared.count() // MERGE_SUFFIXES + 1
     places = shared.groupBy("_row").agg(F.collect_list(F.struct("at", "back", "ahead", "head", "crowded")).alias("anchors"))

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -79,8 +78,18 @@ class Tables(NamedTuple):
     edits: list[list[list[tuple[str, int]]]]
 
 
-@cache
+#: The tables of this process, once they are built.
+built: list[Tables] = []
+
+
 def tables() -> Tables:
+    """The tables, built on first use."""
+    if not built:
+        built.append(all_tables())
+    return built[0]
+
+
+def all_tables() -> Tables:
     """All vectors that can occur, and what every turn and every block makes of them."""
     vectors, rows = [END], []
     for vector in vectors:  # grows while it is read

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from motorframe.operators import (
-    cards, catalog, discovery, enrich, mapping, monitor, normalize, pages, provenance, quality, records,
+    cards, catalog, discovery, enrich, mapping, monitor, normalize, pages, provenance, quality, records, suggestions,
 )
 from motorframe.session import run_folder, shared_dir
 from motorframe.sources import captures as caps
@@ -44,6 +44,11 @@ def unmapped_labels(spark, root):
     return monitor.unmapped_labels(t.spec_pairs, t.label_rules)
 
 
+def suggest_label_rules(spark, root):
+    t = _t(spark, root)
+    return suggestions.suggest_label_rules(t.spec_pairs, t.label_rules)
+
+
 def map_labels_contains(spark, root):
     t = _t(spark, root)
     return mapping.map_labels_contains(t.spec_pairs, t.label_rules)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from motorframe.llm.tables import preceding_total, slice_count, stored
 
-LARGE_PER_SHARD = 64
-BUNDLE_LEVELS = 10
+LARGE_PER_SHARD = 1_024
+BUNDLE_LEVELS = 16
 BUNDLES_PER_LEVEL = 8
 ROW_OVERHEAD = 16
 
@@ -77,8 +77,8 @@ def balanced_shards(rows: DataFrame, row_id: str, group: str, size: str, shards:
         .withColumn("_unit", bundle_of("_group", shards))
         .join(F.broadcast(bundled), "_unit", "left")
         .withColumn("shard", F.coalesce("_own", "_shared"))
-        .withColumn("_part", F.pmod(F.xxhash64(row_id), F.lit(parts)))
         .withColumn("_tie", F.monotonically_increasing_id())
+        .withColumn("_part", F.pmod(F.xxhash64(row_id, "_tie"), F.lit(parts)))  # rows without an id spread as well
         .drop("_unit", "_own", "_shared", "_group")
     )
     sharded = stored(sharded, "shards")

@@ -1,10 +1,11 @@
 """Sharding, exact duplicates and near-duplicates against brute force."""
 
 import hashlib
+import random
 import re
 import string
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import duckdb
 
@@ -16,6 +17,25 @@ from motorframe.llm.sharding import least_loaded, shard_documents
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
+def test_shards_are_as_level_as_plain_longest_first(spark):
+    draw = random.Random(11)
+    texts = ["x" * int(draw.paretovariate(1.1) * 40) + str(i) for i in range(1500)]
+    texts += texts[:300] + [None, "", ""]
+    table = spark.createDataFrame([(None if i % 3 == 0 else i % 900, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    rows = shard_documents(table, shards=6).collect()
+    assert len(rows) == len(texts) and len({(r.shard, r.slot) for r in rows}) == len(rows)
+    groups, loads = Counter(), Counter()
+    for text in texts:
+        groups[text or ""] += len(text or "") + 16
+    plain = [0] * 6
+    for size in sorted(groups.values(), reverse=True):
+        plain[plain.index(min(plain))] += size
+    for r in rows:
+        loads[r.shard] += r.size
+    assert sum(loads.values()) == sum(plain)
+    assert max(loads.values()) - min(loads.values()) <= max(plain) - min(plain) + 0.002 * max(plain)
+
+
 def test_shards_keep_groups_together_and_stay_level(docs, no_docs, texts):
     rows = shard_documents(docs, shards=4).collect()
     assert {r.doc_id for r in rows} == set(texts) and len(rows) == len(texts)

@@ -27,9 +27,9 @@ from motorframe.llm.tables import stored
 SAMPLE_VECTORS = 20_000
 LIST_VECTORS, MOST_LISTS = 1_000, 4_096
 BLOCK_VECTORS = 2_048
-COPIES, COPY_RATIO = 4, 1.05
+COPIES, COPY_RATIO = 4, 1.01
 LINKS = 12
-SOUGHT = 0.99
+SOUGHT = 0.96
 #: Distances closer than this are equal; a repeated vector can be a centroid itself.
 SLACK = 1e-6
 
@@ -113,7 +113,9 @@ def fit_centroids(sample: np.ndarray, norm: float, lists: int, neighbours: int)
     found = Centroids(np.zeros((0, 0)), np.zeros((0, 0), int), norm)
     points = found.lifted(sample)
     lists = max(1, min(lists, len(points) // 4))
-    found.points = np.unique(np.round(halved(points, lists), 9), axis=0)  # clusters of one repeated vector are one list
+    means = np.array(halved(points, lists))
+    means /= np.maximum(np.linalg.norm(means, axis=1, keepdims=True), SLACK)  # a short mean would be near to everything
+    found.points = np.unique(np.round(means, 9), axis=0)  # clusters of one repeated vector are one list
     lists = len(found.points)
     apart = ((found.points[:, None] - found.points[None]) ** 2).sum(axis=2) if lists <= 512 else None
     near = np.stack(

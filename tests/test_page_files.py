@@ -33,3 +33,13 @@ def test_files_in_three_sets_give_the_same_text(spark):
     assert rows[3].body == files["dot-rs/3"].decode("latin-1") and rows[1].body.endswith("\r\n</html>")
     titles = {r.capture_id: r.title for r in extract_page_fields(found).collect()}
     assert titles == {1: "星河 2", 2: "星河 2", 3: "Citroën", 4: "Škoda"}
+
+
+def test_many_small_files_are_read_by_few_tasks(spark):
+    folder = Path(tempfile.mkdtemp(prefix="page-files-"))
+    (folder / "files" / "site=dot-rs").mkdir(parents=True)
+    for number in range(1200):
+        (folder / "files" / "site=dot-rs" / f"{number}.html").write_text(f"<h1>{number}</h1>")
+    found = import_page_files(spark, f"{folder}/files", rules(spark)[0], f"{folder}/captures")
+    assert {r.capture_id: r.body for r in found.collect()} == {n: f"<h1>{n}</h1>" for n in range(1200)}
+    assert len(list((folder / "captures").glob("*.parquet"))) <= spark.sparkContext.defaultParallelism

@@ -28,7 +28,7 @@ from motorframe.functions.rules import bounded_broadcast, first_rule
 from motorframe.functions.text import collapse_spaces, is_blank, norm_label, trim_ws
 from motorframe.operators.enrich import split_make_model
 from motorframe.operators.html import limit_arrow_batches, parse_pages
-from motorframe.operators.mapping import FIELDS, rule_field, site_label_rules
+from motorframe.operators.mapping import FIELDS, chosen_field, rule_hits, site_label_rules
 from motorframe.operators.normalize import (
     country_of, currency_of, engine_parts, first_integer, first_year, location_parts,
     odometer_parts, site_profile, used_flag,
@@ -36,7 +36,7 @@ from motorframe.operators.normalize import (
 from motorframe.operators.pages import full_size, page_spec_pairs, split_title
 from motorframe.operators.payloads import json_records, vget, vtext
 from motorframe.operators.provenance import context_value, discovery_edges, listing_id
-from motorframe.operators.quality import is_sentinel, sentinel_rules
+from motorframe.operators.quality import is_placeholder, sentinel_rules
 from motorframe.operators.records import gallery_of, own_tokens, split_cjk_title, utc_timestamp
 from motorframe.sources.captures import usable_captures
 
@@ -161,14 +161,24 @@ def pivot_records(rows: DataFrame, label_rules: DataFrame, sentinels: DataFrame)
     rules = site_label_rules(label_rules).join(sentinels, "site", "full_outer")
     prof = bounded_broadcast(rules, label_rules, *_sources(sentinels))
     tagged = rows.join(prof, "site", "left")
-    mapped = F.transform(
+    # Spark evaluates a lambda's expression wherever it stands in the lambda. Each step therefore stores what
+    # the next one uses more than once, so that texts are not cleaned again for every rule.
+    cleaned = F.transform(
         F.coalesce(F.col("pairs"), F.array().cast(PAIRS_TYPE)),
         lambda p: F.struct(
-            rule_field(norm_label(p["label"])).alias("field"), p["value"].alias("value"), p["unit"].alias("unit")
+            norm_label(p["label"]).alias("norm"), trim_ws(p["value"]).alias("trimmed"), p["value"].alias("value"), p["unit"].alias("unit")
         ),
     )
+
+    def with_hits(p: Column) -> Column:
+        exact, sub = rule_hits(p["norm"])
+        return F.struct(exact.alias("exact"), sub.alias("sub"), p["trimmed"].alias("trimmed"), p["value"].alias("value"), p["unit"].alias("unit"))
+
+    mapped = F.transform(F.transform(cleaned, with_hits), lambda p: F.struct(
+        chosen_field(p["exact"], p["sub"]).alias("field"), p["trimmed"].alias("trimmed"), p["value"].alias("value"), p["unit"].alias("unit")
+    ))
     kept = F.filter(
-        mapped, lambda m: m["field"].isNotNull() & ~is_blank(m["value"]) & ~is_sentinel(m["value"], m["field"])
+        mapped, lambda m: m["field"].isNotNull() & ~is_blank(m["value"]) & ~is_placeholder(m["trimmed"], m["field"])
     )
     tagged = tagged.withColumn("kept", kept)
 
@@ -204,8 +214,9 @@ def _code(field: str, code: Column) -> Column:
 
 
 def _synonym(items: Column, field: str) -> Column:
-    return F.coalesce(F.exists(items, lambda e: F.exists(
-        F.col("rules_synonym"), lambda r: (r["field"] == field) & (r["pattern"] == F.lower(trim_ws(e))))), F.lit(False))
+    """Whether ``items``, which are trimmed and in lower case, hold a synonym of ``field``."""
+    named = F.transform(F.filter(F.col("rules_synonym"), lambda r: r["field"] == field), lambda r: r["pattern"])
+    return F.coalesce(F.arrays_overlap(items, named), F.lit(False))
 
 
 def type_listings(pivoted: DataFrame, sites: DataFrame, profile: DataFrame) -> DataFrame:
@@ -248,6 +259,7 @@ def type_listings(pivoted: DataFrame, sites: DataFrame, profile: DataFrame) -> D
             F.col("f_price"), F.nullif(rec["price_text"], F.lit("")), context_value(F.col("context"), "price")
         ),
         "t_equipment": F.coalesce(rec["equipment"], F.array().cast("array<string>")),
+        "t_items": F.transform(F.coalesce(rec["equipment"], F.array().cast("array<string>")), lambda e: F.lower(trim_ws(e))),
         "t_desc": collapse_spaces(desc),
         "t_vin": trim_ws(F.col("f_vin")),
     })
@@ -271,9 +283,9 @@ def type_listings(pivoted: DataFrame, sites: DataFrame, profile: DataFrame) -> D
             first_rule(F.col("rules_currency_marker"), lambda r: r["pattern"] == rec["currency"])["value"],
             F.when(json_currency.rlike("^[A-Z]{3}$"), json_currency),
         ),
-        "p_ac": _synonym(equipment, "ac_installed"),
-        "p_leather": _synonym(equipment, "upholstery"),
-        "p_4wd": _synonym(equipment, "drive_train"),
+        "p_ac": _synonym(F.col("t_items"), "ac_installed"),
+        "p_leather": _synonym(F.col("t_items"), "upholstery"),
+        "p_4wd": _synonym(F.col("t_items"), "drive_train"),
         "p_doors": first_integer(F.col("f_doors")),
         "p_seats": first_integer(F.col("f_seats")),
         "p_year": first_year(F.col("f_year")),
@@ -285,7 +297,8 @@ def type_listings(pivoted: DataFrame, sites: DataFrame, profile: DataFrame) -> D
             F.col("record_key"),
         ),
     })
-    consumed = lambda e: F.exists(F.col("rules_synonym"), lambda r: r["pattern"] == F.lower(trim_ws(e)))
+    listed = F.arrays_zip(equipment.alias("item"), F.col("t_items").alias("key"))
+    left = F.filter(listed, lambda e: ~F.exists(F.col("rules_synonym"), lambda r: r["pattern"] == e["key"]))
     pictures = F.array_distinct(F.filter(
         F.coalesce(rec["pictures"], F.array().cast("array<string>")),
         lambda u: u.isNotNull() & ~F.exists(F.col("rules_picture_drop"), lambda r: u.contains(r["pattern"])),
@@ -336,7 +349,7 @@ def type_listings(pivoted: DataFrame, sites: DataFrame, profile: DataFrame) -> D
         "is_used": used_flag(F.col("f_condition")),
         "status": F.when(F.coalesce(rec["sold"], F.lit(False)), F.lit("sold")),
         "picture_list": pictures,
-        "vehicle_options": F.filter(equipment, lambda e: ~consumed(e)),
+        "vehicle_options": F.transform(left, lambda e: e["item"]),
         "vehicle_disclosure": F.when(F.length(F.col("t_desc")) > 5, F.col("t_desc")),
         "dealer_name": trim_ws(rec["dealer_name"]),
         "dealer_id": rec["dealer_id"],

@@ -33,7 +33,7 @@ from motorframe.operators.normalize import (
     country_of, currency_of, engine_parts, first_integer, first_year, location_parts,
     odometer_parts, site_profile, used_flag,
 )
-from motorframe.operators.pages import full_size, page_spec_pairs, split_title
+from motorframe.operators.pages import full_size, labelled_lines, line_value, page_spec_pairs, split_title
 from motorframe.operators.payloads import json_records, vget, vtext
 from motorframe.operators.provenance import context_value, discovery_edges, listing_id
 from motorframe.operators.quality import is_placeholder, sentinel_rules
@@ -180,10 +180,11 @@ def pivot_records(rows: DataFrame, label_rules: DataFrame, sentinels: DataFrame)
     kept = F.filter(
         mapped, lambda m: m["field"].isNotNull() & ~is_blank(m["value"]) & ~is_placeholder(m["trimmed"], m["field"])
     )
-    tagged = tagged.withColumn("kept", kept)
+    # Last pair first, so that a field's first position is its last pair.
+    tagged = tagged.withColumn("kept", F.reverse(kept)).withColumn("kept_fields", F.transform("kept", lambda m: m["field"]))
 
     def last(field: str, col: str = "value") -> Column:
-        return F.try_element_at(F.filter(F.col("kept"), lambda m: m["field"] == field), F.lit(-1))[col]
+        return F.get("kept", F.array_position("kept_fields", field) - 1)[col]
 
     return tagged.select(
         "record_key", "rec", *META, "record_pos",
@@ -192,11 +193,9 @@ def pivot_records(rows: DataFrame, label_rules: DataFrame, sentinels: DataFrame)
     )
 
 
-def description_value(description: Column, key: str) -> Column:
-    """Value of the first 'Key: value' line of ``key`` in a description (see pages)."""
-    from motorframe.operators.pages import description_line_value
-
-    return F.nullif(description_line_value(description, key), F.lit(""))
+def description_value(key: str) -> Column:
+    """Value of the first 'Key: value' line of ``key`` in the description's ``t_lines``."""
+    return F.nullif(line_value(F.col("t_lines"), key), F.lit(""))
 
 
 def _glossary_term(field: str, value: Column) -> Column:
@@ -229,8 +228,9 @@ def type_listings(pivoted: DataFrame, sites: DataFrame, profile: DataFrame) -> D
     df = pivoted.drop("market").join(bounded_broadcast(profile, *_sources(profile)), "site", "left")
     rec = F.col("rec")
     desc = rec["description"]
+    df = df.withColumn("t_lines", labelled_lines(desc))
     text = lambda f: collapse_spaces(F.col(f"f_{f}"))
-    colour_line = description_value(desc, "colour")
+    colour_line = description_value("colour")
     # The result page that led here showed a title and a price, which fill in for missing ones.
     title = F.coalesce(F.nullif(rec["title"], F.lit("")), context_value(F.col("context"), "title"))
     dict_parts = split_make_model(title, F.col("rules_make"))
@@ -245,9 +245,9 @@ def type_listings(pivoted: DataFrame, sites: DataFrame, profile: DataFrame) -> D
     mileage = F.aggregate(F.col("rules_token"), rec["mileage"], lambda text, r: F.replace(text, r["pattern"], r["value"]))
     # 1. texts: description lines fill mileage, body and fuel gaps; a colour line overrides
     df = df.withColumns({
-        "t_odometer": F.coalesce(F.col("f_odometer"), mileage, description_value(desc, "mileage")),
-        "t_body": F.coalesce(text("body_type"), description_value(desc, "body")),
-        "t_fuel": F.coalesce(text("fuel"), description_value(desc, "fuel")),
+        "t_odometer": F.coalesce(F.col("f_odometer"), mileage, description_value("mileage")),
+        "t_body": F.coalesce(text("body_type"), description_value("body")),
+        "t_fuel": F.coalesce(text("fuel"), description_value("fuel")),
         "t_colour": F.coalesce(
             F.when(colour_line.isNotNull(), F.array_join(F.slice(F.split(colour_line, r"(?U)\s+"), 1, 2), " ")),
             trim_ws(F.substring_index(text("exterior_color"), " - ", 1)),
@@ -398,7 +398,9 @@ def build_listings(
     """
     usable, lexicon = usable_captures(captures), own_tokens(lexicon)
     profile = site_profile(sites, lexicon, KINDS)
-    rows = html_rows(usable, sites).unionByName(json_rows(usable, sites))
+    # The kind comes first, so that this branch does not parse JSON result pages to see whether they are usable.
+    pages = usable_captures(captures.where(F.col("kind") == "detail"))
+    rows = html_rows(pages, sites).unionByName(json_rows(usable, sites))
     pivoted = pivot_records(rows, label_rules, sentinel_rules(sites, lexicon))
     typed = type_listings(pivoted, sites, profile)
     for hook in hooks:

@@ -2,6 +2,7 @@
 
 import re
 
+from motorframe.operators.payloads import json_records
 from motorframe.plans.listings import build_listings
 from tests.tables import frame, rules
 
@@ -10,3 +11,9 @@ def test_labels_are_not_cleaned_again_for_every_rule(spark):
     plan = build_listings(frame(spark, "captures", []), *rules(spark))._jdf.queryExecution().optimizedPlan().toString()
     compared = re.findall(r"Contains\((lambda|lower\(regexp_replace|regexp_replace)", plan)
     assert set(compared) == {"lambda"}  # texts that an earlier step stored
+
+
+def test_json_bodies_are_parsed_in_one_step(spark):
+    plan = json_records(frame(spark, "captures", []), rules(spark)[0])._jdf.queryExecution().analyzed()
+    steps = [line for line in plan.toString().splitlines() if "parse_json" in line or "isnotnull(doc" in line]
+    assert len(steps) == 1  # a filter on the document would repeat the parse

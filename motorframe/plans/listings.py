@@ -387,6 +387,7 @@ def build_listings(
     requests: DataFrame | None = None,
     hooks: Sequence[Callable[[DataFrame], DataFrame]] = (),
     latest_only: bool = True,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Typed listings of all sites, with an ``errors`` array (see ``rejects_of``).
 
@@ -394,7 +395,9 @@ def build_listings(
     place for an unusual site's own rule.  ``latest_only`` keeps one row per
     listing key, the newest capture; without it every record read is a row,
     repeated captures included.  ``requests`` supplies the discovering page's city;
-    without them, ``with_discovery_city`` can add it later.
+    without them, ``with_discovery_city`` can add it later.  ``columns`` names the
+    listing columns to return beside the listing key, date and city (all by default);
+    Spark then computes no others.
     """
     usable, lexicon = usable_captures(captures), own_tokens(lexicon)
     profile = site_profile(sites, lexicon, KINDS)
@@ -405,12 +408,14 @@ def build_listings(
     typed = type_listings(pivoted, sites, profile)
     for hook in hooks:
         typed = typed.transform(hook)
+    names = [n for n, _ in LISTING_COLUMNS if columns is None or n in (*LISTING_KEY, "scraped_date", "city", *columns)]
+    typed = typed.select(*names, "capture_id", "record_key", "request_key", "site", "errors")
     if latest_only:
         order = F.struct("scraped_date", "capture_id", "record_key")
         typed = typed.groupBy(*LISTING_KEY).agg(F.max_by(F.struct(*typed.columns), order).alias("l")).select("l.*")
     if requests is not None:
         typed = with_discovery_city(typed, requests)
-    return typed.select(*[n for n, _ in LISTING_COLUMNS], "capture_id", "record_key", "request_key", "site", "errors")
+    return typed.select(*names, "capture_id", "record_key", "request_key", "site", "errors")
 
 
 def with_discovery_city(listings: DataFrame, requests: DataFrame) -> DataFrame:

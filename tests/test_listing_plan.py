@@ -13,6 +13,14 @@ def test_labels_are_not_cleaned_again_for_every_rule(spark):
     assert set(compared) == {"lambda"}  # texts that an earlier step stored
 
 
+def test_a_caller_can_leave_out_columns_it_does_not_need(spark):
+    some = build_listings(frame(spark, "captures", []), *rules(spark), frame(spark, "requests", []), columns=["make"])
+    assert some.columns == [
+        "scraped_from", "scraped_listing_id", "scraped_date", "make", "country", "city",
+        "capture_id", "record_key", "request_key", "site", "errors",
+    ]
+
+
 def test_json_bodies_are_parsed_in_one_step(spark):
     plan = json_records(frame(spark, "captures", []), rules(spark)[0])._jdf.queryExecution().analyzed()
     steps = [line for line in plan.toString().splitlines() if "parse_json" in line or "isnotnull(doc" in line]

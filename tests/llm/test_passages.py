@@ -4,9 +4,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from motorframe.llm.passages import LENGTH, LoserTree, anchors, common, without_repeats
+from motorframe.llm.passages import HEAD, LENGTH, LoserTree, anchors, common, merged, sorted_run, without_repeats
 from motorframe.llm.tables import stored
 
 
@@ -62,6 +63,14 @@ def test_removed_passages_match_a_count_of_all_strings(spark, passages, crowd):
         assert (row.n_bytes, bytes(row.kept)) == (len(text), kept + text[at:])
 
 
+def test_runs_are_merged_past_a_crowd():
+    low, crowded, high = (bytes([*head, *bytes(6)]) + b"x" * (LENGTH - HEAD) for head in ((1, 0), (2, 0), (2, 1)))
+    first = {(0, low, b"", ()): [(1, 0)], (0, crowded, b"", (b"string",)): [(2, 0)], (0, high, b"", ()): [(3, 0)]}
+    runs = pa.Table.from_batches([*sorted_run(first, 0), *sorted_run({(0, high, b"", ()): [(4, 0)]}, 1)])
+    found = merged(runs.filter(runs["strings"].is_null())).to_pylist()
+    assert [(row["run"], row["entry"], row["ahead"]) for row in found] == [(0, 2, LENGTH - HEAD), (1, 0, LENGTH - HEAD)]
+
+
 def test_odd_documents(docs, no_docs, texts):
     rows = {row.doc_id: [(s.start, s.end) for s in row.removed] for row in without_repeats(docs).collect()}
     few = {n: (text or "").encode() for n, text in texts.items() if n not in (90, 91)}

@@ -84,6 +84,30 @@ def test_page_jobs(spark):
     assert [r.pos for r in links] == [1, 2]
 
 
+def test_description_lines_of_every_line_end(spark):
+    # Made-up descriptions for the test.
+    texts = [
+        "Nice car: one owner.\rMILEAGE: 45,000 mi\r\n\r\n \u3000Colour:  Dark  Blue Pearl \nmileage: 9\nOur fuel: none",
+        "Body:\nFuel type: Petrol\n",
+        "Serviced in 2020: engine: new",
+        "",
+    ]
+    body = '<html><div class="description">{}</div></html>'
+    rows = [(i, "comma-us", "detail", f"https://h.example.com/{i}", "text/html", body.format(t)) for i, t in enumerate(texts)]
+    rows += [(8, "comma-us", "detail", "https://h.example.com/8", "text/html", "<html></html>")]
+    rows += [(9, "comma-us", "detail", "https://h.example.com/9", "text/html", None)]
+    found = pages.mine_description_fields(captures(spark, rows + rows[:1]))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (0, "45,000 mi", "Dark Blue", None, None, None), (1, None, None, "", None, None),
+    ]
+
+
+def test_description_is_not_split_again_for_each_key(spark):
+    caps = captures(spark, [(1, "comma-us", "detail", "https://h.example.com/1", "text/html", DETAIL)])
+    plan = pages.mine_description_fields(caps)._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= len(re.findall(r"page#\d+\.description", plan)) <= 2  # to filter pages, and to read their lines
+
+
 def test_unequal_lists_give_a_reject(spark):
     sites, lr, lex = rules(spark)
     body = ('<html><ul class="spec-labels"><li>Make</li><li>Model</li><li>Year</li></ul>'

plan_crawl_frontier: hold fewer result pages in each task

Symptom: plan_crawl_frontier spilled to disk, because single tasks held most of the frontier.
Evidence: One task listed and sorted the pages of all searches. In the join with captures, pages of searches have no capture, so one task got 966,226 of 1,287,489 rows. The choice of the best source per URL carried each row's values twice.
Fix: Searches are spread by the number of pages they name. Pages of searches no longer pass through the join with captures. Each URL keeps one copy of its values. frontier_requests shares these changes and stores the frontier once, since it is read twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 767 -> 630 s, shuffle 0.39 -> 0.29 GB, spill 0.12 -> 0.00 GB, read 1.16 -> 1.21 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 906 -> 191 MB; at 6 GB of input CPU 2447 -> 2423 s, shuffle 2.03 -> 1.47 GB, spill 1.31 -> 0.00 GB, read 6.77 -> 6.87 GB, longest task 34 -> 37 s, peak JVM execution memory of a task 1074 -> 403 MB; with hot keys, at 1 GB of input CPU 628 -> 687 s, shuffle 0.39 -> 0.29 GB, spill 0.13 -> 0.00 GB, read 1.16 -> 1.21 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 906 -> 191 MB.

@@ -518,8 +518,9 @@ def listing_rejects(spark, root):
 def frontier_requests(spark, root):
     """The crawl frontier as rows of the requests table, keyed by a fingerprint of method, URL and body."""
     t = _t(spark, root)
-    found = discovery.found_pages(t.captures, t.searches)
-    return discovery.frontier_requests(found, t.captures, t.searches, t.sites)
+    path = f"{run_folder(spark, 'frontier_requests')}/frontier"  # stored, since it is read twice
+    discovery.found_pages(t.captures, t.searches).write.parquet(path)
+    return discovery.frontier_requests(spark.read.parquet(path), t.captures, t.searches, t.sites)
 
 
 def stream_listings(spark, root):

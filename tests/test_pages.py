@@ -150,6 +150,32 @@ def test_json_records(spark):
     assert [r.next_url for r in nxt] == ["https://api-cn.example.com/api?page=2&size=2"]
 
 
+def test_searches_with_many_pages_are_spread(spark, monkeypatch):
+    rows = [(f"s{i}", "x", "XX", f"https://x.example.com/{i}?page={{page}}", None, 20, 1, 30, T0) for i in range(10)]
+    monkeypatch.setattr(discovery, "PAGES_PER_TASK", 50, raising=False)
+    out = discovery.expand_page_ranges(frame(spark, "searches", rows + rows[:1]))
+    assert out.count() == out.select("url").distinct().count() == 300
+    assert out.rdd.getNumPartitions() == 7
+    assert discovery.expand_page_ranges(frame(spark, "searches", [])).count() == 0
+
+
+def test_pages_of_searches_stay_out_of_the_join_with_captures(spark):
+    """Rows without a capture would all meet in one task of that join."""
+    sites, lr, lex = rules(spark)
+    caps = captures(spark, [(1, "comma-us", "index", "https://h.example.com/cars/used?page=1", "text/html", INDEX)])
+    searches = frame(spark, "searches", [("s1", "comma-us", "XX", "https://h.example.com/s?page={page}", None, 20, 1, 2, T0)])
+    found = discovery.found_pages(caps, searches).localCheckpoint()
+    asked = discovery.frontier_requests(found, caps, searches, sites)
+    got = {r.url: (r.parent_key, r.kind, r.discovered_at) for r in asked.collect()}
+    assert got == {
+        "https://h.example.com/auto/car-1?x=1&y=2": ("rk1", "detail", T0), "https://h.example.com/auto/car-2": ("rk1", "detail", T0),
+        "https://h.example.com/cars/used?page=2": ("rk1", "index", T0),
+        "https://h.example.com/s?page=1": (None, "index", T0), "https://h.example.com/s?page=2": (None, "index", T0),
+    }
+    plan = asked._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Filter isnotnull\(capture_id", plan)) == 2  # on both sides of the join
+
+
 def test_make_dictionary(spark):
     from motorframe.operators.enrich import split_make_model
     from tests.tables import LEXICON

@@ -175,6 +175,22 @@ def test_conform_schema_rejects(spark):
     assert quality.rejects_of(quality.conform_schema(p, lr)).count() == 1
 
 
+def test_conform_schema_drops_repeats_among_integer_fields_only(spark):
+    sites, lr, lex = rules(spark)
+    base = [
+        ("a", "list-ng", 1, " Doors: ", "4"), ("a", "list-ng", 2, "seats", ""), ("a", "list-ng", 3, "year", None),
+        ("a", "list-ng", 4, "make", "2010"), ("a", "list-ng", 5, None, "2010"), ("b", "nowhere", 1, "year", "2010"),
+        (None, "comma-us", 1, "year", "2010"), (None, "comma-us", 2, "year", "20100"),
+    ]
+    out = quality.conform_schema(pairs(spark, base + base), lr)
+    assert sorted((tuple(row) for row in out.collect()), key=str) == sorted([
+        ("a", 1, "doors", "4", 4, None), ("a", 2, "seats", "", None, "not_an_integer"),
+        (None, 1, "year", "2010", 2010, None), (None, 2, "year", "20100", None, "not_an_integer"),
+    ], key=str)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(raw" in plan and "first(label" not in plan  # labels are mapped before any shuffle
+
+
 def test_repeated_rows_do_not_change_results(spark):
     sites, lr, lex = rules(spark)
     base = [("a", "list-ng", 1, "make", "Ford"), ("a", "list-ng", 2, "price", "1,000")]
